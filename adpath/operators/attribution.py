@@ -16,27 +16,40 @@ from adpath.sources.schemas import ATTRIBUTION_COLUMNS, PURCHASES_SCHEMA
 _LEDGER_COLUMNS = [f.name for f in PURCHASES_SCHEMA.fields]
 
 
-def attribute_purchases(session_rows: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Left join of session rows with the ledger on ``purchaseId`` (exact text).
+def match_ledger(session_rows: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The attribution plus ``purchaseRef``, the session row's own purchase id.
 
-    One output row per matching ledger row (repeats and corrections each
-    match), or one row with NULL purchase columns when there is none,
-    including rows whose id is NULL. Ledger rows named by no session row are
-    left out. Columns: the ledger's four, then ``sessionId``, ``campaignId``
-    and ``channelId``.
+    ``purchaseId`` is the ledger's id (NULL when nothing matched), so
+    ``purchaseRef`` is what tells a dangling reference from a session
+    without purchases.
     """
-    sessions = session_rows.select("sessionId", "campaignId", "channelId", F.col("purchaseId").alias("_ref"))
+    sessions = session_rows.select(
+        "sessionId", "campaignId", "channelId", F.col("purchaseId").alias("purchaseRef")
+    )
     ledger = purchases.where(F.col("purchaseId").isNotNull()).select(*_LEDGER_COLUMNS)
-    keyed = sessions.where(F.col("_ref").isNotNull()).join(
-        ledger, F.col("_ref") == F.col("purchaseId"), "left"
+    keyed = sessions.where(F.col("purchaseRef").isNotNull()).join(
+        ledger, F.col("purchaseRef") == F.col("purchaseId"), "left"
     )
-    unkeyed = sessions.where(F.col("_ref").isNull()).select(
+    unkeyed = sessions.where(F.col("purchaseRef").isNull()).select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in PURCHASES_SCHEMA.fields],
         "sessionId",
         "campaignId",
         "channelId",
+        "purchaseRef",
     )
-    return keyed.select(*ATTRIBUTION_COLUMNS).unionByName(unkeyed)
+    return keyed.select(*ATTRIBUTION_COLUMNS, "purchaseRef").unionByName(unkeyed)
+
+
+def attribute_purchases(session_rows: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Left join of session rows with the ledger on ``purchaseId`` (exact text).
+
+    One output row per matching ledger row (repeats and corrections each
+    match), or one row with NULL purchase columns when there is none,
+    including rows whose id is NULL. Ledger rows named by no session row are
+    left out. Columns: the ledger's four, then ``sessionId``, ``campaignId``
+    and ``channelId``.
+    """
+    return match_ledger(session_rows, purchases).select(*ATTRIBUTION_COLUMNS)
 
 
 def confirmed_purchases(attribution: DataFrame) -> DataFrame:

@@ -22,30 +22,26 @@ user. Session rows are built without collecting ids into arrays, so the
 unattributed group never becomes one giant row.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpath.operators.events import APP_OPEN, PURCHASE
+from adpath.operators.user_scan import (
+    DEFAULT_HOT_USER_ROWS,
+    DEFAULT_ROWS_PER_CHUNK,
+    running_max_per_user,
+    time_key,
+)
 
 SESSION_PREFIX = "s"
 
-# Users with more kept events than this are split into time chunks.
-DEFAULT_HOT_USER_ROWS = 2_000_000
-# Target number of events per time chunk of a hot user.
-DEFAULT_ROWS_PER_CHUNK = 1_000_000
-
-# Events without a time sort before all others.
-_NO_TIME = -(2**63)
-
-_TAGGED_EXTRA = ("sessionId", "sessionCampaignId", "sessionChannelId")
-
 
 def _is_type(event_type: str) -> Column:
     return F.coalesce(F.col("eventType") == event_type, F.lit(False))
 
 
 def _open_head(open_type: str) -> Column:
-    """The session head an open starts, as an orderable struct; NULL on other rows.
+    """The session an open starts, as an orderable struct; NULL on other rows.
 
     Ordered by time, then event id, so the running maximum over a user's
     events is their latest open. Campaign and channel are kept only when both
@@ -55,7 +51,7 @@ def _open_head(open_type: str) -> Column:
     return F.when(
         _is_type(open_type),
         F.struct(
-            F.coalesce(F.unix_micros(F.col("eventTime")), F.lit(_NO_TIME)).alias("t"),
+            time_key().alias("t"),
             F.col("eventId").alias("e"),
             F.when(complete, F.col("campaignId")).alias("c"),
             F.when(complete, F.col("channelId")).alias("h"),
@@ -63,41 +59,13 @@ def _open_head(open_type: str) -> Column:
     )
 
 
-def _hot_users(events: DataFrame, hot_user_rows: int, rows_per_chunk: int) -> DataFrame:
-    """Users with more than ``hot_user_rows`` events and the width of their chunks.
-
-    The result has at most ``rows / hot_user_rows`` rows. The chunk width in
-    seconds spreads the user's central 98% of event times over chunks of
-    about ``rows_per_chunk`` events; rare clock outliers get chunks of their own.
-    """
-    loads = (
-        events.groupBy("userId")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > F.lit(hot_user_rows))
-    )
-    spans = (
-        events.where(F.col("eventTime").isNotNull())
-        .select("userId", F.unix_seconds(F.col("eventTime")).alias("_sec"))
-        .join(loads, "userId")
-        .groupBy("userId", "_n")
-        .agg(F.percentile_approx("_sec", [0.01, 0.99], 10000).alias("_q"))
-    )
-    width = F.greatest(
-        F.lit(1).cast("long"),
-        F.ceil(
-            (F.col("_q")[1] - F.col("_q")[0] + 1) * F.lit(rows_per_chunk) / F.col("_n")
-        ).cast("long"),
-    )
-    return spans.select("userId", F.col("_q")[0].alias("_origin"), width.alias("_width"))
-
-
-def _chunk_of() -> Column:
-    """Time chunk of a hot user's event; chunks follow the session order."""
-    return (
-        F.when(F.col("eventTime").isNull(), F.lit(_NO_TIME))
-        .otherwise(F.floor((F.unix_seconds(F.col("eventTime")) - F.col("_origin")) / F.col("_width")))
-        .cast("long")
-    )
+def session_order(open_type: str = APP_OPEN) -> list[Column]:
+    """Time (NULL first), opens before other types, then event id."""
+    return [
+        time_key(),
+        F.when(_is_type(open_type), F.lit(0)).otherwise(F.lit(1)),
+        F.col("eventId").asc_nulls_first(),
+    ]
 
 
 def tag_sessions(
@@ -111,60 +79,22 @@ def tag_sessions(
     """Events plus ``sessionId``, ``sessionCampaignId`` and ``sessionChannelId``.
 
     Needs ``userId``, ``eventId``, ``eventTime``, ``eventType``, ``campaignId``
-    and ``channelId``; other columns pass through. ``hot_user_rows=None``
-    turns chunking off (one window partition per user).
+    and ``channelId``; other columns pass through. Identical rows are peers
+    in the order and get the same session. ``hot_user_rows=None`` turns
+    chunking off (one window partition per user).
     """
-    order = [
-        F.coalesce(F.unix_micros(F.col("eventTime")), F.lit(_NO_TIME)),
-        F.when(_is_type(open_type), F.lit(0)).otherwise(F.lit(1)),
-        F.col("eventId").asc_nulls_first(),
-    ]
-    if hot_user_rows is None:
-        staged = events.withColumn("_head", _open_head(open_type))
-        window = Window.partitionBy("userId").orderBy(*order)
-        head = F.max("_head").over(window)
-    else:
-        hot = _hot_users(events, hot_user_rows, rows_per_chunk)
-        hot_events = events.join(hot, "userId").select(
-            "userId", _chunk_of().alias("_chunk"), F.lit(None).alias("_head")
-        )
-        hot_opens = (
-            events.where(_is_type(open_type))
-            .join(hot, "userId")
-            .select("userId", _chunk_of().alias("_chunk"), _open_head(open_type).alias("_head"))
-        )
-        # One row per hot user and chunk: the latest open of all earlier chunks.
-        carry = (
-            hot_events.unionByName(hot_opens)
-            .groupBy("userId", "_chunk")
-            .agg(F.max("_head").alias("_last"))
-            .select(
-                "userId",
-                "_chunk",
-                F.max("_last")
-                .over(
-                    Window.partitionBy("userId")
-                    .orderBy("_chunk")
-                    .rowsBetween(Window.unboundedPreceding, -1)
-                )
-                .alias("_carry"),
-            )
-        )
-        staged = (
-            events.join(hot, "userId", "left")
-            .withColumn(
-                "_chunk",
-                F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(_chunk_of()),
-            )
-            .drop("_origin", "_width")
-            .join(carry, ["userId", "_chunk"], "left")
-            .withColumn("_head", _open_head(open_type))
-        )
-        window = Window.partitionBy("userId", "_chunk").orderBy(*order)
-        head = F.greatest(F.max("_head").over(window), F.col("_carry"))
-    tagged = staged.withColumn("_session", head)
+    tagged = running_max_per_user(
+        events,
+        _open_head(open_type),
+        session_order(open_type),
+        output="_session",
+        include_peers=True,
+        candidates=_is_type(open_type),
+        hot_user_rows=hot_user_rows,
+        rows_per_chunk=rows_per_chunk,
+    )
     return tagged.select(
-        *[c for c in events.columns],
+        *events.columns,
         F.concat(F.lit(prefix), F.col("_session.e")).alias("sessionId"),
         F.coalesce(F.col("_session.c"), F.lit("")).alias("sessionCampaignId"),
         F.coalesce(F.col("_session.h"), F.lit("")).alias("sessionChannelId"),

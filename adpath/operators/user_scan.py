@@ -1,0 +1,137 @@
+"""Ordered scans over each user's events that stay balanced when a user is hot.
+
+Several results are a running maximum over a user's events in time order: the
+session a row belongs to is the latest open at or before it, and the previous
+purchase of a row is the greatest purchase before it. A window partitioned by
+user computes that, but a window partition is sorted by one task, and one
+user may own a large share of the clickstream.
+
+:func:`running_max_per_user` cuts every user with more than
+``hot_user_rows`` rows into time chunks of about ``rows_per_chunk`` rows. It
+computes the maximum of each chunk on a small table (one row per hot user and
+chunk), carries the maximum of all earlier chunks into each chunk, and
+finishes with a window partitioned by ``(user, chunk)``. The rows shuffle once;
+the extra work is two aggregations over the key and time columns only.
+Chunks follow time, so the order inside a chunk and the order of chunks
+together give the user's full order. Equal times always share a chunk.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# Users with more rows than this are split into time chunks.
+DEFAULT_HOT_USER_ROWS = 2_000_000
+# Target number of rows per time chunk of a hot user.
+DEFAULT_ROWS_PER_CHUNK = 1_000_000
+
+# Rows without a time sort before all others.
+NO_TIME = -(2**63)
+
+
+def time_key(time_col: str = "eventTime") -> Column:
+    """Microseconds since the epoch, with NULL times first."""
+    return F.coalesce(F.unix_micros(F.col(time_col)), F.lit(NO_TIME))
+
+
+def hot_users(df: DataFrame, hot_user_rows: int, rows_per_chunk: int, user_col: str, time_col: str) -> DataFrame:
+    """Users with more than ``hot_user_rows`` rows and the chunk grid of each.
+
+    At most ``rows / hot_user_rows`` rows, so the table stays small. The chunk
+    width in seconds spreads the user's central 98% of times over chunks of
+    about ``rows_per_chunk`` rows; rare clock outliers get chunks of their own.
+    """
+    loads = (
+        df.groupBy(user_col)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > F.lit(hot_user_rows))
+    )
+    spans = (
+        df.where(F.col(time_col).isNotNull())
+        .select(user_col, F.unix_seconds(F.col(time_col)).alias("_sec"))
+        .join(loads, user_col)
+        .groupBy(user_col, "_n")
+        .agg(F.percentile_approx("_sec", [0.01, 0.99], 10000).alias("_q"))
+    )
+    width = F.greatest(
+        F.lit(1).cast("long"),
+        F.ceil((F.col("_q")[1] - F.col("_q")[0] + 1) * F.lit(rows_per_chunk) / F.col("_n")).cast("long"),
+    )
+    return spans.select(user_col, F.col("_q")[0].alias("_origin"), width.alias("_width"))
+
+
+def _chunk(time_col: str) -> Column:
+    return (
+        F.when(F.col(time_col).isNull(), F.lit(NO_TIME))
+        .otherwise(F.floor((F.unix_seconds(F.col(time_col)) - F.col("_origin")) / F.col("_width")))
+        .cast("long")
+    )
+
+
+def running_max_per_user(
+    df: DataFrame,
+    value: Column,
+    order: list[Column],
+    *,
+    output: str,
+    include_peers: bool,
+    candidates: Column | None = None,
+    user_col: str = "userId",
+    time_col: str = "eventTime",
+    hot_user_rows: int | None = DEFAULT_HOT_USER_ROWS,
+    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
+    """Add ``output``: the maximum of ``value`` over the user's earlier rows.
+
+    ``order`` must sort by ``time_col`` first (NULL first). With
+    ``include_peers`` the row itself and rows equal to it in ``order`` count
+    (a RANGE frame); otherwise only strictly earlier rows (a ROWS frame ending
+    one row before). ``candidates`` is an optional cheap predicate true on
+    every row whose ``value`` can be non-NULL; it lets the per-chunk pass skip
+    the other rows before computing ``value``. ``hot_user_rows=None``
+    disables chunking.
+    """
+    staged_value = "_scan_value"
+    if hot_user_rows is None:
+        window = Window.partitionBy(user_col).orderBy(*order)
+        if not include_peers:
+            window = window.rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            df.withColumn(staged_value, value)
+            .withColumn(output, F.max(staged_value).over(window))
+            .drop(staged_value)
+        )
+
+    hot = hot_users(df, hot_user_rows, rows_per_chunk, user_col, time_col)
+    hot_rows = df.join(hot, user_col)
+    valued = df if candidates is None else df.where(candidates)
+    chunk_max = (
+        hot_rows.select(user_col, _chunk(time_col).alias("_chunk"), F.lit(None).alias("_v"))
+        .unionByName(
+            valued.join(hot, user_col)
+            .select(user_col, _chunk(time_col).alias("_chunk"), value.alias("_v"))
+            .where(F.col("_v").isNotNull())
+        )
+        .groupBy(user_col, "_chunk")
+        .agg(F.max("_v").alias("_chunk_max"))
+    )
+    carry = chunk_max.select(
+        user_col,
+        "_chunk",
+        F.max("_chunk_max")
+        .over(Window.partitionBy(user_col).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carry"),
+    )
+    window = Window.partitionBy(user_col, "_chunk").orderBy(*order)
+    if not include_peers:
+        window = window.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        df.join(hot, user_col, "left")
+        .withColumn(
+            "_chunk", F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(_chunk(time_col))
+        )
+        .drop("_origin", "_width")
+        .join(carry, [user_col, "_chunk"], "left")
+        .withColumn(staged_value, value)
+        .withColumn(output, F.greatest(F.max(staged_value).over(window), F.col("_carry")))
+        .drop(staged_value, "_chunk", "_carry")
+    )
