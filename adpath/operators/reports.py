@@ -130,3 +130,37 @@ def top_campaigns_per_channel(pair_revenue: DataFrame, n: int = 3) -> DataFrame:
         .where(F.col("rank") <= n)
         .select("channelId", "rank", "campaignId", "revenue")
     )
+
+
+def campaign_channel_summary(attribution: DataFrame) -> DataFrame:
+    """One row per (campaign, channel) holding everything both project reports need.
+
+    ``_exact``: exact confirmed revenue; ``_confirmed``: confirmed rows;
+    ``sessions``: distinct non-null sessions. Sessions never span campaigns,
+    so campaign revenue and per-campaign channel counts both follow from this
+    table, which has one row per campaign and channel however large the
+    clickstream is.
+    """
+    confirmed = F.coalesce(F.col("isConfirmed"), F.lit(False))
+    return attribution.groupBy("campaignId", "channelId").agg(
+        exact_sum(F.when(confirmed, F.col("billingCost"))).alias("_exact"),
+        F.count(F.when(confirmed, F.lit(1))).alias("_confirmed"),
+        F.count_distinct("sessionId").alias("sessions"),
+    )
+
+
+def top_campaigns_from_summary(summary: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """:func:`top_campaigns` computed from :func:`campaign_channel_summary`."""
+    return (
+        summary.where(F.col("_confirmed") > 0)
+        .groupBy("campaignId")
+        .agg(F.sum("_exact").alias("_exact"))
+        .orderBy(F.col("_exact").desc_nulls_last(), F.col("campaignId").asc_nulls_first())
+        .limit(n)
+        .select("campaignId", F.col("_exact").cast("double").alias("revenue"))
+    )
+
+
+def joined_reports(top: DataFrame, channels: DataFrame) -> DataFrame:
+    """Both reports side by side: one row per campaign in either, full outer join."""
+    return top.join(channels, "campaignId", "full_outer").select("campaignId", "revenue", "topChannel")

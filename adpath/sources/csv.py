@@ -66,8 +66,9 @@ def write_csv(
     """Replace the folder ``path`` with ``df`` as CSV with a header.
 
     ``single_file`` merges the (small) report into one part file without a
-    shuffle, which keeps the row order of a sorted report. Values are quoted
-    where needed and inner quotes doubled; white space is written as is.
+    shuffle, which keeps the row order of a sorted report. Every value is
+    quoted with inner quotes doubled, so commas, quotes and surrounding
+    spaces survive; NULL and '' both read back as NULL.
     """
     out = df.coalesce(1) if single_file else df
     (
@@ -75,6 +76,7 @@ def write_csv(
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
+        .option("quoteAll", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampFormat", timestamp_format)
