@@ -8,6 +8,8 @@ picks broadcast or sort-merge for the keyed part from the ledger's runtime
 size, and adaptive execution splits a hot purchase id on the session side.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +18,15 @@ from adpath.sources.schemas import ATTRIBUTION_COLUMNS, PURCHASES_SCHEMA
 _LEDGER_COLUMNS = [f.name for f in PURCHASES_SCHEMA.fields]
 
 
-def match_ledger(session_rows: DataFrame, purchases: DataFrame) -> DataFrame:
+def match_ledger(session_rows: DataFrame, purchases: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The attribution plus ``purchaseRef``, the session row's own purchase id.
 
     ``purchaseId`` is the ledger's id (NULL when nothing matched), so
     ``purchaseRef`` is what tells a dangling reference from a session
-    without purchases.
+    without purchases. ``carry`` names extra session-row columns to keep.
     """
     sessions = session_rows.select(
-        "sessionId", "campaignId", "channelId", F.col("purchaseId").alias("purchaseRef")
+        "sessionId", "campaignId", "channelId", F.col("purchaseId").alias("purchaseRef"), *carry
     )
     ledger = purchases.where(F.col("purchaseId").isNotNull()).select(*_LEDGER_COLUMNS)
     keyed = sessions.where(F.col("purchaseRef").isNotNull()).join(
@@ -36,8 +38,9 @@ def match_ledger(session_rows: DataFrame, purchases: DataFrame) -> DataFrame:
         "campaignId",
         "channelId",
         "purchaseRef",
+        *carry,
     )
-    return keyed.select(*ATTRIBUTION_COLUMNS, "purchaseRef").unionByName(unkeyed)
+    return keyed.select(*ATTRIBUTION_COLUMNS, "purchaseRef", *carry).unionByName(unkeyed)
 
 
 def attribute_purchases(session_rows: DataFrame, purchases: DataFrame) -> DataFrame:

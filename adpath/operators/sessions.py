@@ -22,6 +22,8 @@ user. Session rows are built without collecting ids into arrays, so the
 unattributed group never becomes one giant row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -125,13 +127,17 @@ def summarize_sessions(tagged: DataFrame, *, purchase_type: str = PURCHASE) -> D
     )
 
 
-def session_purchase_rows(tagged: DataFrame, *, purchase_type: str = PURCHASE) -> DataFrame:
+def session_purchase_rows(
+    tagged: DataFrame, *, purchase_type: str = PURCHASE, carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per purchase id of each session; one NULL-id row for a session without.
 
     Equal to flattening :func:`summarize_sessions`, but computed without
     arrays: purchase events map straight to rows, and only the per-session
     id count is aggregated (partially, before the shuffle) to find sessions
-    without purchases.
+    without purchases. ``carry`` names extra columns that are constant within
+    a session (such as a user bucket) to keep on every row; they also split
+    the NULL session into one group per value.
     """
     purchase_id = _purchase_id_of(purchase_type)
     with_purchase = tagged.where(purchase_id.isNotNull()).select(
@@ -139,9 +145,10 @@ def session_purchase_rows(tagged: DataFrame, *, purchase_type: str = PURCHASE) -
         F.col("sessionCampaignId").alias("campaignId"),
         F.col("sessionChannelId").alias("channelId"),
         "purchaseId",
+        *carry,
     )
     without_purchase = (
-        tagged.groupBy("sessionId", "sessionCampaignId", "sessionChannelId")
+        tagged.groupBy("sessionId", "sessionCampaignId", "sessionChannelId", *carry)
         .agg(F.count(purchase_id).alias("_ids"))
         .where(F.col("_ids") == 0)
         .select(
@@ -149,6 +156,7 @@ def session_purchase_rows(tagged: DataFrame, *, purchase_type: str = PURCHASE) -
             F.col("sessionCampaignId").alias("campaignId"),
             F.col("sessionChannelId").alias("channelId"),
             F.lit(None).cast("string").alias("purchaseId"),
+            *carry,
         )
     )
     return with_purchase.unionByName(without_purchase)
