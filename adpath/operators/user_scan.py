@@ -33,10 +33,12 @@ def time_key(time_col: str = "eventTime") -> Column:
     return F.coalesce(F.unix_micros(F.col(time_col)), F.lit(NO_TIME))
 
 
-def hot_users(df: DataFrame, hot_user_rows: int, rows_per_chunk: int, user_col: str, time_col: str) -> DataFrame:
+def hot_users(df: DataFrame, hot_user_rows: int, rows_per_chunk: int, user_col: str, time_col: str) -> list:
     """Users with more than ``hot_user_rows`` rows and the chunk grid of each.
 
-    At most ``rows / hot_user_rows`` rows, so the table stays small. The chunk
+    Returns ``(user, origin, width)`` tuples: at most ``rows / hot_user_rows``
+    of them, so the list is small by construction. The counting pass reads
+    only the user column; times are summarized only for hot users. The chunk
     width in seconds spreads the user's central 98% of times over chunks of
     about ``rows_per_chunk`` rows; rare clock outliers get chunks of their own.
     """
@@ -44,11 +46,17 @@ def hot_users(df: DataFrame, hot_user_rows: int, rows_per_chunk: int, user_col:
         df.groupBy(user_col)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > F.lit(hot_user_rows))
+        .collect()
+    )
+    if not loads:
+        return []
+    counts = df.sparkSession.createDataFrame(
+        [(r[user_col], r["_n"]) for r in loads], f"{user_col} string, _n long"
     )
     spans = (
         df.where(F.col(time_col).isNotNull())
         .select(user_col, F.unix_seconds(F.col(time_col)).alias("_sec"))
-        .join(loads, user_col)
+        .join(F.broadcast(counts), user_col)
         .groupBy(user_col, "_n")
         .agg(F.percentile_approx("_sec", [0.01, 0.99], 10000).alias("_q"))
     )
@@ -56,7 +64,10 @@ def hot_users(df: DataFrame, hot_user_rows: int, rows_per_chunk: int, user_col:
         F.lit(1).cast("long"),
         F.ceil((F.col("_q")[1] - F.col("_q")[0] + 1) * F.lit(rows_per_chunk) / F.col("_n")).cast("long"),
     )
-    return spans.select(user_col, F.col("_q")[0].alias("_origin"), width.alias("_width"))
+    return [
+        (r[0], r[1], r[2])
+        for r in spans.select(user_col, F.col("_q")[0].alias("_origin"), width.alias("_width")).collect()
+    ]
 
 
 def _chunk(time_col: str) -> Column:
@@ -101,7 +112,20 @@ def running_max_per_user(
             .drop(staged_value)
         )
 
-    hot = hot_users(df, hot_user_rows, rows_per_chunk, user_col, time_col)
+    # The hot-user table has at most rows / hot_user_rows entries, so it is
+    # collected and, when empty (the usual case), the plain window is planned.
+    hot_list = hot_users(df, hot_user_rows, rows_per_chunk, user_col, time_col)
+    if not hot_list:
+        return running_max_per_user(
+            df, value, order, output=output, include_peers=include_peers,
+            user_col=user_col, time_col=time_col, hot_user_rows=None,
+        )
+    hot = F.broadcast(
+        df.sparkSession.createDataFrame(
+            hot_list,
+            f"{user_col} string, _origin long, _width long",
+        )
+    )
     hot_rows = df.join(hot, user_col)
     valued = df if candidates is None else df.where(candidates)
     chunk_max = (

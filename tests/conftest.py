@@ -4,13 +4,19 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("app_events", "purchases", "purchase_feed")
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def table_dir(name: str) -> str:
+    """A folder of tables under the test data root (sf0.001, sf0.01, odd ...)."""
+    direct = os.path.join(data_root(), name)
+    if os.path.isdir(direct):
+        return direct
+    return os.path.join(os.path.dirname(data_root().rstrip("/")), name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="adpath-tests-")
@@ -19,10 +25,10 @@ def spark():
         .appName("adpath-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -35,13 +41,3 @@ def spark():
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="adpath-run-")
-
-
-def sf_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
-def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")
-    ) else os.path.join(data_root(), "odd")
