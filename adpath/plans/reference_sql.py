@@ -7,9 +7,10 @@ them. Timestamps are compared in UTC.
 """
 
 # The shared chain: kept events, parsed ids, sessions, session rows, attribution.
-ATTRIBUTION_CTES = r"""
-WITH kept AS (
-  SELECT userId, eventId, eventTime, eventType, attributes FROM app_events
+# {events} and {ledger} name the clickstream and ledger relations it reads.
+ATTRIBUTION_TEMPLATE = r"""
+WITH {inputs}kept AS (
+  SELECT userId, eventId, eventTime, eventType, attributes FROM {events}
   WHERE eventType IN ('app_open', 'app_close', 'purchase')
 ), unwrapped AS (
   SELECT *, regexp_extract(translate(attributes, '“”', '""'), '(?s)\{(.*)\}', 1) AS payload
@@ -39,7 +40,7 @@ WITH kept AS (
 ), attribution AS (
   SELECT l.purchaseId, l.purchaseTime, l.billingCost, l.isConfirmed,
     s.sessionId, s.campaignId, s.channelId
-  FROM session_rows s LEFT JOIN purchases l ON s.purchaseId = l.purchaseId
+  FROM session_rows s LEFT JOIN {ledger} l ON s.purchaseId = l.purchaseId
 ), confirmed AS (
   SELECT * FROM attribution WHERE isConfirmed
 ), campaign_revenue AS (
@@ -56,6 +57,18 @@ WITH kept AS (
 )
 """
 
+
+def attribution_ctes(events: str = "app_events", ledger: str = "purchases", inputs: str = "") -> str:
+    """The shared chain over the given relations; ``inputs`` adds leading CTEs."""
+    return (
+        ATTRIBUTION_TEMPLATE.replace("{inputs}", inputs)
+        .replace("{events}", events)
+        .replace("{ledger}", ledger)
+    )
+
+
+ATTRIBUTION_CTES = attribution_ctes()
+
 FILTER_EVENT_TYPES_SQL = ATTRIBUTION_CTES + "SELECT * FROM kept"
 
 NORMALIZE_QUOTES_SQL = """
@@ -399,3 +412,32 @@ FROM purchase_feed
 WHERE NOT (coalesce(purchaseId = 'purchaseId', false) AND coalesce(purchaseTime = 'purchaseTime', false)
   AND coalesce(billingCost = 'billingCost', false) AND coalesce(isConfirmed = 'isConfirmed', false))
 """
+
+TYPED_FEED_SELECT = PURCHASE_FEED_INGEST_SQL
+
+FEED_INCLUSIVE_TOP_CAMPAIGNS_SQL = attribution_ctes(
+    ledger="ledger",
+    inputs="typed_feed AS (" + TYPED_FEED_SELECT + "), ledger AS (SELECT * FROM purchases UNION ALL "
+    "SELECT * FROM typed_feed), ",
+).replace("FROM session_rows s LEFT JOIN ledger l", "FROM session_rows s LEFT JOIN "
+          "(SELECT * FROM ledger WHERE purchaseId IS NOT NULL) l") + """
+SELECT campaignId, revenue FROM campaign_revenue
+ORDER BY exact DESC NULLS LAST, campaignId ASC LIMIT 10
+"""
+
+CLEAN_REPORT_JOB_SQL = attribution_ctes(
+    events="clean_events",
+    ledger="clean_purchases",
+    inputs="clean_events AS (SELECT DISTINCT * FROM app_events), "
+    "clean_purchases AS (SELECT DISTINCT * FROM purchases), ",
+) + """
+, top AS (
+  SELECT campaignId, revenue FROM campaign_revenue
+  ORDER BY exact DESC NULLS LAST, campaignId ASC LIMIT 10
+), channels AS (
+  SELECT campaignId, channelId AS topChannel FROM channel_sessions
+  QUALIFY row_number() OVER (PARTITION BY campaignId ORDER BY sessions DESC, channelId) = 1
+)
+SELECT coalesce(t.campaignId, c.campaignId) AS campaignId, t.revenue, c.topChannel
+FROM top t FULL OUTER JOIN channels c ON t.campaignId = c.campaignId
+"""

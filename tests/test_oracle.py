@@ -58,7 +58,10 @@ CASES = [
     (insights.unattributed_revenue, sql.UNATTRIBUTED_REVENUE_SQL),
     (insights.campaign_funnel, sql.CAMPAIGN_FUNNEL_SQL),
     (ledger.purchase_feed_ingest, sql.PURCHASE_FEED_INGEST_SQL),
+    (ledger.feed_inclusive_top_campaigns, sql.FEED_INCLUSIVE_TOP_CAMPAIGNS_SQL),
+    (ledger.clean_report_job, sql.CLEAN_REPORT_JOB_SQL),
 ]
+RANKED = (reports.top_campaigns, ledger.feed_inclusive_top_campaigns)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -67,4 +70,4 @@ def test_query_matches_statement(spark, folder, query, statement):
     data_dir = table_dir(folder)
     actual = spark_rows(query(spark, data_dir))
     expected = duck_rows(duck(data_dir), statement)
-    assert_same_rows(actual, expected, ordered=query is reports.top_campaigns)
+    assert_same_rows(actual, expected, ordered=query in RANKED)
