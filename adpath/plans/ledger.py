@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from adpath.operators import quality
 from adpath.operators import reports as report_ops
 from adpath.plans import pipeline
+from adpath.plans.storage import materialize
 from adpath.sources.feed import quarantine_purchase_feed, type_purchase_feed
 from adpath.sources.tables import load_clickstream, load_purchase_feed, load_purchases
 
@@ -36,12 +37,16 @@ def feed_inclusive_top_campaigns(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def clean_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both project reports over inputs without exact repeated rows, joined on campaign."""
+    """Both project reports over inputs without exact repeated rows, joined on campaign.
+
+    The campaign-by-channel summary both reports read is materialized first
+    (one row per campaign and channel), so the pipeline runs once.
+    """
     attribution = pipeline.attribution(
         quality.dedup_events(load_clickstream(spark, data_dir)),
         quality.dedup_purchases(load_purchases(spark, data_dir)),
     )
-    summary = report_ops.campaign_channel_summary(attribution)
+    summary = materialize(report_ops.campaign_channel_summary(attribution))
     return report_ops.joined_reports(
         report_ops.top_campaigns_from_summary(summary), report_ops.top_channels(summary)
     )
