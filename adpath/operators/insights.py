@@ -39,18 +39,6 @@ def channel_column(channel: str) -> str:
     return channel.lower().replace(" ", "_")
 
 
-def _session_opens(tagged: DataFrame) -> DataFrame:
-    """One row per session: its id and the user whose open started it."""
-    return (
-        tagged.where(
-            (F.col("eventType") == APP_OPEN)
-            & (F.col("sessionId") == F.concat(F.lit("s"), F.col("eventId")))
-        )
-        .select("sessionId", "userId", "eventTime")
-        .dropDuplicates(["sessionId"])
-    )
-
-
 def campaign_funnel(session_ledger: DataFrame) -> DataFrame:
     """Per campaign: sessions, those with a purchase event, a matched and a confirmed purchase.
 
@@ -143,16 +131,24 @@ def session_durations(tagged: DataFrame) -> DataFrame:
     )
 
 
-def _session_revenue(confirmed: DataFrame) -> DataFrame:
-    """Exact confirmed revenue per non-null session, one row per session."""
-    return (
-        confirmed.where(F.col("sessionId").isNotNull())
-        .groupBy("sessionId")
-        .agg(exact_sum(F.col("billingCost")).alias("_exact"), F.count(F.lit(1)).alias("_rows"))
+def _user_confirmed_costs(tagged: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Confirmed ledger rows credited to users: one row per (purchase event, confirmed row).
+
+    A confirmed attribution row with a session comes from a purchase event in
+    that session matched with a confirmed ledger row, and a session belongs
+    to the user of its events, so joining those events with the confirmed
+    ledger gives each user's credited rows without rebuilding session rows.
+    """
+    events = tagged.where(
+        (F.col("eventType") == PURCHASE) & F.col("purchaseId").isNotNull() & F.col("sessionId").isNotNull()
+    ).select("userId", "purchaseId")
+    confirmed = purchases.where(F.col("isConfirmed") & F.col("purchaseId").isNotNull()).select(
+        "purchaseId", "billingCost"
     )
+    return events.join(confirmed, "purchaseId")
 
 
-def user_activity(events: DataFrame, tagged: DataFrame, confirmed: DataFrame) -> DataFrame:
+def user_activity(events: DataFrame, tagged: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per user of the clickstream: rows, sessions, purchase events and attributed revenue."""
     rows = events.groupBy("userId").agg(F.count(F.lit(1)).alias("events"))
     sessions = tagged.groupBy("userId").agg(
@@ -162,10 +158,9 @@ def user_activity(events: DataFrame, tagged: DataFrame, confirmed: DataFrame) ->
         ).alias("purchase_events"),
     )
     revenue = (
-        _session_revenue(confirmed)
-        .join(_session_opens(tagged).select("sessionId", "userId"), "sessionId")
+        _user_confirmed_costs(tagged, purchases)
         .groupBy("userId")
-        .agg(F.sum("_exact").cast("double").alias("revenue"))
+        .agg(exact_sum(F.col("billingCost")).cast("double").alias("revenue"))
     )
     return (
         rows.join(sessions, "userId", "left")
@@ -180,7 +175,7 @@ def user_activity(events: DataFrame, tagged: DataFrame, confirmed: DataFrame) ->
     )
 
 
-def first_touch_revenue(tagged: DataFrame, confirmed: DataFrame) -> DataFrame:
+def first_touch_revenue(tagged: DataFrame, purchases: DataFrame) -> DataFrame:
     """Confirmed revenue credited to the campaign of each user's first complete open."""
     complete_open = (
         (F.col("eventType") == APP_OPEN)
@@ -193,14 +188,16 @@ def first_touch_revenue(tagged: DataFrame, confirmed: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(time_key().alias("t"), F.col("eventId").alias("e"), F.col("campaignId").alias("c"))).alias("_first"))
         .select("userId", F.col("_first.c").alias("_touch"))
     )
-    credited = (
-        _session_revenue(confirmed)
-        .join(_session_opens(tagged).select("sessionId", "userId"), "sessionId")
-        .join(first_touch, "userId", "left")
-        .withColumn("campaignId", F.coalesce(F.col("_touch"), F.lit("")))
+    per_user = (
+        _user_confirmed_costs(tagged, purchases)
+        .groupBy("userId")
+        .agg(exact_sum(F.col("billingCost")).alias("_exact"))
+    )
+    credited = per_user.join(first_touch, "userId", "left").withColumn(
+        "campaignId", F.coalesce(F.col("_touch"), F.lit(""))
     )
     return credited.groupBy("campaignId").agg(
-        F.sum("_exact").cast("double").alias("revenue"), F.count_distinct("userId").alias("users")
+        F.sum("_exact").cast("double").alias("revenue"), F.count(F.lit(1)).alias("users")
     )
 
 
