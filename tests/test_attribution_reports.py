@@ -90,3 +90,19 @@ def test_rollup_share_and_rank(spark):
     assert abs(sum(shares.values()) - 1.0) < 1e-12
     ranks = {r.campaignId: r.rank for r in reports.campaign_revenue_rank(confirmed).collect()}
     assert ranks == {"c1": 1, "c2": 2}
+
+
+def test_repeated_purchase_events_count_each_time(spark):
+    from adpath.plans import pipeline
+    from tests.rows import clickstream, open_payload, purchase_payload
+
+    events = clickstream(spark, [
+        ("u", "o", "2024-01-01 00:00:00", "app_open", open_payload("c", "h")),
+        ("u", "p1", "2024-01-01 00:00:05", "purchase", purchase_payload("x")),
+        ("u", "p2", "2024-01-01 00:00:06", "purchase", purchase_payload("x")),
+        ("u", "p2", "2024-01-01 00:00:06", "purchase", purchase_payload("x")),
+    ])
+    ledger = purchases(spark, [("x", "2024-01-01 00:00:07", 5.0, True), ("y", None, 1.0, True)])
+    attribution = pipeline.attribution(events, ledger)
+    assert attribution.count() == 3
+    assert [tuple(r) for r in reports.campaign_revenue(confirmed_purchases(attribution)).collect()] == [("c", 15.0)]

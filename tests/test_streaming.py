@@ -41,3 +41,43 @@ def test_stream_equals_batch_and_survives_a_replayed_batch(spark, scratch_dir):
     revenue = stream.read_campaign_revenue(spark, state)
     batch_revenue = reports.campaign_revenue(expected.where("isConfirmed"))
     assert revenue.exceptAll(batch_revenue).count() == 0 and batch_revenue.exceptAll(revenue).count() == 0
+
+
+def test_hourly_opens_stream_counts_late_rows(spark, scratch_dir):
+    from adpath.plans import insights
+    from adpath.streaming import counts
+
+    data_dir = table_dir("sf0.001")
+    landing = os.path.join(scratch_dir, "landing")
+    _land_in_batches(spark, load_clickstream(spark, data_dir), landing, 3)
+    out = os.path.join(scratch_dir, "opens")
+    for _ in range(2):
+        query = counts.start_hourly_opens_stream(
+            clickstream_stream(spark, landing, 1), out, os.path.join(scratch_dir, "checkpoint")
+        )
+        query.awaitTermination()
+    got = counts.read_hourly_opens(spark, out)
+    expected = insights.hourly_channel_opens(spark, data_dir)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_feed_stream_types_and_quarantines_every_row_once(spark, scratch_dir):
+    from adpath.plans import ledger
+    from adpath.sources.tables import load_purchase_feed
+    from adpath.streaming import counts
+    from adpath.streaming.sources import purchase_feed_stream
+
+    data_dir = table_dir("odd")
+    landing = os.path.join(scratch_dir, "landing")
+    _land_in_batches(spark, load_purchase_feed(spark, data_dir), landing, 4)
+    typed, quarantine = os.path.join(scratch_dir, "typed"), os.path.join(scratch_dir, "quarantine")
+    query = counts.start_feed_ingest_stream(
+        purchase_feed_stream(spark, landing, 2), typed, quarantine, os.path.join(scratch_dir, "checkpoint")
+    )
+    query.awaitTermination()
+    got = counts.read_typed_feed(spark, typed)
+    expected = ledger.purchase_feed_ingest(spark, data_dir)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    bad = counts.read_quarantine(spark, quarantine)
+    expected_bad = ledger.purchase_feed_quarantine(spark, data_dir)
+    assert bad.exceptAll(expected_bad).count() == 0 and expected_bad.exceptAll(bad).count() == 0
