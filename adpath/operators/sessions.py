@@ -133,30 +133,44 @@ def session_purchase_rows(
     """One row per purchase id of each session; one NULL-id row for a session without.
 
     Equal to flattening :func:`summarize_sessions`, but computed without
-    arrays: purchase events map straight to rows, and only the per-session
-    id count is aggregated (partially, before the shuffle) to find sessions
-    without purchases. ``carry`` names extra columns that are constant within
-    a session (such as a user bucket) to keep on every row; they also split
-    the NULL session into one group per value.
+    per-session arrays. The tagged events are read once, by one grouping on
+    (session, purchase id, event id) that combines partially before its
+    shuffle: events without a purchase id collapse to about one row per
+    session and task, purchase events stay one group per event with a count
+    of its identical copies. Both outputs read that one shuffle, so the
+    session window upstream runs once: purchase groups expand back into one
+    row per copy, and sessions whose groups hold no id give the NULL-id row.
+    ``carry`` names extra columns that are constant within a session (such as
+    a user bucket) to keep on every row; they also split the NULL session
+    into one group per value.
     """
     purchase_id = _purchase_id_of(purchase_type)
-    with_purchase = tagged.where(purchase_id.isNotNull()).select(
+    session_keys = ["sessionId", "sessionCampaignId", "sessionChannelId", *carry]
+    # Both outputs filter on aggregate results and read the same aggregate
+    # columns, so the optimizer keeps one identical grouping under both and
+    # the shuffle below it is reused instead of recomputed.
+    grouped = tagged.groupBy(
+        *session_keys,
+        purchase_id.alias("purchaseId"),
+        F.when(purchase_id.isNotNull(), F.col("eventId")).alias("_event"),
+    ).agg(
+        F.count(F.lit(1)).cast("int").alias("_copies"),
+        F.count(purchase_id).alias("_ids"),
+    )
+    renamed = [
         "sessionId",
         F.col("sessionCampaignId").alias("campaignId"),
         F.col("sessionChannelId").alias("channelId"),
-        "purchaseId",
+    ]
+    with_purchase = grouped.where(F.col("_ids") > 0).select(
+        *renamed,
+        F.explode(F.array_repeat(F.col("purchaseId"), F.col("_copies"))).alias("purchaseId"),
         *carry,
     )
     without_purchase = (
-        tagged.groupBy("sessionId", "sessionCampaignId", "sessionChannelId", *carry)
-        .agg(F.count(purchase_id).alias("_ids"))
-        .where(F.col("_ids") == 0)
-        .select(
-            "sessionId",
-            F.col("sessionCampaignId").alias("campaignId"),
-            F.col("sessionChannelId").alias("channelId"),
-            F.lit(None).cast("string").alias("purchaseId"),
-            *carry,
-        )
+        grouped.groupBy(*session_keys)
+        .agg(F.sum("_ids").alias("_ids"), F.sum("_copies").alias("_rows"))
+        .where((F.col("_ids") == 0) & (F.col("_rows") > 0))
+        .select(*renamed, F.lit(None).cast("string").alias("purchaseId"), *carry)
     )
     return with_purchase.unionByName(without_purchase)
