@@ -1,0 +1,90 @@
+"""Rows that stand for several identical copies, and their expansion back.
+
+Re-sent events arrive as identical rows, and one such row may be repeated
+so often that its copies are a large share of all rows. Grouping collapses
+them cheaply (the count combines before the shuffle), but writing the copies
+back out must not fall to the one task that holds the group. ``expand_copies``
+repeats a row in place only up to ``piece_rows`` copies; a larger count is
+cut into pieces of ``piece_rows`` that a repartition spreads over tasks, and
+each task writes out only its pieces.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Copies of one row that a single task writes out; larger counts are split.
+DEFAULT_PIECE_ROWS = 1_000_000
+
+
+def _numbers(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(first.cast("long"), last.cast("long")))
+
+
+def expand_copies(
+    df: DataFrame,
+    copies: str = "_copies",
+    *,
+    piece_rows: int = DEFAULT_PIECE_ROWS,
+    index: str | None = None,
+) -> DataFrame:
+    """Each row repeated ``copies`` times (a count of at least 1), without that column.
+
+    ``index`` names an optional output column numbering the copies of a row
+    from 0. Rows with more than ``piece_rows`` copies are written out by
+    several tasks.
+    """
+    kept = [c for c in df.columns if c != copies]
+    count = F.col(copies)
+    position = [F.col("_copy").alias(index)] if index else []
+    in_place = df.where(count <= piece_rows).select(
+        *kept, _numbers(F.lit(0), count - 1).alias("_copy")
+    )
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A fixed partition count keeps adaptive execution from coalescing the
+    # few piece rows back into one task.
+    pieces = (
+        df.where(count > piece_rows)
+        .select(*kept, count.alias("_n"), _numbers(F.lit(0), F.floor((count - 1) / piece_rows)).alias("_piece"))
+        .repartition(partitions, "_piece")
+        .select(
+            *kept,
+            _numbers(
+                F.col("_piece") * piece_rows,
+                F.least(F.col("_n"), (F.col("_piece") + 1) * piece_rows) - 1,
+            ).alias("_copy"),
+        )
+    )
+    return in_place.unionByName(pieces).select(*kept, *position)
+
+
+def spread_copies(
+    df: DataFrame,
+    spread_by: list[str],
+    copies: str = "_copies",
+    *,
+    piece_rows: int = DEFAULT_PIECE_ROWS,
+    index: str | None = None,
+) -> DataFrame:
+    """:func:`expand_copies` for an input that is costly to compute twice.
+
+    ``df`` is read once: every row, cut into pieces of at most ``piece_rows``
+    copies, goes through one repartition on ``spread_by`` and the piece
+    number, and the copies are written out after it. ``spread_by`` must
+    split the rows finely enough to balance tasks on its own.
+    """
+    kept = [c for c in df.columns if c != copies]
+    count = F.col(copies)
+    position = [F.col("_copy").alias(index)] if index else []
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        df.select(*kept, count.alias("_n"), _numbers(F.lit(0), F.floor((count - 1) / piece_rows)).alias("_piece"))
+        .repartition(partitions, "_piece", *spread_by)
+        .select(
+            *kept,
+            _numbers(
+                F.col("_piece") * piece_rows,
+                F.least(F.col("_n"), (F.col("_piece") + 1) * piece_rows) - 1,
+            ).alias("_copy"),
+        )
+        .select(*kept, *position)
+    )

@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adpath.operators.copies import DEFAULT_PIECE_ROWS, expand_copies
 from adpath.operators.events import APP_OPEN, PURCHASE
 from adpath.operators.user_scan import (
     DEFAULT_HOT_USER_ROWS,
@@ -128,7 +129,11 @@ def summarize_sessions(tagged: DataFrame, *, purchase_type: str = PURCHASE) -> D
 
 
 def session_purchase_rows(
-    tagged: DataFrame, *, purchase_type: str = PURCHASE, carry: Sequence[str] = ()
+    tagged: DataFrame,
+    *,
+    purchase_type: str = PURCHASE,
+    carry: Sequence[str] = (),
+    piece_rows: int = DEFAULT_PIECE_ROWS,
 ) -> DataFrame:
     """One row per purchase id of each session; one NULL-id row for a session without.
 
@@ -139,7 +144,9 @@ def session_purchase_rows(
     session and task, purchase events stay one group per event with a count
     of its identical copies. Both outputs read that one shuffle, so the
     session window upstream runs once: purchase groups expand back into one
-    row per copy, and sessions whose groups hold no id give the NULL-id row.
+    row per copy (spread over tasks beyond ``piece_rows`` copies, see
+    :func:`expand_copies`), and sessions whose groups hold no id give the
+    NULL-id row.
     ``carry`` names extra columns that are constant within a session (such as
     a user bucket) to keep on every row; they also split the NULL session
     into one group per value.
@@ -154,7 +161,7 @@ def session_purchase_rows(
         purchase_id.alias("purchaseId"),
         F.when(purchase_id.isNotNull(), F.col("eventId")).alias("_event"),
     ).agg(
-        F.count(F.lit(1)).cast("int").alias("_copies"),
+        F.count(F.lit(1)).alias("_copies"),
         F.count(purchase_id).alias("_ids"),
     )
     renamed = [
@@ -162,10 +169,9 @@ def session_purchase_rows(
         F.col("sessionCampaignId").alias("campaignId"),
         F.col("sessionChannelId").alias("channelId"),
     ]
-    with_purchase = grouped.where(F.col("_ids") > 0).select(
-        *renamed,
-        F.explode(F.array_repeat(F.col("purchaseId"), F.col("_copies"))).alias("purchaseId"),
-        *carry,
+    with_purchase = expand_copies(
+        grouped.where(F.col("_ids") > 0).select(*renamed, "purchaseId", *carry, "_copies"),
+        piece_rows=piece_rows,
     )
     without_purchase = (
         grouped.groupBy(*session_keys)

@@ -10,8 +10,10 @@ user may own a large share of the clickstream.
 ``hot_user_rows`` rows into time chunks of about ``rows_per_chunk`` rows. It
 computes the maximum of each chunk on a small table (one row per hot user and
 chunk), carries the maximum of all earlier chunks into each chunk, and
-finishes with a window partitioned by ``(user, chunk)``. The rows shuffle once;
-the extra work is two aggregations over the key and time columns only.
+finishes with a window partitioned by ``(user, chunk)``. Rows of other users
+shuffle once. Rows of hot users are first collapsed with a count of their
+identical copies (combined before that shuffle), so a re-sent event repeated
+without end still costs one row in its chunk.
 Chunks follow time, so the order inside a chunk and the order of chunks
 together give the user's full order. Equal times always share a chunk.
 """
@@ -19,6 +21,8 @@ together give the user's full order. Equal times always share a chunk.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adpath.operators.copies import DEFAULT_PIECE_ROWS, spread_copies
+
 # Users with more rows than this are split into time chunks.
 DEFAULT_HOT_USER_ROWS = 2_000_000
 # Target number of rows per time chunk of a hot user.
@@ -90,6 +94,7 @@ def running_max_per_user(
     time_col: str = "eventTime",
     hot_user_rows: int | None = DEFAULT_HOT_USER_ROWS,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    piece_rows: int = DEFAULT_PIECE_ROWS,
 ) -> DataFrame:
     """Add ``output``: the maximum of ``value`` over the user's earlier rows.
 
@@ -97,9 +102,10 @@ def running_max_per_user(
     ``include_peers`` the row itself and rows equal to it in ``order`` count
     (a RANGE frame); otherwise only strictly earlier rows (a ROWS frame ending
     one row before). ``candidates`` is an optional cheap predicate true on
-    every row whose ``value`` can be non-NULL; it lets the per-chunk pass skip
-    the other rows before computing ``value``. ``hot_user_rows=None``
-    disables chunking.
+    every row whose ``value`` can be non-NULL. ``hot_user_rows=None``
+    disables chunking. Rows of hot users must have groupable columns: their
+    identical copies are scanned once and written back out afterwards, at
+    most ``piece_rows`` copies per task.
     """
     staged_value = "_scan_value"
     if hot_user_rows is None:
@@ -126,17 +132,18 @@ def running_max_per_user(
             f"{user_col} string, _origin long, _width long",
         )
     )
-    hot_rows = df.join(hot, user_col)
-    valued = df if candidates is None else df.where(candidates)
-    chunk_max = (
-        hot_rows.select(user_col, _chunk(time_col).alias("_chunk"), F.lit(None).alias("_v"))
-        .unionByName(
-            valued.join(hot, user_col)
-            .select(user_col, _chunk(time_col).alias("_chunk"), value.alias("_v"))
-            .where(F.col("_v").isNotNull())
-        )
-        .groupBy(user_col, "_chunk")
-        .agg(F.max("_v").alias("_chunk_max"))
+    # Identical rows of a hot user are peers in any order with one value, so
+    # they are scanned as one row with a count. Copies of one re-sent event
+    # share a time and hence a chunk; collapsed, they cannot fill it.
+    hot_rows = (
+        df.join(hot, user_col)
+        .groupBy(*df.columns, "_origin", "_width")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_chunk", _chunk(time_col))
+        .drop("_origin", "_width")
+    )
+    chunk_max = hot_rows.groupBy(user_col, "_chunk").agg(
+        F.max(value if candidates is None else F.when(candidates, value)).alias("_chunk_max")
     )
     carry = chunk_max.select(
         user_col,
@@ -148,14 +155,23 @@ def running_max_per_user(
     window = Window.partitionBy(user_col, "_chunk").orderBy(*order)
     if not include_peers:
         window = window.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        df.join(hot, user_col, "left")
-        .withColumn(
-            "_chunk", F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(_chunk(time_col))
-        )
-        .drop("_origin", "_width")
-        .join(carry, [user_col, "_chunk"], "left")
+    scanned_hot = (
+        hot_rows.join(carry, [user_col, "_chunk"], "left")
         .withColumn(staged_value, value)
         .withColumn(output, F.greatest(F.max(staged_value).over(window), F.col("_carry")))
-        .drop(staged_value, "_chunk", "_carry")
+        .drop("_carry")
+    )
+    expanded = spread_copies(scanned_hot, [user_col, "_chunk"], piece_rows=piece_rows, index="_copy")
+    if not include_peers:
+        # Only the first copy sees strictly earlier rows; every later copy
+        # has an identical copy before it.
+        expanded = expanded.withColumn(
+            output,
+            F.when(F.col("_copy") == 0, F.col(output)).otherwise(F.greatest(F.col(output), F.col(staged_value))),
+        )
+    # Other users keep the plain window; their rows never meet hot rows.
+    scanned_cold = running_max_per_user(
+        df.join(hot, user_col, "left_anti"), value, order, output=output,
+        include_peers=include_peers, user_col=user_col, time_col=time_col, hot_user_rows=None,
     )
+    return scanned_cold.unionByName(expanded.select(*df.columns, output))

@@ -1,0 +1,62 @@
+import collections
+import datetime
+
+import pytest
+
+from adpath.operators import sessions
+from adpath.operators.copies import expand_copies, spread_copies
+from adpath.operators.insights import user_purchase_gaps
+from tests import brute
+from tests.test_sessions import EXTRACTED, _random_events
+
+
+def _counted(rows):
+    return collections.Counter(map(tuple, rows))
+
+
+@pytest.mark.parametrize("piece_rows", [1, 2, 3, 100])
+def test_expand_copies_repeats_each_row(spark, piece_rows):
+    counts = [("a", 1), ("b", 2), ("c", 7), ("d", 3), (None, 5)]
+    df = spark.createDataFrame(counts, "k string, _copies long")
+    expected = collections.Counter({(k,): n for k, n in counts})
+    assert _counted(expand_copies(df, piece_rows=piece_rows).collect()) == expected
+    assert _counted(spread_copies(df, ["k"], piece_rows=piece_rows).collect()) == expected
+    numbered = spread_copies(df, ["k"], piece_rows=piece_rows, index="i").collect()
+    assert sorted((r.k or "", r.i) for r in numbered) == sorted(
+        (k or "", i) for k, n in counts for i in range(n)
+    )
+
+
+def _with_resent_events(seed):
+    rows = _random_events(seed)
+    # A re-sent purchase and a re-sent open of the hot user, many times over.
+    at = datetime.datetime(2025, 10, 1, 0, 30)
+    rows += [("hot", "e8000", at, "purchase", None, None, "p1")] * 40
+    rows += [("hot", "e8001", at, "app_open", "c7", "w", None)] * 25
+    rows += [("hot", "e8002", None, "purchase", None, None, "p2")] * 9
+    return rows
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+@pytest.mark.parametrize("hot_user_rows,rows_per_chunk,piece_rows", [(None, 1, 3), (20, 5, 4), (10, 1, 1)])
+def test_sessions_with_many_copies_match_brute_force(spark, seed, hot_user_rows, rows_per_chunk, piece_rows):
+    rows = _with_resent_events(seed)
+    df = spark.createDataFrame(rows, EXTRACTED).repartition(3)
+    tagged = sessions.tag_sessions(
+        df, hot_user_rows=hot_user_rows, rows_per_chunk=rows_per_chunk
+    )
+    expected_tagged = brute.assign(rows)
+    got = _counted(tagged.select(*df.columns, "sessionId").collect())
+    assert got == collections.Counter(expected_tagged)
+    got_rows = _counted(sessions.session_purchase_rows(tagged, piece_rows=piece_rows).collect())
+    assert got_rows == collections.Counter(brute.session_rows(expected_tagged))
+
+
+@pytest.mark.parametrize("hot_user_rows,rows_per_chunk", [(20, 5), (10, 1)])
+def test_purchase_gaps_with_copies_agree_with_plain_window(spark, hot_user_rows, rows_per_chunk):
+    df = spark.createDataFrame(_with_resent_events(6), EXTRACTED).repartition(3)
+    plain = user_purchase_gaps(df, hot_user_rows=None).collect()
+    chunked = user_purchase_gaps(df, hot_user_rows=hot_user_rows, rows_per_chunk=rows_per_chunk).collect()
+    assert _counted(chunked) == _counted(plain)
+    gaps = [r.gap_seconds for r in chunked if r.eventId == "e8000"]
+    assert len(gaps) == 40 and gaps.count(0) >= 39
