@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpath.functions.money import exact_sum
 from adpath.sources.schemas import ATTRIBUTION_COLUMNS, PURCHASES_SCHEMA
 
 _LEDGER_COLUMNS = [f.name for f in PURCHASES_SCHEMA.fields]
@@ -58,3 +59,40 @@ def attribute_purchases(session_rows: DataFrame, purchases: DataFrame) -> DataFr
 def confirmed_purchases(attribution: DataFrame) -> DataFrame:
     """Attribution rows whose purchase is confirmed; false and NULL are dropped."""
     return attribution.where(F.col("isConfirmed"))
+
+
+def confirmed_revenue_pairs(session_rows: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Confirmed revenue per (campaign, channel) of the attribution, without its row join.
+
+    Equal to ``confirmed_pairs(confirmed_purchases(attribute_purchases(...)))``
+    but the row-level join never happens: session rows collapse to a count
+    per (campaign, channel, purchase id) and the confirmed ledger to an exact
+    cost sum and row counts per purchase id, each combining before its
+    shuffle. The join then meets at most one ledger row per id, so an id
+    repeated millions of times on both sides costs one product per
+    (campaign, channel), not a row per pair of repeats. Sums stay exact: a
+    decimal cost sum times a count is a decimal of the same scale.
+    """
+    references = (
+        session_rows.where(F.col("purchaseId").isNotNull())
+        .groupBy("campaignId", "channelId", "purchaseId")
+        .agg(F.count(F.lit(1)).alias("_refs"))
+    )
+    ledger = (
+        purchases.where(F.col("isConfirmed") & F.col("purchaseId").isNotNull())
+        .groupBy("purchaseId")
+        .agg(
+            exact_sum(F.col("billingCost")).alias("_cost"),
+            F.count("billingCost").alias("_priced"),
+            F.count(F.lit(1)).alias("_rows"),
+        )
+    )
+    return (
+        references.join(ledger, "purchaseId")
+        .groupBy("campaignId", "channelId")
+        .agg(
+            F.sum(F.col("_cost") * F.col("_refs")).alias("_exact"),
+            F.sum(F.col("_priced") * F.col("_refs")).alias("orders"),
+            F.sum(F.col("_rows") * F.col("_refs")).alias("_confirmed"),
+        )
+    )

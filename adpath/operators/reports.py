@@ -1,5 +1,9 @@
 """Revenue and channel reports over attribution rows.
 
+Revenue reports read a table with one row per (campaign, channel) and its
+exact confirmed revenue (see :func:`confirmed_pairs`), so they never carry
+attribution rows past the first aggregation.
+
 Revenue is always an exact decimal sum returned as a double, so rankings and
 ties do not depend on the order rows were summed in. Rankings break ties by
 id, which makes every report deterministic. Groupings aggregate partially
@@ -17,21 +21,37 @@ from adpath.functions.money import exact_sum
 DEFAULT_TOP_N = 10
 
 
-def _revenue_by(confirmed: DataFrame, keys: Sequence[str], extra=()) -> DataFrame:
+def confirmed_pairs(confirmed: DataFrame) -> DataFrame:
+    """Confirmed attribution rows to one revenue row per (campaign, channel).
+
+    Columns: ``campaignId``, ``channelId``, ``_exact`` (exact revenue, NULL
+    when no row has a cost), ``orders`` (rows with a cost) and
+    ``_confirmed`` (rows). Every revenue report below reads this shape;
+    :func:`adpath.operators.attribution.confirmed_revenue_pairs` builds it
+    from session rows and the ledger without the row-level join.
+    """
+    return confirmed.groupBy("campaignId", "channelId").agg(
+        exact_sum(F.col("billingCost")).alias("_exact"),
+        F.count("billingCost").alias("orders"),
+        F.count(F.lit(1)).alias("_confirmed"),
+    )
+
+
+def _revenue_by(pairs: DataFrame, keys: Sequence[str], extra=()) -> DataFrame:
     """Exact revenue per key: ``_exact`` (decimal) and ``revenue`` (double)."""
     return (
-        confirmed.groupBy(*keys)
-        .agg(exact_sum(F.col("billingCost")).alias("_exact"), *extra)
+        pairs.groupBy(*keys)
+        .agg(F.sum("_exact").alias("_exact"), *extra)
         .withColumn("revenue", F.col("_exact").cast("double"))
     )
 
 
-def campaign_revenue(confirmed: DataFrame) -> DataFrame:
+def campaign_revenue(pairs: DataFrame) -> DataFrame:
     """Confirmed revenue per campaign; a campaign without confirmed rows is absent."""
-    return _revenue_by(confirmed, ["campaignId"]).select("campaignId", "revenue")
+    return _revenue_by(pairs, ["campaignId"]).select("campaignId", "revenue")
 
 
-def top_campaigns(confirmed: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
+def top_campaigns(pairs: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
     """The ``n`` campaigns with the most confirmed revenue, highest first.
 
     Ties on the exact sum go to the smaller campaign id; NULL revenue is last.
@@ -39,7 +59,7 @@ def top_campaigns(confirmed: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:
     task, so only ``n`` rows per partition move.
     """
     return (
-        _revenue_by(confirmed, ["campaignId"])
+        _revenue_by(pairs, ["campaignId"])
         .orderBy(F.col("_exact").desc_nulls_last(), F.col("campaignId").asc_nulls_first())
         .limit(n)
         .select("campaignId", "revenue")
@@ -65,45 +85,45 @@ def top_channels(sessions: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_channel(confirmed: DataFrame) -> DataFrame:
+def revenue_by_channel(pairs: DataFrame) -> DataFrame:
     """Confirmed revenue and priced order count per channel."""
     return _revenue_by(
-        confirmed, ["channelId"], [F.count("billingCost").alias("orders")]
+        pairs, ["channelId"], [F.sum("orders").alias("orders")]
     ).select("channelId", "revenue", "orders")
 
 
-def campaign_channel_revenue(confirmed: DataFrame) -> DataFrame:
+def campaign_channel_revenue(pairs: DataFrame) -> DataFrame:
     """Confirmed revenue per (campaign, channel) pair."""
-    return _revenue_by(confirmed, ["campaignId", "channelId"]).select(
+    return _revenue_by(pairs, ["campaignId", "channelId"]).select(
         "campaignId", "channelId", "revenue"
     )
 
 
-def campaign_revenue_share(confirmed: DataFrame) -> DataFrame:
+def campaign_revenue_share(pairs: DataFrame) -> DataFrame:
     """Each campaign's revenue and its share of all confirmed revenue.
 
     The total is a scalar subquery over the per-campaign table, evaluated
     once and passed to every task as a value.
     """
-    per_campaign = _revenue_by(confirmed, ["campaignId"])
+    per_campaign = _revenue_by(pairs, ["campaignId"])
     total = per_campaign.agg(F.sum("_exact").cast("double")).scalar()
     share = F.when(total != 0, F.col("revenue") / total)
     return per_campaign.select("campaignId", "revenue", share.alias("share"))
 
 
-def campaign_revenue_rank(confirmed: DataFrame) -> DataFrame:
+def campaign_revenue_rank(pairs: DataFrame) -> DataFrame:
     """Every campaign with its dense revenue rank (1 = largest, NULL revenue last)."""
     order = Window.orderBy(F.col("_exact").desc_nulls_last())
-    return _revenue_by(confirmed, ["campaignId"]).select(
+    return _revenue_by(pairs, ["campaignId"]).select(
         "campaignId", "revenue", F.dense_rank().over(order).alias("rank")
     )
 
 
-def campaign_channel_rollup(confirmed: DataFrame) -> DataFrame:
+def campaign_channel_rollup(pairs: DataFrame) -> DataFrame:
     """Revenue per (campaign, channel), per campaign (channel NULL) and in total (both NULL)."""
     return (
-        confirmed.rollup("campaignId", "channelId")
-        .agg(exact_sum(F.col("billingCost")).cast("double").alias("revenue"))
+        pairs.rollup("campaignId", "channelId")
+        .agg(F.sum("_exact").cast("double").alias("revenue"))
         .select("campaignId", "channelId", "revenue")
     )
 
@@ -132,20 +152,21 @@ def top_campaigns_per_channel(pair_revenue: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def campaign_channel_summary(attribution: DataFrame) -> DataFrame:
+def campaign_channel_summary(sessions: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row per (campaign, channel) holding everything both project reports need.
 
-    ``_exact``: exact confirmed revenue; ``_confirmed``: confirmed rows;
-    ``sessions``: distinct non-null sessions. Sessions never span campaigns,
-    so campaign revenue and per-campaign channel counts both follow from this
-    table, which has one row per campaign and channel however large the
-    clickstream is.
+    ``sessions`` is :func:`channel_sessions` and ``pairs`` the confirmed
+    revenue pairs; a pair with sessions but no confirmed revenue gets
+    ``_confirmed`` 0. Sessions never span campaigns, so campaign revenue and
+    per-campaign channel counts both follow from this table, which has one
+    row per campaign and channel however large the clickstream is.
     """
-    confirmed = F.coalesce(F.col("isConfirmed"), F.lit(False))
-    return attribution.groupBy("campaignId", "channelId").agg(
-        exact_sum(F.when(confirmed, F.col("billingCost"))).alias("_exact"),
-        F.count(F.when(confirmed, F.lit(1))).alias("_confirmed"),
-        F.count_distinct("sessionId").alias("sessions"),
+    return sessions.join(pairs.select("campaignId", "channelId", "_exact", "_confirmed"), ["campaignId", "channelId"], "left").select(
+        "campaignId",
+        "channelId",
+        "_exact",
+        F.coalesce(F.col("_confirmed"), F.lit(0).cast("long")).alias("_confirmed"),
+        "sessions",
     )
 
 

@@ -8,11 +8,11 @@ confirmed revenue to ``OUTPUT_DIR/topTenCampaigns`` and the top channel of
 every campaign to ``OUTPUT_DIR/topChannels``, each as one CSV file with a
 header, replacing what the folders held.
 
-Both reports are derived from one campaign-by-channel summary of the
-attribution, which is materialized once (in the checkpoint folder when one is
-configured). The expensive part, sessions and the ledger join, therefore
-runs once, and the two writes read a table with one row per campaign and
-channel. Each write replaces its folder as a whole, so running the job again
+Both reports are derived from one campaign-by-channel summary (sessions and
+confirmed revenue), which is materialized once (in the checkpoint folder when
+one is configured). The expensive part, sessions and the ledger match,
+therefore runs once, and the two writes read a table with one row per
+campaign and channel. Each write replaces its folder as a whole, so running the job again
 after a stop leaves exactly the reports of the inputs.
 """
 
@@ -32,7 +32,7 @@ TOP_CHANNELS_FOLDER = "topChannels"
 
 def report_tables(clickstream: DataFrame, purchases: DataFrame, top_n: int = report_ops.DEFAULT_TOP_N):
     """The two reports, computed from one materialized summary of the attribution."""
-    summary = materialize(report_ops.campaign_channel_summary(pipeline.attribution(clickstream, purchases)))
+    summary = materialize(pipeline.report_summary(clickstream, purchases))
     return report_ops.top_campaigns_from_summary(summary, top_n), report_ops.top_channels(summary)
 
 

@@ -32,8 +32,9 @@ def feed_inclusive_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_inclusive_top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten campaigns by confirmed revenue with the typed feed added to the ledger."""
-    attribution = pipeline.attribution(load_clickstream(spark, data_dir), feed_inclusive_ledger(spark, data_dir))
-    return report_ops.top_campaigns(attribution.where(F.col("isConfirmed")))
+    return report_ops.top_campaigns(
+        pipeline.revenue_pairs(load_clickstream(spark, data_dir), feed_inclusive_ledger(spark, data_dir))
+    )
 
 
 def clean_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +43,12 @@ def clean_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The campaign-by-channel summary both reports read is materialized first
     (one row per campaign and channel), so the pipeline runs once.
     """
-    attribution = pipeline.attribution(
-        quality.dedup_events(load_clickstream(spark, data_dir)),
-        quality.dedup_purchases(load_purchases(spark, data_dir)),
+    summary = materialize(
+        pipeline.report_summary(
+            quality.dedup_events(load_clickstream(spark, data_dir)),
+            quality.dedup_purchases(load_purchases(spark, data_dir)),
+        )
     )
-    summary = materialize(report_ops.campaign_channel_summary(attribution))
     return report_ops.joined_reports(
         report_ops.top_campaigns_from_summary(summary), report_ops.top_channels(summary)
     )

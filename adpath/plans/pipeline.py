@@ -10,8 +10,9 @@ per-session purchase count and the ledger join.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpath.operators.attribution import attribute_purchases, confirmed_purchases
+from adpath.operators.attribution import attribute_purchases, confirmed_purchases, confirmed_revenue_pairs
 from adpath.operators.events import extract_from_repaired, filter_event_types, normalize_quotes
+from adpath.operators.reports import campaign_channel_summary, channel_sessions
 from adpath.operators.sessions import session_purchase_rows, tag_sessions
 from adpath.sources.tables import load_clickstream, load_purchases
 
@@ -42,3 +43,22 @@ def load_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_confirmed(spark: SparkSession, data_dir: str) -> DataFrame:
     return confirmed_purchases(load_attribution(spark, data_dir))
+
+
+def revenue_pairs(clickstream: DataFrame, purchases: DataFrame, **session_options) -> DataFrame:
+    """Confirmed revenue per (campaign, channel), the input of every revenue report."""
+    return confirmed_revenue_pairs(clickstream_sessions(clickstream, **session_options), purchases)
+
+
+def load_revenue_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_pairs(load_clickstream(spark, data_dir), load_purchases(spark, data_dir))
+
+
+def report_summary(clickstream: DataFrame, purchases: DataFrame, **session_options) -> DataFrame:
+    """Sessions and confirmed revenue per (campaign, channel): what both project reports read.
+
+    The session rows feed both halves; their shuffle is shared, so sessions
+    are built once.
+    """
+    rows = clickstream_sessions(clickstream, **session_options)
+    return campaign_channel_summary(channel_sessions(rows), confirmed_revenue_pairs(rows, purchases))

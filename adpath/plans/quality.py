@@ -95,5 +95,5 @@ def purchase_time_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaigns_without_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns that open sessions but earn no confirmed revenue."""
-    revenue = report_ops.campaign_revenue(pipeline.load_confirmed(spark, data_dir))
+    revenue = report_ops.campaign_revenue(pipeline.load_revenue_pairs(spark, data_dir))
     return quality.campaigns_without_revenue(steps.extract_attributes(spark, data_dir), revenue)

@@ -9,12 +9,12 @@ from adpath.sources.tables import load_clickstream
 
 def campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed revenue of every campaign."""
-    return report_ops.campaign_revenue(pipeline.load_confirmed(spark, data_dir))
+    return report_ops.campaign_revenue(pipeline.load_revenue_pairs(spark, data_dir))
 
 
 def top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten campaigns with the most confirmed revenue, highest first."""
-    return report_ops.top_campaigns(pipeline.load_confirmed(spark, data_dir))
+    return report_ops.top_campaigns(pipeline.load_revenue_pairs(spark, data_dir))
 
 
 def channel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,27 +34,27 @@ def top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed revenue and order count per channel."""
-    return report_ops.revenue_by_channel(pipeline.load_confirmed(spark, data_dir))
+    return report_ops.revenue_by_channel(pipeline.load_revenue_pairs(spark, data_dir))
 
 
 def campaign_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed revenue per campaign and channel."""
-    return report_ops.campaign_channel_revenue(pipeline.load_confirmed(spark, data_dir))
+    return report_ops.campaign_channel_revenue(pipeline.load_revenue_pairs(spark, data_dir))
 
 
 def campaign_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's share of all confirmed revenue."""
-    return report_ops.campaign_revenue_share(pipeline.load_confirmed(spark, data_dir))
+    return report_ops.campaign_revenue_share(pipeline.load_revenue_pairs(spark, data_dir))
 
 
 def campaign_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense revenue rank of every campaign."""
-    return report_ops.campaign_revenue_rank(pipeline.load_confirmed(spark, data_dir))
+    return report_ops.campaign_revenue_rank(pipeline.load_revenue_pairs(spark, data_dir))
 
 
 def campaign_channel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per campaign and channel with subtotals and a grand total."""
-    return report_ops.campaign_channel_rollup(pipeline.load_confirmed(spark, data_dir))
+    return report_ops.campaign_channel_rollup(pipeline.load_revenue_pairs(spark, data_dir))
 
 
 def top_channel_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

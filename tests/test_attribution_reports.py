@@ -46,7 +46,7 @@ def _attribution(spark):
 
 def test_top_campaigns_and_channels(spark):
     attribution = _attribution(spark)
-    top = reports.top_campaigns(confirmed_purchases(attribution)).collect()
+    top = reports.top_campaigns(reports.confirmed_pairs(confirmed_purchases(attribution))).collect()
     assert [tuple(r) for r in top] == [("c1", 181.0), ("c2", 150.5)]
     channels = reports.top_channels(reports.channel_sessions(attribution)).collect()
     assert sorted(map(tuple, channels)) == [("c1", "ch1"), ("c2", "ch2")]
@@ -54,20 +54,22 @@ def test_top_campaigns_and_channels(spark):
 
 def test_summary_gives_the_same_reports(spark):
     attribution = _attribution(spark)
-    summary = reports.campaign_channel_summary(attribution)
+    summary = reports.campaign_channel_summary(
+        reports.channel_sessions(attribution), reports.confirmed_pairs(confirmed_purchases(attribution))
+    )
     assert [tuple(r) for r in reports.top_campaigns_from_summary(summary).collect()] == [("c1", 181.0), ("c2", 150.5)]
     assert sorted(map(tuple, reports.top_channels(summary).collect())) == [("c1", "ch1"), ("c2", "ch2")]
 
 
 def test_revenue_is_an_exact_decimal_sum(spark):
     rows = [("p", None, cost, True, "s", "c", "h") for cost in (0.1, 0.2)]
-    revenue = reports.campaign_revenue(spark.createDataFrame(rows, ATTRIBUTION)).collect()
+    revenue = reports.campaign_revenue(reports.confirmed_pairs(spark.createDataFrame(rows, ATTRIBUTION))).collect()
     assert revenue[0].revenue == 0.3
 
 
 def test_top_n_cuts_and_breaks_ties_by_id(spark):
     rows = [(f"p{i}", None, 10.0 if i % 2 else 5.0, True, f"s{i}", f"c{i:02d}", "h") for i in range(12)]
-    confirmed = spark.createDataFrame(rows, ATTRIBUTION)
+    confirmed = reports.confirmed_pairs(spark.createDataFrame(rows, ATTRIBUTION))
     top = reports.top_campaigns(confirmed).collect()
     assert [r.campaignId for r in top] == ["c01", "c03", "c05", "c07", "c09", "c11", "c00", "c02", "c04", "c06"]
     assert len(reports.top_campaigns(confirmed, 3).collect()) == 3
@@ -83,7 +85,7 @@ def test_top_channel_counts_sessions_not_purchases(spark):
 
 
 def test_rollup_share_and_rank(spark):
-    confirmed = confirmed_purchases(_attribution(spark))
+    confirmed = reports.confirmed_pairs(confirmed_purchases(_attribution(spark)))
     rollup = {(r.campaignId, r.channelId): r.revenue for r in reports.campaign_channel_rollup(confirmed).collect()}
     assert rollup[(None, None)] == 331.5 and rollup[("c1", None)] == 181.0 and rollup[("c2", "ch3")] == 150.5
     shares = {r.campaignId: r.share for r in reports.campaign_revenue_share(confirmed).collect()}
@@ -105,4 +107,44 @@ def test_repeated_purchase_events_count_each_time(spark):
     ledger = purchases(spark, [("x", "2024-01-01 00:00:07", 5.0, True), ("y", None, 1.0, True)])
     attribution = pipeline.attribution(events, ledger)
     assert attribution.count() == 3
-    assert [tuple(r) for r in reports.campaign_revenue(confirmed_purchases(attribution)).collect()] == [("c", 15.0)]
+    assert [tuple(r) for r in reports.campaign_revenue(reports.confirmed_pairs(confirmed_purchases(attribution))).collect()] == [("c", 15.0)]
+    assert [tuple(r) for r in reports.campaign_revenue(pipeline.revenue_pairs(events, ledger)).collect()] == [("c", 15.0)]
+
+
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_revenue_pairs_equal_the_row_level_join(spark):
+    from adpath.operators.attribution import confirmed_revenue_pairs
+
+    session_rows = spark.createDataFrame([
+        ("s1", "c1", "h1", "x"), ("s1", "c1", "h1", "x"), ("s2", "c1", "h2", "x"),
+        ("s3", "c2", "h1", "y"), ("s3", "c2", "h1", "z"), ("s4", "", "", None),
+        (None, "", "", "x"), ("s5", "c3", "h1", "nothing"),
+    ], "sessionId string, campaignId string, channelId string, purchaseId string")
+    ledger = purchases(spark, [
+        ("x", "2024-01-01 00:00:00", 2.5, True), ("x", "2024-01-01 00:00:00", 2.5, True),
+        ("x", "2024-01-02 00:00:00", 0.1, True), ("x", None, 9.0, False),
+        ("y", None, None, True), ("z", None, 1.0, None), (None, None, 4.0, True),
+    ])
+    expected = reports.confirmed_pairs(confirmed_purchases(attribute_purchases(session_rows, ledger)))
+    got = confirmed_revenue_pairs(session_rows, ledger)
+    assert _same(got, expected)
+    revenue = {(r.campaignId, r.channelId): (float(r._exact) if r._exact is not None else None, r.orders, r._confirmed)
+               for r in got.collect()}
+    assert revenue == {("c1", "h1"): (10.2, 6, 6), ("c1", "h2"): (5.1, 3, 3),
+                       ("", ""): (5.1, 3, 3), ("c2", "h1"): (None, 0, 1)}
+
+
+def test_revenue_pairs_equal_the_row_level_join_on_odd_tables(spark):
+    from adpath.operators.attribution import confirmed_revenue_pairs
+    from adpath.plans import pipeline
+    from adpath.sources.tables import load_clickstream, load_purchases
+    from tests.conftest import table_dir
+
+    data_dir = table_dir("odd")
+    rows = pipeline.clickstream_sessions(load_clickstream(spark, data_dir))
+    ledger = load_purchases(spark, data_dir)
+    expected = reports.confirmed_pairs(confirmed_purchases(attribute_purchases(rows, ledger)))
+    assert _same(confirmed_revenue_pairs(rows, ledger), expected)

@@ -17,7 +17,7 @@ def test_reports_are_the_same_for_any_partitioning(spark):
     for partitions, seed in ((1, 1), (7, 2), (13, 3)):
         shuffled = events.repartition(partitions, F.rand(seed))
         attribution = pipeline.attribution(shuffled, ledger.repartition(partitions, F.rand(seed)))
-        top = [tuple(r) for r in reports.top_campaigns(attribution.where("isConfirmed")).collect()]
+        top = [tuple(r) for r in reports.top_campaigns(reports.confirmed_pairs(attribution.where("isConfirmed"))).collect()]
         channels = sorted(map(tuple, reports.top_channels(reports.channel_sessions(attribution)).collect()))
         results.append((top, channels, attribution.count()))
     assert results[0] == results[1] == results[2]

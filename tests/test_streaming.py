@@ -39,7 +39,7 @@ def test_stream_equals_batch_and_survives_a_replayed_batch(spark, scratch_dir):
     got = stream.read_attribution(spark, state)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     revenue = stream.read_campaign_revenue(spark, state)
-    batch_revenue = reports.campaign_revenue(expected.where("isConfirmed"))
+    batch_revenue = reports.campaign_revenue(reports.confirmed_pairs(expected.where("isConfirmed")))
     assert revenue.exceptAll(batch_revenue).count() == 0 and batch_revenue.exceptAll(revenue).count() == 0
 
 
