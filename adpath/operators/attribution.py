@@ -8,9 +8,9 @@ picks broadcast or sort-merge for the keyed part from the ledger's runtime
 size, and adaptive execution splits a hot purchase id on the session side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpath.functions.money import exact_sum
@@ -61,7 +61,13 @@ def confirmed_purchases(attribution: DataFrame) -> DataFrame:
     return attribution.where(F.col("isConfirmed"))
 
 
-def confirmed_revenue_pairs(session_rows: DataFrame, purchases: DataFrame) -> DataFrame:
+def confirmed_revenue_pairs(
+    session_rows: DataFrame,
+    purchases: DataFrame,
+    *,
+    by: Sequence[str] = ("campaignId", "channelId"),
+    ledger_by: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Confirmed revenue per (campaign, channel) of the attribution, without its row join.
 
     Equal to ``confirmed_pairs(confirmed_purchases(attribute_purchases(...)))``
@@ -72,15 +78,21 @@ def confirmed_revenue_pairs(session_rows: DataFrame, purchases: DataFrame) -> Da
     repeated millions of times on both sides costs one product per
     (campaign, channel), not a row per pair of repeats. Sums stay exact: a
     decimal cost sum times a count is a decimal of the same scale.
+
+    ``by`` names the session-row columns to group by; ``ledger_by`` maps
+    further output columns to expressions over ledger rows, such as the day
+    of purchase. Columns: those keys, ``_exact``, ``orders`` (priced rows)
+    and ``_confirmed`` (rows).
     """
+    ledger_keys = [expression.alias(name) for name, expression in (ledger_by or {}).items()]
     references = (
         session_rows.where(F.col("purchaseId").isNotNull())
-        .groupBy("campaignId", "channelId", "purchaseId")
+        .groupBy(*by, "purchaseId")
         .agg(F.count(F.lit(1)).alias("_refs"))
     )
     ledger = (
         purchases.where(F.col("isConfirmed") & F.col("purchaseId").isNotNull())
-        .groupBy("purchaseId")
+        .groupBy("purchaseId", *ledger_keys)
         .agg(
             exact_sum(F.col("billingCost")).alias("_cost"),
             F.count("billingCost").alias("_priced"),
@@ -89,7 +101,7 @@ def confirmed_revenue_pairs(session_rows: DataFrame, purchases: DataFrame) -> Da
     )
     return (
         references.join(ledger, "purchaseId")
-        .groupBy("campaignId", "channelId")
+        .groupBy(*by, *(ledger_by or {}))
         .agg(
             F.sum(F.col("_cost") * F.col("_refs")).alias("_exact"),
             F.sum(F.col("_priced") * F.col("_refs")).alias("orders"),

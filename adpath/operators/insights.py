@@ -63,23 +63,34 @@ def campaign_funnel(session_ledger: DataFrame) -> DataFrame:
     return counted.withColumn("conversion", F.col("converted") / F.col("sessions"))
 
 
-def campaign_order_value(confirmed: DataFrame) -> DataFrame:
-    """Per campaign: priced confirmed orders, their exact revenue and the average."""
+def campaign_order_value(pairs: DataFrame) -> DataFrame:
+    """Per campaign: priced confirmed orders, their exact revenue and the average.
+
+    ``pairs`` holds confirmed revenue per campaign (and any finer key), as
+    :func:`adpath.operators.reports.confirmed_pairs` gives it.
+    """
     return (
-        confirmed.where(F.col("billingCost").isNotNull())
+        pairs.where(F.col("orders") > 0)
         .groupBy("campaignId")
-        .agg(F.count(F.lit(1)).alias("orders"), exact_sum(F.col("billingCost")).cast("double").alias("revenue"))
+        .agg(F.sum("orders").alias("orders"), F.sum("_exact").cast("double").alias("revenue"))
         .withColumn("average", F.col("revenue") / F.col("orders"))
     )
 
 
-def daily_campaign_revenue(confirmed: DataFrame) -> DataFrame:
-    """Confirmed revenue and order rows per UTC day of purchase and campaign."""
-    return (
-        confirmed.where(F.col("purchaseTime").isNotNull())
-        .groupBy(utc_day(F.col("purchaseTime")).alias("day"), "campaignId")
-        .agg(exact_sum(F.col("billingCost")).alias("_exact"), F.count(F.lit(1)).alias("orders"))
-        .select("day", "campaignId", F.col("_exact").cast("double").alias("revenue"), "orders", "_exact")
+def purchase_day() -> dict:
+    """The ledger key of :func:`daily_campaign_revenue`: the UTC day of purchase."""
+    return {"day": utc_day(F.col("purchaseTime"))}
+
+
+def daily_campaign_revenue(daily: DataFrame) -> DataFrame:
+    """Confirmed revenue and order rows per UTC day of purchase and campaign.
+
+    ``daily`` holds confirmed revenue per campaign and :func:`purchase_day`;
+    purchases without a time are left out.
+    """
+    return daily.where(F.col("day").isNotNull()).select(
+        "day", "campaignId", F.col("_exact").cast("double").alias("revenue"),
+        F.col("_confirmed").alias("orders"), "_exact",
     )
 
 

@@ -11,9 +11,9 @@ before their shuffle; the per-campaign windows run on tables with one row per
 campaign and channel, which stay small however large the clickstream grows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpath.functions.money import exact_sum
@@ -21,16 +21,23 @@ from adpath.functions.money import exact_sum
 DEFAULT_TOP_N = 10
 
 
-def confirmed_pairs(confirmed: DataFrame) -> DataFrame:
+def confirmed_pairs(
+    confirmed: DataFrame,
+    *,
+    by: Sequence[str] = ("campaignId", "channelId"),
+    ledger_by: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Confirmed attribution rows to one revenue row per (campaign, channel).
 
     Columns: ``campaignId``, ``channelId``, ``_exact`` (exact revenue, NULL
     when no row has a cost), ``orders`` (rows with a cost) and
     ``_confirmed`` (rows). Every revenue report below reads this shape;
     :func:`adpath.operators.attribution.confirmed_revenue_pairs` builds it
-    from session rows and the ledger without the row-level join.
+    from session rows and the ledger without the row-level join; ``by`` and
+    ``ledger_by`` choose other keys the same way.
     """
-    return confirmed.groupBy("campaignId", "channelId").agg(
+    extra = [expression.alias(name) for name, expression in (ledger_by or {}).items()]
+    return confirmed.groupBy(*by, *extra).agg(
         exact_sum(F.col("billingCost")).alias("_exact"),
         F.count("billingCost").alias("orders"),
         F.count(F.lit(1)).alias("_confirmed"),

@@ -18,19 +18,23 @@ def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.campaign_funnel(match_ledger(rows, load_purchases(spark, data_dir)))
 
 
+def _daily_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.load_revenue_pairs(spark, data_dir, by=("campaignId",), ledger_by=insights.purchase_day())
+
+
 def campaign_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed orders, revenue and average order value per campaign."""
-    return insights.campaign_order_value(pipeline.load_confirmed(spark, data_dir))
+    return insights.campaign_order_value(pipeline.load_revenue_pairs(spark, data_dir, by=("campaignId",)))
 
 
 def daily_campaign_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed revenue per campaign and UTC day of purchase."""
-    return insights.daily_campaign_revenue(pipeline.load_confirmed(spark, data_dir)).drop("_exact")
+    return insights.daily_campaign_revenue(_daily_pairs(spark, data_dir)).drop("_exact")
 
 
 def cumulative_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running confirmed revenue of each campaign by day."""
-    daily = insights.daily_campaign_revenue(pipeline.load_confirmed(spark, data_dir))
+    daily = insights.daily_campaign_revenue(_daily_pairs(spark, data_dir))
     return insights.cumulative_daily_revenue(daily)
 
 

@@ -45,13 +45,17 @@ def load_confirmed(spark: SparkSession, data_dir: str) -> DataFrame:
     return confirmed_purchases(load_attribution(spark, data_dir))
 
 
-def revenue_pairs(clickstream: DataFrame, purchases: DataFrame, **session_options) -> DataFrame:
-    """Confirmed revenue per (campaign, channel), the input of every revenue report."""
-    return confirmed_revenue_pairs(clickstream_sessions(clickstream, **session_options), purchases)
+def revenue_pairs(
+    clickstream: DataFrame, purchases: DataFrame, *, by=("campaignId", "channelId"), ledger_by=None, **session_options
+) -> DataFrame:
+    """Confirmed revenue per (campaign, channel), or per other keys: the input of every revenue report."""
+    return confirmed_revenue_pairs(
+        clickstream_sessions(clickstream, **session_options), purchases, by=by, ledger_by=ledger_by
+    )
 
 
-def load_revenue_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue_pairs(load_clickstream(spark, data_dir), load_purchases(spark, data_dir))
+def load_revenue_pairs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return revenue_pairs(load_clickstream(spark, data_dir), load_purchases(spark, data_dir), **options)
 
 
 def report_summary(clickstream: DataFrame, purchases: DataFrame, **session_options) -> DataFrame:

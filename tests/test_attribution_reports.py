@@ -148,3 +148,19 @@ def test_revenue_pairs_equal_the_row_level_join_on_odd_tables(spark):
     ledger = load_purchases(spark, data_dir)
     expected = reports.confirmed_pairs(confirmed_purchases(attribute_purchases(rows, ledger)))
     assert _same(confirmed_revenue_pairs(rows, ledger), expected)
+
+
+def test_daily_revenue_pairs_equal_the_row_level_join_on_odd_tables(spark):
+    from adpath.operators.attribution import confirmed_revenue_pairs
+    from adpath.operators.insights import purchase_day
+    from adpath.plans import pipeline
+    from adpath.sources.tables import load_clickstream, load_purchases
+    from tests.conftest import table_dir
+
+    data_dir = table_dir("odd")
+    rows = pipeline.clickstream_sessions(load_clickstream(spark, data_dir))
+    ledger = load_purchases(spark, data_dir)
+    confirmed = confirmed_purchases(attribute_purchases(rows, ledger))
+    expected = reports.confirmed_pairs(confirmed, by=("campaignId",), ledger_by=purchase_day())
+    got = confirmed_revenue_pairs(rows, ledger, by=("campaignId",), ledger_by=purchase_day())
+    assert _same(got, expected)
