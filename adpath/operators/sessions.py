@@ -134,6 +134,7 @@ def session_purchase_rows(
     purchase_type: str = PURCHASE,
     carry: Sequence[str] = (),
     piece_rows: int = DEFAULT_PIECE_ROWS,
+    distinct_events: bool = False,
 ) -> DataFrame:
     """One row per purchase id of each session; one NULL-id row for a session without.
 
@@ -150,6 +151,12 @@ def session_purchase_rows(
     ``carry`` names extra columns that are constant within a session (such as
     a user bucket) to keep on every row; they also split the NULL session
     into one group per value.
+
+    ``distinct_events`` gives the rows of the clickstream with one row per
+    event id: copies of an event are identical, so they are peers in the
+    session order and share a session, and counting each purchase group once
+    equals removing the copies first, without a shuffle of all events on
+    their id.
     """
     purchase_id = _purchase_id_of(purchase_type)
     session_keys = ["sessionId", "sessionCampaignId", "sessionChannelId", *carry]
@@ -169,10 +176,13 @@ def session_purchase_rows(
         F.col("sessionCampaignId").alias("campaignId"),
         F.col("sessionChannelId").alias("channelId"),
     ]
-    with_purchase = expand_copies(
-        grouped.where(F.col("_ids") > 0).select(*renamed, "purchaseId", *carry, "_copies"),
-        piece_rows=piece_rows,
-    )
+    purchase_groups = grouped.where(F.col("_ids") > 0)
+    if distinct_events:
+        with_purchase = purchase_groups.select(*renamed, "purchaseId", *carry)
+    else:
+        with_purchase = expand_copies(
+            purchase_groups.select(*renamed, "purchaseId", *carry, "_copies"), piece_rows=piece_rows
+        )
     without_purchase = (
         grouped.groupBy(*session_keys)
         .agg(F.sum("_ids").alias("_ids"), F.sum("_copies").alias("_rows"))

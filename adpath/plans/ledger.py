@@ -41,12 +41,15 @@ def clean_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both project reports over inputs without exact repeated rows, joined on campaign.
 
     The campaign-by-channel summary both reports read is materialized first
-    (one row per campaign and channel), so the pipeline runs once.
+    (one row per campaign and channel), so the pipeline runs once. Copies of
+    an event are identical, so they are dropped inside the session-row
+    grouping instead of by a separate shuffle of all events on their id.
     """
     summary = materialize(
         pipeline.report_summary(
-            quality.dedup_events(load_clickstream(spark, data_dir)),
+            load_clickstream(spark, data_dir),
             quality.dedup_purchases(load_purchases(spark, data_dir)),
+            distinct_events=True,
         )
     )
     return report_ops.joined_reports(

@@ -27,9 +27,13 @@ def tagged_events(clickstream: DataFrame, **session_options) -> DataFrame:
     )
 
 
-def clickstream_sessions(clickstream: DataFrame, **session_options) -> DataFrame:
-    """Clickstream to session rows: sessionId, campaignId, channelId, purchaseId."""
-    return session_purchase_rows(tagged_events(clickstream, **session_options))
+def clickstream_sessions(clickstream: DataFrame, *, distinct_events: bool = False, **session_options) -> DataFrame:
+    """Clickstream to session rows: sessionId, campaignId, channelId, purchaseId.
+
+    ``distinct_events`` counts every event id once, as if copies had been
+    removed from the clickstream first.
+    """
+    return session_purchase_rows(tagged_events(clickstream, **session_options), distinct_events=distinct_events)
 
 
 def attribution(clickstream: DataFrame, purchases: DataFrame, **session_options) -> DataFrame:
@@ -58,11 +62,13 @@ def load_revenue_pairs(spark: SparkSession, data_dir: str, **options) -> DataFra
     return revenue_pairs(load_clickstream(spark, data_dir), load_purchases(spark, data_dir), **options)
 
 
-def report_summary(clickstream: DataFrame, purchases: DataFrame, **session_options) -> DataFrame:
+def report_summary(
+    clickstream: DataFrame, purchases: DataFrame, *, distinct_events: bool = False, **session_options
+) -> DataFrame:
     """Sessions and confirmed revenue per (campaign, channel): what both project reports read.
 
     The session rows feed both halves; their shuffle is shared, so sessions
     are built once.
     """
-    rows = clickstream_sessions(clickstream, **session_options)
+    rows = clickstream_sessions(clickstream, distinct_events=distinct_events, **session_options)
     return campaign_channel_summary(channel_sessions(rows), confirmed_revenue_pairs(rows, purchases))

@@ -43,3 +43,13 @@ def test_hot_user_chunking_changes_nothing_on_the_odd_tables(spark):
     plain = pipeline.revenue_pairs(events, ledger, hot_user_rows=None)
     chunked = pipeline.revenue_pairs(events, ledger, hot_user_rows=3, rows_per_chunk=2)
     assert chunked.exceptAll(plain).count() == 0 and plain.exceptAll(chunked).count() == 0
+
+
+def test_distinct_events_equal_removing_copies_first(spark):
+    from adpath.operators.quality import dedup_events
+
+    events = load_clickstream(spark, table_dir("odd"))
+    folded = pipeline.clickstream_sessions(events, distinct_events=True)
+    deduped = pipeline.clickstream_sessions(dedup_events(events))
+    assert folded.exceptAll(deduped).count() == 0 and deduped.exceptAll(folded).count() == 0
+    assert pipeline.clickstream_sessions(events).count() > folded.count()
