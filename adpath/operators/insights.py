@@ -296,18 +296,23 @@ def channel_overlap(extracted: DataFrame) -> DataFrame:
     return pairs.groupBy("channel_a", "channel_b").agg(F.sum("_users").alias("users"))
 
 
-def unattributed_revenue(confirmed: DataFrame) -> DataFrame:
-    """Confirmed revenue split into orphan, incomplete-open and attributed parts, and the total."""
+def unattributed_revenue(pairs: DataFrame) -> DataFrame:
+    """Confirmed revenue split into orphan, incomplete-open and attributed parts, and the total.
+
+    ``pairs`` holds confirmed revenue per ``campaignId`` and ``orphan``
+    (true for rows whose session id is NULL), as
+    :func:`adpath.operators.attribution.confirmed_revenue_pairs` gives it.
+    """
 
     def part(condition):
         return F.coalesce(
-            exact_sum(F.when(condition, F.col("billingCost"))), F.lit(0).cast(MONEY_DECIMAL)
+            F.sum(F.when(condition, F.col("_exact"))), F.lit(0).cast(MONEY_DECIMAL)
         ).cast("double")
 
-    orphan = F.col("sessionId").isNull()
-    incomplete = F.col("sessionId").isNotNull() & (F.col("campaignId") == "")
+    orphan = F.col("orphan")
+    incomplete = ~F.col("orphan") & (F.col("campaignId") == "")
     attributed = F.col("campaignId") != ""
-    return confirmed.agg(
+    return pairs.agg(
         part(orphan).alias("orphan_revenue"),
         part(incomplete).alias("incomplete_revenue"),
         part(attributed).alias("attributed_revenue"),

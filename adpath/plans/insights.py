@@ -1,9 +1,10 @@
 """Session, user and revenue analyses over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpath.operators import approx, insights, model
-from adpath.operators.attribution import match_ledger
+from adpath.operators.attribution import confirmed_revenue_pairs, match_ledger
 from adpath.plans import pipeline, reports, steps
 from adpath.sources.tables import load_clickstream, load_purchases
 
@@ -82,7 +83,11 @@ def channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unattributed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed revenue split into orphan, incomplete-open and attributed parts."""
-    return insights.unattributed_revenue(pipeline.load_confirmed(spark, data_dir))
+    rows = pipeline.clickstream_sessions(load_clickstream(spark, data_dir)).withColumn(
+        "orphan", F.col("sessionId").isNull()
+    )
+    pairs = confirmed_revenue_pairs(rows, load_purchases(spark, data_dir), by=("campaignId", "orphan"))
+    return insights.unattributed_revenue(pairs)
 
 
 def approx_channel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
