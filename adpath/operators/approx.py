@@ -1,9 +1,11 @@
 """Approximate reports for dashboards over very large clickstreams.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Greenwald-Khanna
-sketches. Both merge partially on every task, so a report over billions of
-events shuffles one small sketch per group and task instead of the distinct
-values or the costs themselves.
+Distinct counts use HyperLogLog++ sketches. They merge partially on every
+task, so a report over billions of events shuffles one small sketch per group
+and task instead of the distinct values themselves. Cost quantiles read a
+running count over the distinct costs of a campaign, weighted by how many
+confirmed rows carry each cost, so repeated purchase ids are never expanded
+into rows.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,8 +15,6 @@ from adpath.operators.events import APP_OPEN
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
-# Rank accuracy of the quantile sketches (relative rank error about 1/accuracy).
-QUANTILE_ACCURACY = 10000
 
 
 def approx_channel_sessions(session_rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -45,14 +45,33 @@ def approx_campaign_reach(extracted: DataFrame, rsd: float = DISTINCT_RSD) -> Da
     )
 
 
-def approx_cost_quantiles(confirmed: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per campaign: priced confirmed orders and approximate median and 90th percentile cost."""
-    return (
-        confirmed.where(F.col("billingCost").isNotNull())
-        .groupBy("campaignId")
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.percentile_approx("billingCost", [0.5, 0.9], accuracy).alias("_q"),
-        )
-        .select("campaignId", "orders", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+def approx_cost_quantiles(priced: DataFrame) -> DataFrame:
+    """Per campaign: priced confirmed orders and the median and 90th percentile cost.
+
+    ``priced`` holds, per ``campaignId`` and ``billingCost``, the number of
+    confirmed attribution rows with that cost in ``orders``, as
+    :func:`adpath.operators.attribution.confirmed_revenue_pairs` gives it with
+    the cost as a ledger key. Of a campaign's n costs in ascending order, the
+    quantile q is the cost at position ceil(q * n): the smallest cost whose
+    running count reaches q * n. The running count is a window over one row
+    per distinct cost of a campaign, so a hot campaign or a purchase id
+    repeated on both sides of the attribution adds weight, not rows.
+    """
+    priced = priced.where(F.col("billingCost").isNotNull() & (F.col("orders") > 0))
+    running = Window.partitionBy("campaignId").orderBy("billingCost").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    counted = priced.select(
+        "campaignId",
+        "billingCost",
+        F.sum("orders").over(running).alias("_upto"),
+        F.sum("orders").over(Window.partitionBy("campaignId")).alias("_n"),
+    )
+
+    def at(numerator: int, denominator: int):
+        reached = F.col("_upto") * denominator >= F.col("_n") * numerator
+        return F.min(F.when(reached, F.col("billingCost"))).cast("double")
+
+    return counted.groupBy("campaignId").agg(
+        F.max("_n").alias("orders"), at(1, 2).alias("p50"), at(9, 10).alias("p90")
     )

@@ -107,7 +107,10 @@ def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile confirmed order value per campaign."""
-    return approx.approx_cost_quantiles(pipeline.load_confirmed(spark, data_dir))
+    priced = pipeline.load_revenue_pairs(
+        spark, data_dir, by=("campaignId",), ledger_by={"billingCost": F.col("billingCost")}
+    )
+    return approx.approx_cost_quantiles(priced)
 
 
 def confirmation_model(spark: SparkSession, data_dir: str) -> DataFrame:
