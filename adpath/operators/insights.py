@@ -39,19 +39,33 @@ def channel_column(channel: str) -> str:
     return channel.lower().replace(" ", "_")
 
 
-def campaign_funnel(session_ledger: DataFrame) -> DataFrame:
+def campaign_funnel(session_rows: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per campaign: sessions, those with a purchase event, a matched and a confirmed purchase.
 
-    ``session_ledger`` is the attribution with ``purchaseRef`` (see
-    ``match_ledger``). Sessions with a NULL id are left out.
+    A session row meets at most one row per purchase id: the ledger collapses
+    to whether an id has a confirmed row, so an id repeated in both the
+    clickstream and the ledger costs one match per session row, not one row
+    per pair of repeats. Rows without an id skip the join. Sessions with a
+    NULL id are left out.
     """
+    outcomes = (
+        purchases.where(F.col("purchaseId").isNotNull())
+        .groupBy("purchaseId")
+        .agg(F.max(F.coalesce(F.col("isConfirmed"), F.lit(False))).alias("_confirmed"))
+        .withColumn("_matched", F.lit(True))
+    )
+    rows = session_rows.where(F.col("sessionId").isNotNull()).select("sessionId", "campaignId", "purchaseId")
+    keyed = rows.where(F.col("purchaseId").isNotNull()).join(outcomes, "purchaseId", "left")
+    unkeyed = rows.where(F.col("purchaseId").isNull()).select(
+        "purchaseId", "sessionId", "campaignId", F.lit(None).alias("_confirmed"), F.lit(None).alias("_matched")
+    )
     per_session = (
-        session_ledger.where(F.col("sessionId").isNotNull())
+        keyed.unionByName(unkeyed)
         .groupBy("sessionId", "campaignId")
         .agg(
-            (F.count("purchaseRef") > 0).alias("_event"),
-            (F.count("purchaseId") > 0).alias("_match"),
-            F.max(F.coalesce(F.col("isConfirmed"), F.lit(False))).alias("_converted"),
+            (F.count("purchaseId") > 0).alias("_event"),
+            F.max(F.coalesce(F.col("_matched"), F.lit(False))).alias("_match"),
+            F.max(F.coalesce(F.col("_confirmed"), F.lit(False))).alias("_converted"),
         )
     )
     counted = per_session.groupBy("campaignId").agg(
@@ -62,7 +76,6 @@ def campaign_funnel(session_ledger: DataFrame) -> DataFrame:
     )
     return counted.withColumn("conversion", F.col("converted") / F.col("sessions"))
 
-
 def campaign_order_value(pairs: DataFrame) -> DataFrame:
     """Per campaign: priced confirmed orders, their exact revenue and the average.
 

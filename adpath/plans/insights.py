@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpath.operators import approx, insights, model
-from adpath.operators.attribution import confirmed_revenue_pairs, match_ledger
+from adpath.operators.attribution import confirmed_revenue_pairs
 from adpath.plans import pipeline, reports, steps
 from adpath.sources.tables import load_clickstream, load_purchases
 
@@ -16,7 +16,7 @@ def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per campaign reaching a purchase event, a matched and a confirmed purchase."""
     rows = pipeline.clickstream_sessions(load_clickstream(spark, data_dir))
-    return insights.campaign_funnel(match_ledger(rows, load_purchases(spark, data_dir)))
+    return insights.campaign_funnel(rows, load_purchases(spark, data_dir))
 
 
 def _daily_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -164,3 +164,22 @@ def test_daily_revenue_pairs_equal_the_row_level_join_on_odd_tables(spark):
     expected = reports.confirmed_pairs(confirmed, by=("campaignId",), ledger_by=purchase_day())
     got = confirmed_revenue_pairs(rows, ledger, by=("campaignId",), ledger_by=purchase_day())
     assert _same(got, expected)
+
+
+def test_funnel_counts_sessions_once_whatever_the_repeats(spark):
+    from adpath.operators.insights import campaign_funnel
+
+    ledger = purchases(spark, [
+        ("p1", "2000-01-01 10:10:10", 10.0, False),
+        ("p1", "2000-01-01 10:10:10", 10.0, False),
+        ("p2", "2000-01-02 10:10:10", 5.0, False),
+        ("p2", "2000-01-03 10:10:10", 5.0, True),
+        ("p3", "2000-01-04 10:10:10", 1.0, None),
+    ])
+    rows = spark.createDataFrame([
+        ("s1", "c1", "ch1", "p1"), ("s1", "c1", "ch1", "p1"), ("s2", "c1", "ch1", "p2"),
+        ("s2", "c1", "ch1", "p2"), ("s3", "c1", "ch2", None), ("s4", "c1", "ch2", "missing"),
+        ("s5", "", "", "p3"), ("s6", "", "", None), (None, "", "", "p2"),
+    ], ROWS)
+    out = {r["campaignId"]: tuple(r)[1:] for r in campaign_funnel(rows, ledger).collect()}
+    assert out == {"c1": (4, 3, 2, 1, 0.25), "": (2, 1, 1, 0, 0.0)}
