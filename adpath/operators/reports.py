@@ -118,11 +118,45 @@ def campaign_revenue_share(pairs: DataFrame) -> DataFrame:
     return per_campaign.select("campaignId", "revenue", share.alias("share"))
 
 
+def dense_rank_descending(df: DataFrame, value: str, rank: str = "rank") -> DataFrame:
+    """Add ``rank``: the dense rank of ``value``, 1 for the largest; NULLs share the rank after all others.
+
+    A window ordered over the whole table would sort it in one task. Instead
+    the distinct values (NULL among them, sorting last) are range-partitioned
+    in descending order, each task numbers its own slice, and the offset of a
+    slice is the number of values in the slices before it, read from a table
+    with one row per slice (as many rows as shuffle partitions, however large
+    the input). Rows meet their rank through a null-safe join on the exact
+    value.
+    """
+    values = (
+        df.select(F.col(value).alias("_value"))
+        .distinct()
+        .repartitionByRange(F.col("_value").desc_nulls_last())
+        .select("_value", F.spark_partition_id().alias("_slice"))
+    )
+    numbered = values.withColumn(
+        "_within", F.row_number().over(Window.partitionBy("_slice").orderBy(F.col("_value").desc_nulls_last()))
+    )
+    offsets = (
+        numbered.groupBy("_slice")
+        .agg(F.count(F.lit(1)).alias("_size"))
+        .select("_slice", (F.sum("_size").over(Window.orderBy("_slice")) - F.col("_size")).alias("_offset"))
+    )
+    ranks = numbered.join(F.broadcast(offsets), "_slice").select(
+        "_value", (F.col("_offset") + F.col("_within")).cast("int").alias(rank)
+    )
+    return df.join(ranks, F.col(value).eqNullSafe(F.col("_value")), "left").drop("_value")
+
+
 def campaign_revenue_rank(pairs: DataFrame) -> DataFrame:
-    """Every campaign with its dense revenue rank (1 = largest, NULL revenue last)."""
-    order = Window.orderBy(F.col("_exact").desc_nulls_last())
-    return _revenue_by(pairs, ["campaignId"]).select(
-        "campaignId", "revenue", F.dense_rank().over(order).alias("rank")
+    """Every campaign with its dense revenue rank (1 = largest, NULL revenue last).
+
+    Equal exact sums share a rank; the ranking never gathers all campaigns
+    into one task (see :func:`dense_rank_descending`).
+    """
+    return dense_rank_descending(_revenue_by(pairs, ["campaignId"]), "_exact").select(
+        "campaignId", "revenue", "rank"
     )
 
 

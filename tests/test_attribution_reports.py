@@ -1,5 +1,7 @@
 import datetime
 
+import pytest
+
 from adpath.operators import reports
 from adpath.operators.attribution import attribute_purchases, confirmed_purchases
 from tests.rows import purchases
@@ -183,3 +185,25 @@ def test_funnel_counts_sessions_once_whatever_the_repeats(spark):
     ], ROWS)
     out = {r["campaignId"]: tuple(r)[1:] for r in campaign_funnel(rows, ledger).collect()}
     assert out == {"c1": (4, 3, 2, 1, 0.25), "": (2, 1, 1, 0, 0.0)}
+
+
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_dense_rank_over_slices_matches_brute_force(spark, coalesce):
+    import decimal
+    import random
+
+    from adpath.operators.reports import dense_rank_descending
+
+    rng = random.Random(7)
+    values = [decimal.Decimal(rng.randint(-30, 30)) / 4 for _ in range(400)] + [None] * 5
+    rows = [(f"k{i}", v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "key string, value decimal(20,2)")
+    distinct = sorted({v for v in values if v is not None}, reverse=True)
+    expected = {k: (distinct.index(v) + 1 if v is not None else len(distinct) + 1) for k, v in rows}
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    try:
+        got = {r["key"]: r["rank"] for r in dense_rank_descending(df, "value").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    assert got == expected
