@@ -155,21 +155,34 @@ def session_durations(tagged: DataFrame) -> DataFrame:
     )
 
 
-def _user_confirmed_costs(tagged: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Confirmed ledger rows credited to users: one row per (purchase event, confirmed row).
+def _user_confirmed_revenue(tagged: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Exact confirmed revenue credited to each user: ``userId``, ``_exact``.
 
     A confirmed attribution row with a session comes from a purchase event in
     that session matched with a confirmed ledger row, and a session belongs
-    to the user of its events, so joining those events with the confirmed
-    ledger gives each user's credited rows without rebuilding session rows.
+    to the user of its events, so those events and the confirmed ledger give
+    each user's credit without rebuilding session rows. Events collapse to a
+    count per (user, purchase id) and the ledger to one exact cost sum per id,
+    both before their shuffle, so an id repeated on both sides costs one
+    product per user. A user with credited rows but no cost gets NULL.
     """
-    events = tagged.where(
-        (F.col("eventType") == PURCHASE) & F.col("purchaseId").isNotNull() & F.col("sessionId").isNotNull()
-    ).select("userId", "purchaseId")
-    confirmed = purchases.where(F.col("isConfirmed") & F.col("purchaseId").isNotNull()).select(
-        "purchaseId", "billingCost"
+    references = (
+        tagged.where(
+            (F.col("eventType") == PURCHASE) & F.col("purchaseId").isNotNull() & F.col("sessionId").isNotNull()
+        )
+        .groupBy("userId", "purchaseId")
+        .agg(F.count(F.lit(1)).alias("_refs"))
+    )
+    confirmed = (
+        purchases.where(F.col("isConfirmed") & F.col("purchaseId").isNotNull())
+        .groupBy("purchaseId")
+        .agg(exact_sum(F.col("billingCost")).alias("_cost"))
+    )
+    return (
+        references.join(confirmed, "purchaseId")
+        .groupBy("userId")
+        .agg(F.sum(F.col("_cost") * F.col("_refs")).alias("_exact"))
     )
-    return events.join(confirmed, "purchaseId")
 
 
 def user_activity(events: DataFrame, tagged: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -181,10 +194,8 @@ def user_activity(events: DataFrame, tagged: DataFrame, purchases: DataFrame) ->
             F.when((F.col("eventType") == PURCHASE) & F.col("purchaseId").isNotNull(), F.lit(1))
         ).alias("purchase_events"),
     )
-    revenue = (
-        _user_confirmed_costs(tagged, purchases)
-        .groupBy("userId")
-        .agg(exact_sum(F.col("billingCost")).cast("double").alias("revenue"))
+    revenue = _user_confirmed_revenue(tagged, purchases).select(
+        "userId", F.col("_exact").cast("double").alias("revenue")
     )
     return (
         rows.join(sessions, "userId", "left")
@@ -212,11 +223,7 @@ def first_touch_revenue(tagged: DataFrame, purchases: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(time_key().alias("t"), F.col("eventId").alias("e"), F.col("campaignId").alias("c"))).alias("_first"))
         .select("userId", F.col("_first.c").alias("_touch"))
     )
-    per_user = (
-        _user_confirmed_costs(tagged, purchases)
-        .groupBy("userId")
-        .agg(exact_sum(F.col("billingCost")).alias("_exact"))
-    )
+    per_user = _user_confirmed_revenue(tagged, purchases)
     credited = per_user.join(first_touch, "userId", "left").withColumn(
         "campaignId", F.coalesce(F.col("_touch"), F.lit(""))
     )

@@ -207,3 +207,30 @@ def test_dense_rank_over_slices_matches_brute_force(spark, coalesce):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
     assert got == expected
+
+
+def test_user_revenue_multiplies_repeats_on_both_sides(spark):
+    from adpath.operators.insights import first_touch_revenue, user_activity
+
+    tagged = spark.createDataFrame([
+        ("u1", "e1", T(2000, 1, 1, 9), "app_open", "c1", "ch1", None, "se1"),
+        ("u1", "e2", T(2000, 1, 1, 10), "purchase", None, None, "p1", "se1"),
+        ("u1", "e2", T(2000, 1, 1, 10), "purchase", None, None, "p1", "se1"),
+        ("u1", "e3", T(2000, 1, 1, 11), "purchase", None, None, "p2", "se1"),
+        ("u1", "e0", T(2000, 1, 1, 8), "purchase", None, None, "p1", None),
+        ("u2", "e4", T(2000, 1, 1, 9), "app_open", "c2", None, None, "se4"),
+        ("u2", "e5", T(2000, 1, 1, 10), "purchase", None, None, "p2", "se4"),
+        ("u2", "e6", T(2000, 1, 1, 11), "purchase", None, None, "p3", "se4"),
+        ("u3", "e7", T(2000, 1, 1, 9), "app_open", "c1", "ch1", None, "se7"),
+    ], "userId string, eventId string, eventTime timestamp, eventType string, campaignId string, "
+       "channelId string, purchaseId string, sessionId string")
+    ledger = purchases(spark, [
+        ("p1", "2000-01-01 10:00:00", 10.0, True),
+        ("p1", "2000-01-01 10:00:00", 10.0, True),
+        ("p2", "2000-01-01 11:00:00", None, True),
+        ("p3", "2000-01-01 11:00:00", 99.0, False),
+    ])
+    activity = {r["userId"]: tuple(r)[1:] for r in user_activity(tagged.select("userId"), tagged, ledger).collect()}
+    assert activity == {"u1": (5, 1, 4, 40.0), "u2": (3, 1, 2, None), "u3": (1, 1, 0, None)}
+    touch = {r["campaignId"]: (r["revenue"], r["users"]) for r in first_touch_revenue(tagged, ledger).collect()}
+    assert touch == {"c1": (40.0, 1), "": (None, 1)}
