@@ -6,14 +6,22 @@ row per document or page with what the operator decided about it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpath.llm.components import shared_folder
 from adpath.llm.decontaminate import find_contamination
+from adpath.llm.html_text import extract_main_text
 from adpath.llm.line_dedup import drop_common_lines
+from adpath.llm.lm_scoring import score_texts
 from adpath.llm.mixing import mix_sources
 from adpath.llm.near_dedup import near_duplicate_groups
+from adpath.llm.pii import KINDS, find_personal_data
 from adpath.llm.quality import score_quality
+from adpath.llm.repeated_text import remove_repeated_text
+from adpath.llm.warc import read_warc, write_warc
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +62,50 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mix_sources(_table(spark, data_dir, "documents"), weights=(3, 1, 2), amount=1.5, max_repeats=2)
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, draw: total + draw["words"])
     return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores all documents by a model that a seventh of them, chosen by a checksum of the id, is held out from."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
+    scored = score_texts(documents, documents.where(~held_out))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def documents_without_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all strings of 200 bytes that stand twice or more are cut."""
+    cut = remove_repeated_text(_table(spark, data_dir, "documents"), length=200)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of exact finds, and all spans as ``kind:start:end``."""
+    found = find_personal_data(_table(spark, data_dir, "documents"))
+    names = F.array(*map(F.lit, KINDS))
+
+    def written(span: Column) -> Column:
+        return F.concat_ws(":", F.get(names, span["kind"]), span["start"].cast("string"), span["end"].cast("string"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(F.sort_array(spans), written), ",")
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
+    spans = joined(F.concat("exact", "added")).alias("spans")
+    return found.select("doc_id", *counts, F.sha2(joined(F.col("exact")), 256).alias("base_sha256"), spans)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages as WARC archives in the shared folder and lists the records read back from them."""
+    folder = f"{shared_folder(spark)}/warc-{uuid4().hex}"
+    write_warc(_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    return read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
