@@ -33,7 +33,9 @@ from adpath.llm.hash_counts import part_of
 from adpath.llm.words import mix, text_bytes, text_slices
 
 GRAM = 0.75
-BLOCK = 1 << 20
+BLOCK = 1 << 19
+#: Runs or strings that a task holds before it sends them on.
+HELD = 500_000
 TABLE_BITS = 1 << 28
 #: Text bytes whose samples one bucket should hold.
 BUCKET_BYTES = 16_000_000
@@ -82,7 +84,9 @@ class Runs:
             def string_hashes(at: np.ndarray, sums=sums) -> np.ndarray:
                 return mix((sums[at + self.length] - sums[at]) * self.down[at])
 
-            yield text[first], lo + first - offsets[text[first]], count, grams[chosen[first]], content, first, string_hashes
+            # 48 bits of each are plenty, as runs are equal only if both are.
+            sample, content = (x & np.uint64(0xFFFFFFFFFFFF0000) for x in (grams[chosen[first]], content))
+            yield text[first], lo + first - offsets[text[first]], count, sample, content, first, string_hashes
 
     @staticmethod
     def _smallest(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -122,8 +126,11 @@ def _sent(rows: np.ndarray, key: str, parts: int, spans: np.ndarray) -> pa.Recor
     order = np.argsort(part, kind="stable")
     rows, part = rows[order], part[order]
     first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.empty(0, np.int64)
-    # Fields end to end instead of row by row compress better.
-    packs = [b"".join(np.ascontiguousarray(rows[a:b][n]).tobytes() for n in rows.dtype.names) for a, b in zip(first, [*first[1:], len(rows)])]
+    # All first bytes of a field, then all second bytes and so on, compress best.
+    packs = [
+        b"".join(np.ascontiguousarray(rows[a:b][n]).reshape(-1, 1).view(np.uint8).T.tobytes() if b > a else b"" for n in rows.dtype.names)
+        for a, b in zip(first, [*first[1:], len(rows)])
+    ]
     own = [b""] * len(packs)
     numbers = part[first].tolist()
     if len(spans):
@@ -138,8 +145,10 @@ def _received(group: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     for pack in group.column("rows").to_pylist():
         rows, at = np.empty(len(pack) // kind.itemsize, kind), 0
         for name in kind.names:
-            rows[name] = np.frombuffer(pack, kind[name], len(rows), at)
-            at += kind[name].itemsize * len(rows)
+            size = kind[name].itemsize * len(rows)
+            planes = np.frombuffer(pack, np.uint8, size, at).reshape(-1, len(rows))
+            rows[name] = np.ascontiguousarray(planes.T).view(kind[name]).ravel()
+            at += size
         found.append(rows)
     spans = np.frombuffer(b"".join(group.column("spans").to_pylist()), _SPAN)
     return np.concatenate([np.empty(0, kind), *found]), spans
@@ -191,7 +200,7 @@ def repeated_spans(documents: DataFrame, length: int = 200) -> DataFrame:
             rows = np.zeros(len(doc), _RUN)
             rows["doc"], rows["start"], rows["count"], rows["sample"], rows["content"] = doc, start, count, sample, content
             held.append(rows)
-            if sum(map(len, held)) > 2_000_000:
+            if sum(map(len, held)) > HELD:
                 yield flush()
                 held = []
         if held:
@@ -251,7 +260,7 @@ def repeated_spans(documents: DataFrame, length: int = 200) -> DataFrame:
             rows["hash"] = string_hashes(np.repeat(first[open_], count) + step)
             rows["doc"], rows["start"] = np.repeat(doc[open_], count), np.repeat(start[open_], count) + step
             held.append(rows)
-            if sum(map(len, held)) > 2_000_000:
+            if sum(map(len, held)) > HELD:
                 yield _sent(np.concatenate(held), "hash", parts, np.empty(0, _SPAN))
                 held = []
         if held:
