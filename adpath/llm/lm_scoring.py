@@ -31,6 +31,7 @@ END = np.uint64(0xE4D)
 LEVEL_STEP = 1.5
 BITS, PROBES = 10, 5
 HEAD_WORDS = 1_000_000
+_SUMS = np.dtype([("doc", "<i8"), ("known", "<i8"), ("score", "<f8")])
 #: Distinct hashes that one range should hold.
 RANGE_HASHES = 2_000_000
 
@@ -225,21 +226,30 @@ def score_texts(
         place = np.minimum(np.searchsorted(hashes, found), max(0, len(hashes) - 1))
         count = np.where(hashes[place] == found, counts[place], 0) if len(hashes) else np.zeros(len(found), np.int64)
         order = np.flatnonzero(count)
-        order = order[np.argsort(ids[order], kind="stable")]
-        first = np.flatnonzero(np.r_[True, np.diff(ids[order]) != 0]) if len(order) else order
-        return pa.table(
-            {
-                "doc_id": ids[order][first],
-                "more_known": np.diff(np.r_[first, len(order)]).astype(np.int64),
-                "more_score": np.add.reduceat(np.log10(count[order] + 1), first) if len(order) else np.empty(0),
-            }
-        )
-
+        order = order[np.lexsort((ids[order], ids[order] % parts))]
+        ids, score = ids[order], np.log10(count[order] + 1)
+        first = np.flatnonzero(np.r_[True, np.diff(ids) != 0])[: len(ids)]
+        sums = np.zeros(len(first), _SUMS)
+        if len(first):
+            sums["doc"], sums["known"] = ids[first], np.diff(np.r_[first, len(ids)])
+            sums["score"] = np.add.reduceat(score, first)
+        own = (sums["doc"] % parts).astype(np.int32)
+        cut = np.flatnonzero(np.r_[True, np.diff(own) != 0])[: len(own)]
+        packs = [sums[a:b].tobytes() for a, b in zip(cut, [*cut[1:], len(own)])]
+        return pa.table({"part": pa.array(own[cut]), "sums": pa.array(packs, pa.binary())})
+
+    def summed(group: pa.Table) -> pa.Table:
+        sums = np.frombuffer(b"".join(group.column("sums").to_pylist()), _SUMS)
+        ids, which = np.unique(sums["doc"], return_inverse=True)
+        known, score = (np.bincount(which, sums[name]) for name in ("known", "score"))
+        return pa.table({"doc_id": ids, "more_known": known.astype(np.int64), "more_score": score})
+
+    # A row per range of words and of documents, not one per word or document.
     asked = scored.where("part IS NOT NULL").select("part", "hashes", "ids")
     more = (
         asked.groupBy("part").cogroup(words.select("part", "hashes", "counts").groupBy("part"))
-        .applyInArrow(rare_words, "doc_id long, more_known long, more_score double")
-        .groupBy("doc_id").agg(F.sum("more_known").alias("more_known"), F.sum("more_score").alias("more_score"))
+        .applyInArrow(rare_words, "part int, sums binary")
+        .groupBy("part").applyInArrow(summed, "doc_id long, more_known long, more_score double")
     )
     return scored.where("part IS NULL").join(more, "doc_id", "left").select(
         "doc_id",
