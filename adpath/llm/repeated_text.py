@@ -146,7 +146,7 @@ def _received(group: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
         rows, at = np.empty(len(pack) // kind.itemsize, kind), 0
         for name in kind.names:
             size = kind[name].itemsize * len(rows)
-            planes = np.frombuffer(pack, np.uint8, size, at).reshape(-1, len(rows))
+            planes = np.frombuffer(pack, np.uint8, size, at).reshape(kind[name].itemsize, len(rows))
             rows[name] = np.ascontiguousarray(planes.T).view(kind[name]).ravel()
             at += size
         found.append(rows)
