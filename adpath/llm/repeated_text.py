@@ -38,7 +38,7 @@ BLOCK = 1 << 19
 HELD = 500_000
 TABLE_BITS = 1 << 28
 #: Text bytes whose samples one bucket should hold.
-BUCKET_BYTES = 16_000_000
+BUCKET_BYTES = 4_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.Generator(np.random.PCG64(9)).integers(1, 1 << 63, 256, dtype=np.uint64)
