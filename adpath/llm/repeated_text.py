@@ -33,9 +33,9 @@ from adpath.llm.hash_counts import part_of
 from adpath.llm.words import mix, text_bytes, text_slices
 
 GRAM = 0.75
-BLOCK = 1 << 19
+BLOCK = 1 << 18
 #: Runs or strings that a task holds before it sends them on.
-HELD = 500_000
+HELD = 300_000
 TABLE_BITS = 1 << 28
 #: Text bytes whose samples one bucket should hold.
 BUCKET_BYTES = 4_000_000
@@ -183,6 +183,7 @@ def repeated_spans(documents: DataFrame, length: int = 200) -> DataFrame:
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False)
                 for text, *rest in runs.blocks(*text_bytes(part.column("text"))):
                     yield ids[text], *rest
+        pa.default_memory_pool().release_unused()
 
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
