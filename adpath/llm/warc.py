@@ -147,7 +147,7 @@ def write_warc(
         yield pa.RecordBatch.from_pylist(done, pa.schema([("name", pa.string()), ("temporary", pa.string()), ("records", pa.int64()), ("bytes", pa.int64())]))
 
     written = (
-        sent.repartition(shards, "shard")
+        sent.repartitionById(shards, "shard")
         .sortWithinPartitions("shard", "page_id", "order", F.sha1("payload"), "url")
         .mapInArrow(write, "name string, temporary string, records long, bytes long")
         .collect()
