@@ -22,11 +22,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adpath.llm.components import saved
 from adpath.llm.hash_counts import part_of
@@ -297,20 +295,21 @@ def repeated_spans(documents: DataFrame, length: int = 200) -> DataFrame:
     )
 
 
-_CUT = T.StructType([T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")])
-_CUT.add("kept", T.BinaryType())
-
-
-@F.pandas_udf(_CUT)
-def _cut(text: pd.Series, packed: pd.Series) -> pd.DataFrame:
-    out = []
-    for text_, packs in zip(text, packed):
-        data = (text_ or "").encode()
-        spans = np.frombuffer(b"".join(packs), np.int64).reshape(-1, 2) if packs is not None else np.empty((0, 2), np.int64)
-        spans = _merged(np.zeros(len(spans), np.int64), spans[:, 0], spans[:, 1])
-        edges = [0, *np.stack([spans["start"], spans["end"]]).T.ravel().tolist(), len(data)]
-        out.append((len(data), int((spans["end"] - spans["start"]).sum()), len(spans), b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))))
-    return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch, "text"):
+            data, offsets = text_bytes(part.column("text"))
+            rows = []
+            for packs, at, end in zip(part.column("packed").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
+                own = data[at:end].tobytes()
+                spans = np.frombuffer(b"".join(packs or []), np.int64).reshape(-1, 2)
+                spans = _merged(np.zeros(len(spans), np.int64), spans[:, 0], spans[:, 1])
+                edges = [0, *np.stack([spans["start"], spans["end"]]).T.ravel().tolist(), len(own)]
+                kept = b"".join(own[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                rows.append((len(own), len(own) - len(kept), len(spans), kept))
+            sizes = [pa.array(column, pa.int64()) for column in list(zip(*rows))[:3]]
+            kept = pa.array([row[3] for row in rows], pa.binary())
+            yield pa.record_batch([part.column("doc_id"), *sizes, kept], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def remove_repeated_text(documents: DataFrame, length: int = 200) -> DataFrame:
@@ -323,4 +322,5 @@ def remove_repeated_text(documents: DataFrame, length: int = 200) -> DataFrame:
     """
     spans = repeated_spans(documents, length)
     joined = documents.select("doc_id", "text").join(spans, "doc_id", "left")
-    return joined.select("doc_id", F.explode(F.array(_cut("text", "packed"))).alias("cut")).select("doc_id", "cut.*")
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    return joined.mapInArrow(_cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
