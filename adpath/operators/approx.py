@@ -1,6 +1,6 @@
 """Approximate reports for dashboards over very large clickstreams.
 
-Distinct counts use HyperLogLog++ sketches. They merge partially on every
+Distinct counts use HyperLogLog sketches that are exact for small groups. They merge partially on every
 task, so a report over billions of events shuffles one small sketch per group
 and task instead of the distinct values themselves. Cost quantiles read a
 running count over the distinct costs of a campaign, weighted by how many
@@ -8,19 +8,23 @@ confirmed rows carry each cost, so repeated purchase ids are never expanded
 into rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpath.operators.events import APP_OPEN
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of a sketch's slots; 14 keeps estimates within about 1%.
+SKETCH_SLOTS = 14
 
 
-def approx_channel_sessions(session_rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct_estimate(column: str, slots: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, slots)).cast("double")
+
+
+def approx_channel_sessions(session_rows: DataFrame, slots: int = SKETCH_SLOTS) -> DataFrame:
     """Estimated distinct sessions per campaign and channel."""
     return session_rows.groupBy("campaignId", "channelId").agg(
-        F.approx_count_distinct("sessionId", rsd).cast("double").alias("sessions_estimate")
+        _distinct_estimate("sessionId", slots).alias("sessions_estimate")
     )
 
 
@@ -36,12 +40,12 @@ def approx_top_channels(estimates: DataFrame) -> DataFrame:
     )
 
 
-def approx_campaign_reach(extracted: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_campaign_reach(extracted: DataFrame, slots: int = SKETCH_SLOTS) -> DataFrame:
     """Estimated distinct users reached by each campaign through app opens."""
     return (
         extracted.where((F.col("eventType") == APP_OPEN) & F.col("campaignId").isNotNull())
         .groupBy("campaignId")
-        .agg(F.approx_count_distinct("userId", rsd).cast("double").alias("users_estimate"))
+        .agg(_distinct_estimate("userId", slots).alias("users_estimate"))
     )
 
 

@@ -28,7 +28,7 @@ def duplicate_event_rows(events: DataFrame) -> DataFrame:
 
 def dedup_events(events: DataFrame) -> DataFrame:
     """One row per event id (copies of an event are identical)."""
-    return events.dropDuplicates(["eventId"]).select(*_EVENT_COLUMNS)
+    return events.select(*_EVENT_COLUMNS).distinct()
 
 
 def dedup_purchases(purchases: DataFrame) -> DataFrame:
@@ -68,13 +68,13 @@ def dangling_purchase_ids(extracted: DataFrame, purchases: DataFrame) -> DataFra
     per_id = _purchase_references(extracted).groupBy("purchaseId").agg(
         F.count(F.lit(1)).alias("references"), F.count_distinct("userId").alias("users")
     )
-    ledger_ids = purchases.select("purchaseId").where(F.col("purchaseId").isNotNull())
+    ledger_ids = purchases.select("purchaseId").where(F.col("purchaseId").isNotNull()).distinct()
     return per_id.join(ledger_ids, "purchaseId", "left_anti")
 
 
 def unreferenced_purchases(purchases: DataFrame, extracted: DataFrame) -> DataFrame:
     """Ledger rows whose id no purchase event names."""
-    referenced = _purchase_references(extracted).select("purchaseId")
+    referenced = _purchase_references(extracted).select("purchaseId").distinct()
     return purchases.select(*_LEDGER_COLUMNS).join(referenced, "purchaseId", "left_anti")
 
 

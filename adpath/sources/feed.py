@@ -15,9 +15,9 @@ from adpath.sources.schemas import PURCHASES_SCHEMA
 FEED_COLUMNS = [f.name for f in PURCHASES_SCHEMA.fields]
 
 # yyyy-MM-dd HH:mm:ss with a two-digit hour, minute and second.
-TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
+TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
 # An optional sign, digits and an optional fraction.
-COST_PATTERN = r"^[+-]?\d+(\.\d+)?$"
+COST_PATTERN = r"^[+-]?\d+(\.\d+)?\z"
 TRUE_TEXT = "true"
 FALSE_TEXT = "false"
 

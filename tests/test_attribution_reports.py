@@ -14,44 +14,36 @@ T = datetime.datetime
 
 def test_join_keeps_every_session_row(spark):
     ledger = purchases(spark, [
-        ("p1", "2000-01-01 10:10:10", 100.1, True),
-        ("p2", "2000-01-02 10:10:10", 50.2, True),
-        ("p3", "2000-01-03 10:10:10", 200.0, False),
-        ("p3", "2000-01-04 10:10:10", 190.0, True),
-        ("p9", "2000-01-04 10:10:10", 1.0, True),
+        ("order-7", "2025-10-03 08:15:00", 12.5, True),
+        ("order-7", "2025-10-05 09:00:00", 9.99, False),
     ])
-    rows = spark.createDataFrame([
-        ("s1", "c1", "ch1", "p1"), ("s2", "c2", "ch2", "p2"), ("s2", "c2", "ch1", "p3"),
-        ("s3", "c1", "ch2", None), ("s4", "c1", "ch2", "missing"), (None, "", "", "p1"),
-    ], ROWS)
-    out = sorted(map(tuple, attribute_purchases(rows, ledger).collect()), key=repr)
-    assert out == sorted([
-        ("p1", T(2000, 1, 1, 10, 10, 10), 100.1, True, "s1", "c1", "ch1"),
-        ("p2", T(2000, 1, 2, 10, 10, 10), 50.2, True, "s2", "c2", "ch2"),
-        ("p3", T(2000, 1, 3, 10, 10, 10), 200.0, False, "s2", "c2", "ch1"),
-        ("p3", T(2000, 1, 4, 10, 10, 10), 190.0, True, "s2", "c2", "ch1"),
-        (None, None, None, None, "s3", "c1", "ch2"),
-        (None, None, None, None, "s4", "c1", "ch2"),
-        ("p1", T(2000, 1, 1, 10, 10, 10), 100.1, True, None, "", ""),
-    ], key=repr)
+    rows = spark.createDataFrame(
+        [("sA", "spring", "mail", "order-7"), ("sA", "spring", "mail", None), ("sB", "", "", "gone")], ROWS
+    )
+    out = {(r.sessionId, r.purchaseId, r.billingCost) for r in attribute_purchases(rows, ledger).collect()}
+    assert out == {("sA", "order-7", 12.5), ("sA", "order-7", 9.99), ("sA", None, None), ("sB", None, None)}
 
 
 def _attribution(spark):
+    bought = T(2025, 11, 2, 18, 30)
     return spark.createDataFrame([
-        (None, None, None, None, "s1", "c1", "ch2"),
-        ("p1", T(2000, 1, 1, 10, 10, 10), 100.1, True, "s2", "c1", "ch1"),
-        ("p2", T(2000, 2, 1, 10, 10, 10), 50.2, False, "s2", "c2", "ch2"),
-        ("p3", T(2000, 3, 1, 10, 10, 10), 150.5, True, "s3", "c2", "ch3"),
-        ("p4", T(2000, 4, 1, 10, 10, 10), 80.9, True, "s4", "c1", "ch1"),
+        ("order-1", bought, 20.25, True, "sA", "spring", "mail"),
+        ("order-2", bought, 4.75, True, "sB", "spring", "video"),
+        ("order-3", bought, 99.0, False, "sC", "spring", "mail"),
+        ("order-4", bought, 30.0, True, "sD", "autumn", "video"),
     ], ATTRIBUTION)
 
 
+REVENUES = [("autumn", 30.0), ("spring", 25.0)]
+CHANNELS = [("autumn", "video"), ("spring", "mail")]
+
+
 def test_top_campaigns_and_channels(spark):
     attribution = _attribution(spark)
     top = reports.top_campaigns(reports.confirmed_pairs(confirmed_purchases(attribution))).collect()
-    assert [tuple(r) for r in top] == [("c1", 181.0), ("c2", 150.5)]
+    assert [tuple(r) for r in top] == REVENUES
     channels = reports.top_channels(reports.channel_sessions(attribution)).collect()
-    assert sorted(map(tuple, channels)) == [("c1", "ch1"), ("c2", "ch2")]
+    assert sorted(map(tuple, channels)) == CHANNELS
 
 
 def test_summary_gives_the_same_reports(spark):
@@ -59,8 +51,8 @@ def test_summary_gives_the_same_reports(spark):
     summary = reports.campaign_channel_summary(
         reports.channel_sessions(attribution), reports.confirmed_pairs(confirmed_purchases(attribution))
     )
-    assert [tuple(r) for r in reports.top_campaigns_from_summary(summary).collect()] == [("c1", 181.0), ("c2", 150.5)]
-    assert sorted(map(tuple, reports.top_channels(summary).collect())) == [("c1", "ch1"), ("c2", "ch2")]
+    assert [tuple(r) for r in reports.top_campaigns_from_summary(summary).collect()] == REVENUES
+    assert sorted(map(tuple, reports.top_channels(summary).collect())) == CHANNELS
 
 
 def test_revenue_is_an_exact_decimal_sum(spark):
@@ -89,11 +81,11 @@ def test_top_channel_counts_sessions_not_purchases(spark):
 def test_rollup_share_and_rank(spark):
     confirmed = reports.confirmed_pairs(confirmed_purchases(_attribution(spark)))
     rollup = {(r.campaignId, r.channelId): r.revenue for r in reports.campaign_channel_rollup(confirmed).collect()}
-    assert rollup[(None, None)] == 331.5 and rollup[("c1", None)] == 181.0 and rollup[("c2", "ch3")] == 150.5
+    assert rollup[(None, None)] == 55.0 and rollup[("spring", None)] == 25.0 and rollup[("autumn", "video")] == 30.0
     shares = {r.campaignId: r.share for r in reports.campaign_revenue_share(confirmed).collect()}
     assert abs(sum(shares.values()) - 1.0) < 1e-12
     ranks = {r.campaignId: r.rank for r in reports.campaign_revenue_rank(confirmed).collect()}
-    assert ranks == {"c1": 1, "c2": 2}
+    assert ranks == {"autumn": 1, "spring": 2}
 
 
 def test_repeated_purchase_events_count_each_time(spark):

@@ -11,8 +11,9 @@ def _one_column(spark, values, expr):
 
 
 def test_repair_quotes_replaces_curly_double_quotes_only(spark):
-    values = ['"ok“notok', '”notok"ok', '"ok"ok', "", None, "‘single’"]
-    assert _one_column(spark, values, repair_quotes) == ['"ok"notok', '"notok"ok', '"ok"ok', "", None, "‘single’"]
+    values = ['{“size”: “M”}', 'price ”5”', '‘kept’', 'plain', '', None]
+    expected = ['{"size": "M"}', 'price "5"', '‘kept’', 'plain', '', None]
+    assert _one_column(spark, values, repair_quotes) == expected
 
 
 def test_unwrap_removes_exactly_one_brace_layer(spark):

@@ -15,16 +15,15 @@ EXTRACTED = "userId string, eventId string, eventTime timestamp, eventType strin
 
 def test_session_ids_from_unordered_input(spark):
     rows = [
-        ("u1", "e1", "2000-01-01 11:11:11", "app_open", None),
-        ("u1", "e2", "2000-01-01 11:11:12", "purchase", None),
-        ("u2", "e6", "2000-01-01 11:11:11", "app_close", None),
-        ("u1", "e3", "2000-01-01 11:11:13", "purchase", None),
-        ("u1", "e4", "2000-01-01 11:11:14", "app_close", None),
-        ("u2", "e5", "2000-01-01 11:11:10", "app_open", None),
+        ("ann", "close", "2025-10-04 09:10:00", "app_close", None),
+        ("ann", "second", "2025-10-04 09:00:00", "app_open", None),
+        ("ann", "early", "2025-10-04 07:00:00", "purchase", None),
+        ("ann", "buy", "2025-10-04 08:05:00", "purchase", None),
+        ("ann", "first", "2025-10-04 08:00:00", "app_open", None),
     ]
     tagged = sessions.assign_sessions(extract_attributes(clickstream(spark, rows)))
     assert {r.eventId: r.sessionId for r in tagged.collect()} == {
-        "e1": "se1", "e2": "se1", "e3": "se1", "e4": "se1", "e5": "se5", "e6": "se5"}
+        "early": None, "first": "sfirst", "buy": "sfirst", "second": "ssecond", "close": "ssecond"}
 
 
 def test_end_to_end_session_rows(spark):
