@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpath.llm.components import saved
+from adpath.llm.components import saved, written
 from adpath.llm.line_dedup import WHITE_SPACE
 
 _SPACES = r"[ \t-\r]"
@@ -63,6 +63,11 @@ def _repeated_words(hashes: Column) -> Column:
     return F.when(F.size(hashes) <= WINDOW, 0).otherwise(_let(windows, covered))
 
 
+def _count(text: Column, kind: str) -> Column:
+    """Characters of a kind; cutting out whole runs is far cheaper than listing every match."""
+    return F.char_length(text) - F.char_length(F.regexp_replace(text, f"{kind}+", ""))
+
+
 def text_measures(text: Column) -> Column:
     """Counts that the rules look at, as one struct. A null text has no words."""
     text = F.coalesce(text, F.lit(""))
@@ -78,11 +83,11 @@ def text_measures(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
     return F.struct(
         _let(F.transform(_words(text), lambda w: F.xxhash64(w)), of_words).alias("words"),
-        (F.char_length(text) - F.regexp_count(text, F.lit(_SPACES))).alias("word_chars"),
-        F.regexp_count(text, F.lit("[#*$%&|<>]")).alias("n_symbols"),
+        F.char_length(F.regexp_replace(text, f"{_SPACES}+", "")).alias("word_chars"),
+        _count(text, "[#*$%&|<>]").alias("n_symbols"),
         F.regexp_count(text, F.lit(r"(?:^|\s)[#*$%&|<>]+(?=\s|$)")).alias("n_lone_symbols"),
-        F.regexp_count(text, F.lit(r"\p{L}")).alias("n_letters"),
-        F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_capitals"),
+        _count(text, r"\p{L}").alias("n_letters"),
+        _count(text, r"\p{Lu}").alias("n_capitals"),
         _let(F.transform(lines, lambda line: F.xxhash64(line)), lambda h: F.struct(
             F.size(h).alias("n_lines"), (F.size(h) - F.size(F.array_distinct(h))).alias("n_dup_lines")
         )).alias("lines"),
@@ -187,7 +192,11 @@ def score_quality(documents: DataFrame, min_words: int = 20, max_repeat_percent:
 
 
 def drop_poor_documents(documents: DataFrame, min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
-    """Documents that ``score_quality`` would keep, with all their columns and no shuffle of texts."""
-    rules = estimate_rules(_voted(_measured(documents)).where("n_words > 0"))
-    whole = _voted(_measured(documents, F.struct(*documents.columns).alias("_row")))
-    return _judged(whole, *rules, min_words, max_repeat_percent).where("kept").select("_row.*")
+    """Documents that ``score_quality`` would keep, with all their columns.
+
+    Measuring is the costly part, so each row is written once with its measures.
+    The estimates and the verdict read that table; no text is shuffled.
+    """
+    voted = _voted(written(_measured(documents, F.struct(*documents.columns).alias("_row"))))
+    rules = estimate_rules(voted.where("n_words > 0"))
+    return _judged(voted, *rules, min_words, max_repeat_percent).where("kept").select("_row.*")
