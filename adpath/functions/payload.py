@@ -50,6 +50,12 @@ def parse_attributes(payload: Column) -> Column:
     return F.from_json(payload, ATTRIBUTE_MAP_TYPE, JSON_OPTIONS)
 
 
+def map_entries(attributes: Column) -> Column:
+    """``(key, value)`` structs of a map; a key that the payload repeats comes once, with its first value."""
+    keys = F.array_distinct(F.map_keys(attributes))
+    return F.transform(keys, lambda key: F.struct(key.alias("key"), attributes[key].alias("value")))
+
+
 def attribute_map(raw: Column) -> Column:
     """Raw payload text to its attribute map: repair, unwrap, parse."""
     return parse_attributes(unwrap_braces(repair_quotes(raw)))

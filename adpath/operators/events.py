@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adpath.functions.payload import (
     attribute_map,
+    map_entries,
     parse_attributes,
     repair_quotes,
     unwrap_braces,
@@ -61,13 +62,12 @@ def with_attribute_map(events: DataFrame, source: str = "attributes", target: st
 
 
 def parse_attribute_map(events: DataFrame, source: str = "attributes") -> DataFrame:
-    """One ``(eventId, key, value)`` row per key of each event's attribute map.
+    """One ``(eventId, key, value)`` row per distinct key of each event's attribute map.
 
     Events without a map or with an empty one give no rows.
     """
-    return events.select(
-        "eventId", F.explode(attribute_map(F.col(source))).alias("key", "value")
-    )
+    parsed = events.select("eventId", attribute_map(F.col(source)).alias("_attributes"))
+    return parsed.select("eventId", F.inline(map_entries(F.col("_attributes"))))
 
 
 def extract_attributes(events: DataFrame, source: str = "attributes") -> DataFrame:

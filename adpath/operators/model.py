@@ -42,10 +42,7 @@ def purchase_examples(purchases: DataFrame, session_rows: DataFrame) -> DataFram
     sources = (
         session_rows.where(F.col("purchaseId").isNotNull())
         .groupBy("purchaseId")
-        .agg(
-            F.max(F.struct("campaignId", "channelId")).alias("_source"),
-            F.count(F.lit(1)).alias("references"),
-        )
+        .agg(F.max(F.struct("campaignId", "channelId")).alias("_source"))
     )
     return outcomes.join(sources, "purchaseId", "left").select(
         "purchaseId",
@@ -56,7 +53,6 @@ def purchase_examples(purchases: DataFrame, session_rows: DataFrame) -> DataFram
         F.col("cost").isNull().cast("double").alias("no_cost"),
         F.coalesce(F.hour(utc_hour(F.col("time"))), F.lit(-1)).cast("double").alias("hour"),
         F.col("time").isNull().cast("double").alias("no_time"),
-        F.coalesce(F.col("references"), F.lit(0)).cast("double").alias("references"),
         F.when(F.col("cost").isNull(), F.lit("none"))
         .otherwise(F.floor(F.log1p(F.greatest(F.col("cost"), F.lit(0.0))) * 4).cast("string"))
         .alias("cost_band"),
@@ -67,7 +63,7 @@ def purchase_examples(purchases: DataFrame, session_rows: DataFrame) -> DataFram
 
 def confirmation_pipeline() -> Pipeline:
     categorical = ["cost_band", "campaign", "channel"]
-    numeric = ["cost", "log_cost", "zero_cost", "no_cost", "hour", "no_time", "references"]
+    numeric = ["cost", "log_cost", "zero_cost", "no_cost", "hour", "no_time"]
     return Pipeline(
         stages=[
             StringIndexer(

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpath.functions.money import exact_sum
+from adpath.plans.storage import materialize
 
 DEFAULT_TOP_N = 10
 
@@ -135,8 +136,12 @@ def dense_rank_descending(df: DataFrame, value: str, rank: str = "rank") -> Data
         .repartitionByRange(F.col("_value").desc_nulls_last())
         .select("_value", F.spark_partition_id().alias("_slice"))
     )
-    numbered = values.withColumn(
-        "_within", F.row_number().over(Window.partitionBy("_slice").orderBy(F.col("_value").desc_nulls_last()))
+    # Range bounds are sampled, so a second evaluation could cut other slices:
+    # the numbering is stored once and read by both branches.
+    numbered = materialize(
+        values.withColumn(
+            "_within", F.row_number().over(Window.partitionBy("_slice").orderBy(F.col("_value").desc_nulls_last()))
+        )
     )
     offsets = (
         numbered.groupBy("_slice")

@@ -109,6 +109,29 @@ def assign_sessions(events: DataFrame, **options) -> DataFrame:
     return tag_sessions(events, **options).drop("sessionCampaignId", "sessionChannelId")
 
 
+def session_openings(events: DataFrame, *, open_type: str = APP_OPEN, prefix: str = SESSION_PREFIX) -> DataFrame:
+    """One row per opening event with its session, campaign and channel; no session window.
+
+    Every open starts a session of its own, so counts of sessions need only the
+    opens. Events before a user's first open form the group without a session:
+    a user whose first event is no open adds a row with a NULL ``sessionId``.
+    Finding them takes one minimum per user, combined before its shuffle.
+    """
+    complete = F.col("campaignId").isNotNull() & F.col("channelId").isNotNull()
+    opens = events.where(_is_type(open_type)).select(
+        F.concat(F.lit(prefix), F.col("eventId")).alias("sessionId"),
+        F.when(complete, F.col("campaignId")).otherwise("").alias("campaignId"),
+        F.when(complete, F.col("channelId")).otherwise("").alias("channelId"),
+    )
+    first = F.min(F.struct(time_key().alias("time"), (~_is_type(open_type)).alias("before_open")))
+    orphans = events.groupBy("userId").agg(first.alias("_first")).where("_first.before_open")
+    return opens.unionByName(
+        orphans.select(
+            F.lit(None).cast("string").alias("sessionId"), F.lit("").alias("campaignId"), F.lit("").alias("channelId")
+        )
+    )
+
+
 def _purchase_id_of(purchase_type: str) -> Column:
     return F.when(_is_type(purchase_type), F.col("purchaseId"))
 

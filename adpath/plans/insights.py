@@ -92,7 +92,7 @@ def unattributed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_channel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct sessions per campaign and channel."""
-    return approx.approx_channel_sessions(pipeline.clickstream_sessions(load_clickstream(spark, data_dir)))
+    return approx.approx_channel_sessions(pipeline.opened_sessions(load_clickstream(spark, data_dir)))
 
 
 def approx_top_channels(spark: SparkSession, data_dir: str) -> DataFrame:

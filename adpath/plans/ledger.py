@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from adpath.operators import quality
 from adpath.operators import reports as report_ops
 from adpath.plans import pipeline
-from adpath.plans.storage import materialize
-from adpath.sources.feed import quarantine_purchase_feed, type_purchase_feed
+from adpath.plans.storage import materialize, new_table_path
+from adpath.sources.feed import ingest_purchase_feed, quarantine_purchase_feed, type_purchase_feed
 from adpath.sources.tables import load_clickstream, load_purchase_feed, load_purchases
 
 
 def purchase_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw purchase feed typed by the purchases schema (bad fields NULL)."""
-    return type_purchase_feed(load_purchase_feed(spark, data_dir))
+    """Write the feed typed by the purchases schema (bad fields NULL) and its quarantine; returns the typed table."""
+    typed, quarantine = new_table_path(spark, "typed-feed"), new_table_path(spark, "feed-quarantine")
+    ingest_purchase_feed(load_purchase_feed(spark, data_dir), typed, quarantine)
+    return spark.read.parquet(typed)
 
 
 def purchase_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def feed_inclusive_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases ledger plus the typed feed, without rows lacking an id."""
     return (
         load_purchases(spark, data_dir)
-        .unionByName(purchase_feed_ingest(spark, data_dir))
+        .unionByName(type_purchase_feed(load_purchase_feed(spark, data_dir)))
         .where(F.col("purchaseId").isNotNull())
     )
 

@@ -13,18 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from adpath.operators.attribution import attribute_purchases, confirmed_purchases, confirmed_revenue_pairs
 from adpath.operators.events import extract_from_repaired, filter_event_types, normalize_quotes
 from adpath.operators.reports import campaign_channel_summary, channel_sessions
-from adpath.operators.sessions import session_purchase_rows, tag_sessions
+from adpath.operators.sessions import session_openings, session_purchase_rows, tag_sessions
 from adpath.sources.tables import load_clickstream, load_purchases
 
 
+def kept_events(clickstream: DataFrame) -> DataFrame:
+    """Events of the kept types with parsed ids."""
+    return clickstream.transform(filter_event_types).transform(normalize_quotes).transform(extract_from_repaired)
+
+
 def tagged_events(clickstream: DataFrame, **session_options) -> DataFrame:
     """Kept events with parsed ids, session id and the session's campaign and channel."""
-    return (
-        clickstream.transform(filter_event_types)
-        .transform(normalize_quotes)
-        .transform(extract_from_repaired)
-        .transform(lambda df: tag_sessions(df, **session_options))
-    )
+    return tag_sessions(kept_events(clickstream), **session_options)
+
+
+def opened_sessions(clickstream: DataFrame) -> DataFrame:
+    """Sessions with their campaign and channel, read from the opening events alone."""
+    return session_openings(kept_events(clickstream))
 
 
 def clickstream_sessions(clickstream: DataFrame, *, distinct_events: bool = False, **session_options) -> DataFrame:
@@ -67,8 +72,8 @@ def report_summary(
 ) -> DataFrame:
     """Sessions and confirmed revenue per (campaign, channel): what both project reports read.
 
-    The session rows feed both halves; their shuffle is shared, so sessions
-    are built once.
+    Sessions are counted from the opening events, so only the revenue half
+    needs the session rows.
     """
     rows = clickstream_sessions(clickstream, distinct_events=distinct_events, **session_options)
-    return campaign_channel_summary(channel_sessions(rows), confirmed_revenue_pairs(rows, purchases))
+    return campaign_channel_summary(channel_sessions(opened_sessions(clickstream)), confirmed_revenue_pairs(rows, purchases))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpath.functions.payload import attribute_map
+from adpath.functions.payload import attribute_map, map_entries
 
 from adpath.operators import events as event_ops
 from adpath.operators import quality
 from adpath.operators import reports as report_ops
 from adpath.plans import pipeline, steps
+from adpath.plans.storage import new_table_path, write_table
 from adpath.sources.tables import load_clickstream, load_purchases
 
 
@@ -19,12 +20,12 @@ def duplicate_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clickstream with one row per event id."""
-    return quality.dedup_events(load_clickstream(spark, data_dir))
+    return write_table(quality.dedup_events(load_clickstream(spark, data_dir)), new_table_path(spark, "app_events"))
 
 
 def dedup_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger without exact repeated rows."""
-    return quality.dedup_purchases(load_purchases(spark, data_dir))
+    return write_table(quality.dedup_purchases(load_purchases(spark, data_dir)), new_table_path(spark, "purchases"))
 
 
 def purchase_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +78,8 @@ def event_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which payload keys occur on which event types."""
-    keyed = load_clickstream(spark, data_dir).select(
-        "eventType", F.explode(attribute_map(F.col("attributes"))).alias("key", "value")
-    )
+    parsed = load_clickstream(spark, data_dir).select("eventType", attribute_map(F.col("attributes")).alias("_attributes"))
+    keyed = parsed.select("eventType", F.inline(map_entries(F.col("_attributes"))))
     return quality.attribute_key_profile(keyed)
 
 

@@ -20,11 +20,10 @@ def top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sessions per campaign and channel.
 
-    The attribution keeps every session row with its session's campaign and
-    channel, so its (campaign, channel, session) triples are exactly those of
-    the session rows: the ledger join is skipped.
+    Every open starts one session, so the opening events hold all that is
+    counted: neither the session window nor the ledger join is needed.
     """
-    return report_ops.channel_sessions(pipeline.clickstream_sessions(load_clickstream(spark, data_dir)))
+    return report_ops.channel_sessions(pipeline.opened_sessions(load_clickstream(spark, data_dir)))
 
 
 def top_channels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ folder is configured it falls back to a disk-backed persist, which Spark
 recomputes from lineage if an executor holding it is lost.
 """
 
+from uuid import uuid4
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,18 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def new_table_path(spark: SparkSession, name: str) -> str:
+    """An unused path for a table, in the checkpoint folder or else the warehouse, which all executors share."""
+    base = checkpoint_folder(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/{name}-{uuid4().hex}"
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table and return a DataFrame over it."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a DataFrame over the stored result."""
     spark = df.sparkSession

@@ -91,3 +91,16 @@ def test_report_job_end_to_end(spark, scratch_dir):
     assert channels == sorted([("autumn", "search"), ("spring", "mail"), (None, None)], key=repr)
     for folder in ("topTenCampaigns", "topChannels"):
         assert len(glob.glob(os.path.join(out, folder, "part-*"))) == 1
+
+
+def test_ingest_writes_typed_table_and_quarantine(spark, tmp_path):
+    from adpath.sources.feed import ingest_purchase_feed
+
+    # Rows made up for the test; the second has a cost that is no number.
+    rows = [("p1", "2024-01-02 03:04:05", "7.5", "TRUE"), ("p2", "", "seven", "false")]
+    feed = spark.createDataFrame(rows, "purchaseId string, purchaseTime string, billingCost string, isConfirmed string")
+    typed, quarantine = str(tmp_path / "typed"), str(tmp_path / "quarantine")
+    ingest_purchase_feed(feed, typed, quarantine)
+    costs = {r["purchaseId"]: r["billingCost"] for r in spark.read.parquet(typed).collect()}
+    assert costs == {"p1": 7.5, "p2": None}
+    assert [tuple(r) for r in spark.read.parquet(quarantine).collect()] == [rows[1]]
