@@ -12,14 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpath.functions.money import MONEY_DECIMAL, exact_sum
-from adpath.functions.time import seconds_between, utc_day, utc_hour
+from adpath.functions.time import seconds_between, time_key, utc_day, utc_hour
 from adpath.operators.events import APP_OPEN, PURCHASE
-from adpath.operators.user_scan import (
-    DEFAULT_HOT_USER_ROWS,
-    DEFAULT_ROWS_PER_CHUNK,
-    running_max_per_user,
-    time_key,
-)
 
 # Channels given their own column in the pivot, in column order; matched exactly.
 KNOWN_CHANNELS = (
@@ -232,34 +226,35 @@ def first_touch_revenue(tagged: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
-def user_purchase_gaps(
-    tagged: DataFrame,
-    *,
-    hot_user_rows: int | None = DEFAULT_HOT_USER_ROWS,
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-) -> DataFrame:
+def user_purchase_gaps(events: DataFrame) -> DataFrame:
     """Each timed purchase event with the time of the user's previous one and the gap.
 
-    Order: time, then event id. The previous row is the greatest strictly
-    earlier row in that order, so identical copies give a gap of 0; hot users
-    are chunked like sessions.
+    Order: time, then event id, so identical copies give a gap of 0. Purchases
+    are sorted per user and hour; the first of an hour takes the last purchase
+    of the user's earlier hours, which a table of one row per user and hour
+    carries forward. No task sorts a user's whole history.
     """
-    purchases = tagged.where((F.col("eventType") == PURCHASE) & F.col("eventTime").isNotNull())
-    ordered = running_max_per_user(
-        purchases,
-        F.struct(time_key().alias("t"), F.col("eventId").alias("e"), F.col("eventTime").alias("ts")),
-        [time_key(), F.col("eventId").asc_nulls_first()],
-        output="_previous",
-        include_peers=False,
-        hot_user_rows=hot_user_rows,
-        rows_per_chunk=rows_per_chunk,
+    purchases = events.where((F.col("eventType") == PURCHASE) & F.col("eventTime").isNotNull()).select(
+        "userId", "eventId", "eventTime", utc_hour(F.col("eventTime")).alias("_hour")
+    )
+    by_hour = Window.partitionBy("userId").orderBy("_hour")
+    earlier = (
+        purchases.groupBy("userId", "_hour")
+        .agg(F.max("eventTime").alias("_last"))
+        .select("userId", "_hour", F.lag("_last").over(by_hour).alias("_earlier"))
     )
-    return ordered.select(
-        "userId",
-        "eventId",
-        "eventTime",
-        F.col("_previous.ts").alias("previous"),
-        seconds_between(F.col("_previous.ts"), F.col("eventTime")).alias("gap_seconds"),
+    within = Window.partitionBy("userId", "_hour").orderBy("eventTime", "eventId")
+    previous = F.coalesce(F.lag("eventTime").over(within), F.col("_earlier"))
+    return (
+        purchases.join(earlier, ["userId", "_hour"], "left")
+        .withColumn("previous", previous)
+        .select(
+            "userId",
+            "eventId",
+            "eventTime",
+            "previous",
+            seconds_between(F.col("previous"), F.col("eventTime")).alias("gap_seconds"),
+        )
     )
 
 

@@ -11,30 +11,23 @@ Order within a user: ``eventTime`` ascending with NULL first, opens before
 other types at equal times, then ``eventId``. Identical repeated rows are
 peers in that order and always land in the same session.
 
-Scale. The natural plan is one window partitioned by user, but one user may
-hold a large share of all events, and a window partition is sorted by a single
-task. Users above ``hot_user_rows`` events are therefore cut into time chunks
-of about ``rows_per_chunk`` events. The last open of every earlier chunk is
-computed on a small per-chunk table (one row per hot user and chunk) and
-carried into the chunk, so the events themselves still shuffle exactly once,
-on ``(userId, chunk)``, and no task sorts more than about one chunk of a hot
-user. Session rows are built without collecting ids into arrays, so the
-unattributed group never becomes one giant row.
+Scale. A window over a user's events would sort all of them in one task, and
+one user may hold a large share of all rows. The window therefore runs over the
+user's moments: one row per distinct time, with the latest open of that time.
+They combine before their shuffle, so re-sent events and events of the same
+second cost one row, and a user's moments are bounded by the clock (seconds in
+the period), not by the number of events. The events then look up their moment
+in a join on user and time, which spreads a user's rows over all tasks. The
+plan is the same for every size of input.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpath.operators.copies import DEFAULT_PIECE_ROWS, expand_copies
+from adpath.functions.time import time_key
 from adpath.operators.events import APP_OPEN, PURCHASE
-from adpath.operators.user_scan import (
-    DEFAULT_HOT_USER_ROWS,
-    DEFAULT_ROWS_PER_CHUNK,
-    running_max_per_user,
-    time_key,
-)
 
 SESSION_PREFIX = "s"
 
@@ -62,39 +55,20 @@ def _open_head(open_type: str) -> Column:
     )
 
 
-def session_order(open_type: str = APP_OPEN) -> list[Column]:
-    """Time (NULL first), opens before other types, then event id."""
-    return [
-        time_key(),
-        F.when(_is_type(open_type), F.lit(0)).otherwise(F.lit(1)),
-        F.col("eventId").asc_nulls_first(),
-    ]
-
-
-def tag_sessions(
-    events: DataFrame,
-    *,
-    open_type: str = APP_OPEN,
-    prefix: str = SESSION_PREFIX,
-    hot_user_rows: int | None = DEFAULT_HOT_USER_ROWS,
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-) -> DataFrame:
+def tag_sessions(events: DataFrame, *, open_type: str = APP_OPEN, prefix: str = SESSION_PREFIX) -> DataFrame:
     """Events plus ``sessionId``, ``sessionCampaignId`` and ``sessionChannelId``.
 
     Needs ``userId``, ``eventId``, ``eventTime``, ``eventType``, ``campaignId``
-    and ``channelId``; other columns pass through. Identical rows are peers
-    in the order and get the same session. ``hot_user_rows=None`` turns
-    chunking off (one window partition per user).
+    and ``channelId``; other columns pass through. An open belongs to its own
+    session, any other event to the latest open at or before its time.
     """
-    tagged = running_max_per_user(
-        events,
-        _open_head(open_type),
-        session_order(open_type),
-        output="_session",
-        include_peers=True,
-        candidates=_is_type(open_type),
-        hot_user_rows=hot_user_rows,
-        rows_per_chunk=rows_per_chunk,
+    moments = events.groupBy("userId", time_key().alias("_time")).agg(F.max(_open_head(open_type)).alias("_open"))
+    so_far = Window.partitionBy("userId").orderBy("_time").rowsBetween(Window.unboundedPreceding, 0)
+    latest = moments.select("userId", "_time", F.max("_open").over(so_far).alias("_latest"))
+    tagged = (
+        events.withColumn("_time", time_key())
+        .join(latest, ["userId", "_time"], "left")
+        .withColumn("_session", F.coalesce(_open_head(open_type), F.col("_latest")))
     )
     return tagged.select(
         *events.columns,
@@ -156,60 +130,37 @@ def session_purchase_rows(
     *,
     purchase_type: str = PURCHASE,
     carry: Sequence[str] = (),
-    piece_rows: int = DEFAULT_PIECE_ROWS,
     distinct_events: bool = False,
 ) -> DataFrame:
     """One row per purchase id of each session; one NULL-id row for a session without.
 
-    Equal to flattening :func:`summarize_sessions`, but computed without
-    per-session arrays. The tagged events are read once, by one grouping on
-    (session, purchase id, event id) that combines partially before its
-    shuffle: events without a purchase id collapse to about one row per
-    session and task, purchase events stay one group per event with a count
-    of its identical copies. Both outputs read that one shuffle, so the
-    session window upstream runs once: purchase groups expand back into one
-    row per copy (spread over tasks beyond ``piece_rows`` copies, see
-    :func:`expand_copies`), and sessions whose groups hold no id give the
-    NULL-id row.
+    Equal to flattening :func:`summarize_sessions`, but without per-session
+    arrays: purchase events become rows where they are, and one count per
+    session finds those without an id. Readers that need purchases only, such
+    as revenue, filter on ``purchaseId``; Spark then drops the second part and
+    looks up sessions for purchase events alone.
     ``carry`` names extra columns that are constant within a session (such as
     a user bucket) to keep on every row; they also split the NULL session
     into one group per value.
 
     ``distinct_events`` gives the rows of the clickstream with one row per
-    event id: copies of an event are identical, so they are peers in the
-    session order and share a session, and counting each purchase group once
-    equals removing the copies first, without a shuffle of all events on
-    their id.
+    event id: copies of an event are identical and share a session, so only
+    purchase events need their copies removed.
     """
     purchase_id = _purchase_id_of(purchase_type)
     session_keys = ["sessionId", "sessionCampaignId", "sessionChannelId", *carry]
-    # Both outputs filter on aggregate results and read the same aggregate
-    # columns, so the optimizer keeps one identical grouping under both and
-    # the shuffle below it is reused instead of recomputed.
-    grouped = tagged.groupBy(
-        *session_keys,
-        purchase_id.alias("purchaseId"),
-        F.when(purchase_id.isNotNull(), F.col("eventId")).alias("_event"),
-    ).agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.count(purchase_id).alias("_ids"),
-    )
     renamed = [
         "sessionId",
         F.col("sessionCampaignId").alias("campaignId"),
         F.col("sessionChannelId").alias("channelId"),
     ]
-    purchase_groups = grouped.where(F.col("_ids") > 0)
+    with_purchase = tagged.where(purchase_id.isNotNull()).select(*renamed, "purchaseId", *carry, "eventId")
     if distinct_events:
-        with_purchase = purchase_groups.select(*renamed, "purchaseId", *carry)
-    else:
-        with_purchase = expand_copies(
-            purchase_groups.select(*renamed, "purchaseId", *carry, "_copies"), piece_rows=piece_rows
-        )
+        with_purchase = with_purchase.distinct()
     without_purchase = (
-        grouped.groupBy(*session_keys)
-        .agg(F.sum("_ids").alias("_ids"), F.sum("_copies").alias("_rows"))
-        .where((F.col("_ids") == 0) & (F.col("_rows") > 0))
+        tagged.groupBy(*session_keys)
+        .agg(F.count(purchase_id).alias("_ids"))
+        .where(F.col("_ids") == 0)
         .select(*renamed, F.lit(None).cast("string").alias("purchaseId"), *carry)
     )
-    return with_purchase.unionByName(without_purchase)
+    return with_purchase.drop("eventId").unionByName(without_purchase)

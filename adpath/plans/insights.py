@@ -63,7 +63,7 @@ def first_touch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time between consecutive purchase events of each user."""
-    return insights.user_purchase_gaps(steps.assign_sessions(spark, data_dir))
+    return insights.user_purchase_gaps(load_clickstream(spark, data_dir))
 
 
 def channel_session_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

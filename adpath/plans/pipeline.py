@@ -4,8 +4,8 @@ clickstream -> keep app_open/app_close/purchase -> repair quotes -> parse
 attributes -> sessions per user -> one row per session purchase -> left join
 with the purchases ledger. Catalyst sees the whole chain: the event-type
 filter and column pruning reach the scan, the JSON payload is parsed once,
-and the only wide steps are the session window (on user and time chunk), the
-per-session purchase count and the ledger join.
+and the wide steps are the session lookup (on user and time), the per-session
+purchase count and the ledger join.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +22,9 @@ def kept_events(clickstream: DataFrame) -> DataFrame:
     return clickstream.transform(filter_event_types).transform(normalize_quotes).transform(extract_from_repaired)
 
 
-def tagged_events(clickstream: DataFrame, **session_options) -> DataFrame:
+def tagged_events(clickstream: DataFrame) -> DataFrame:
     """Kept events with parsed ids, session id and the session's campaign and channel."""
-    return tag_sessions(kept_events(clickstream), **session_options)
+    return tag_sessions(kept_events(clickstream))
 
 
 def opened_sessions(clickstream: DataFrame) -> DataFrame:
@@ -32,18 +32,18 @@ def opened_sessions(clickstream: DataFrame) -> DataFrame:
     return session_openings(kept_events(clickstream))
 
 
-def clickstream_sessions(clickstream: DataFrame, *, distinct_events: bool = False, **session_options) -> DataFrame:
+def clickstream_sessions(clickstream: DataFrame, *, distinct_events: bool = False) -> DataFrame:
     """Clickstream to session rows: sessionId, campaignId, channelId, purchaseId.
 
     ``distinct_events`` counts every event id once, as if copies had been
     removed from the clickstream first.
     """
-    return session_purchase_rows(tagged_events(clickstream, **session_options), distinct_events=distinct_events)
+    return session_purchase_rows(tagged_events(clickstream), distinct_events=distinct_events)
 
 
-def attribution(clickstream: DataFrame, purchases: DataFrame, **session_options) -> DataFrame:
+def attribution(clickstream: DataFrame, purchases: DataFrame) -> DataFrame:
     """Session rows matched with the ledger (every session row kept)."""
-    return attribute_purchases(clickstream_sessions(clickstream, **session_options), purchases)
+    return attribute_purchases(clickstream_sessions(clickstream), purchases)
 
 
 def load_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +55,11 @@ def load_confirmed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_pairs(
-    clickstream: DataFrame, purchases: DataFrame, *, by=("campaignId", "channelId"), ledger_by=None, **session_options
+    clickstream: DataFrame, purchases: DataFrame, *, by=("campaignId", "channelId"), ledger_by=None
 ) -> DataFrame:
     """Confirmed revenue per (campaign, channel), or per other keys: the input of every revenue report."""
     return confirmed_revenue_pairs(
-        clickstream_sessions(clickstream, **session_options), purchases, by=by, ledger_by=ledger_by
+        clickstream_sessions(clickstream), purchases, by=by, ledger_by=ledger_by
     )
 
 
@@ -68,12 +68,12 @@ def load_revenue_pairs(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 
 def report_summary(
-    clickstream: DataFrame, purchases: DataFrame, *, distinct_events: bool = False, **session_options
+    clickstream: DataFrame, purchases: DataFrame, *, distinct_events: bool = False
 ) -> DataFrame:
     """Sessions and confirmed revenue per (campaign, channel): what both project reports read.
 
     Sessions are counted from the opening events, so only the revenue half
     needs the session rows.
     """
-    rows = clickstream_sessions(clickstream, distinct_events=distinct_events, **session_options)
+    rows = clickstream_sessions(clickstream, distinct_events=distinct_events)
     return campaign_channel_summary(channel_sessions(opened_sessions(clickstream)), confirmed_revenue_pairs(rows, purchases))

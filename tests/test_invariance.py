@@ -33,18 +33,6 @@ def test_rows_per_session_equal_max_one_and_purchase_ids(spark):
     assert rows.exceptAll(expected).count() == 0 and expected.exceptAll(rows).count() == 0
 
 
-def test_hot_user_chunking_changes_nothing_on_the_odd_tables(spark):
-    data_dir = table_dir("odd")
-    events = load_clickstream(spark, data_dir)
-    ledger = load_purchases(spark, data_dir)
-    plain_rows = pipeline.clickstream_sessions(events, hot_user_rows=None)
-    chunked_rows = pipeline.clickstream_sessions(events, hot_user_rows=3, rows_per_chunk=2)
-    assert chunked_rows.exceptAll(plain_rows).count() == 0 and plain_rows.exceptAll(chunked_rows).count() == 0
-    plain = pipeline.revenue_pairs(events, ledger, hot_user_rows=None)
-    chunked = pipeline.revenue_pairs(events, ledger, hot_user_rows=3, rows_per_chunk=2)
-    assert chunked.exceptAll(plain).count() == 0 and plain.exceptAll(chunked).count() == 0
-
-
 def test_distinct_events_equal_removing_copies_first(spark):
     from adpath.operators.quality import dedup_events
 

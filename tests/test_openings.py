@@ -14,7 +14,7 @@ from adpath.sources.tables import load_clickstream
 @pytest.mark.parametrize("only", ["true", "eventType <> 'app_open' or attributes like '%campaign%channel%'", "eventType = 'purchase'"])
 def test_openings_count_like_session_rows(spark, only):
     events = load_clickstream(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")).where(only)
-    expected = channel_sessions(pipeline.clickstream_sessions(events, hot_user_rows=None))
+    expected = channel_sessions(pipeline.clickstream_sessions(events))
     got = channel_sessions(pipeline.opened_sessions(events))
     assert sorted(got.collect(), key=str) == sorted(expected.collect(), key=str)
 

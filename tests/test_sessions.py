@@ -1,3 +1,4 @@
+import collections
 import datetime
 import random
 
@@ -5,6 +6,7 @@ import pytest
 
 from adpath.operators import sessions
 from adpath.operators.events import extract_attributes
+from adpath.operators.insights import user_purchase_gaps
 from adpath.plans import pipeline
 from tests import brute
 from tests.rows import clickstream, open_payload, purchase_payload
@@ -72,19 +74,51 @@ def _random_events(seed, n=160):
     return rows
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("hot_user_rows,rows_per_chunk", [(None, 1), (20, 5), (10, 1)])
-def test_sessions_match_brute_force(spark, seed, hot_user_rows, rows_per_chunk):
+def _with_resent_events(seed):
     rows = _random_events(seed)
+    # A re-sent purchase and a re-sent open of the hot user, many times over.
+    at = datetime.datetime(2025, 10, 1, 0, 30)
+    rows += [("hot", "e8000", at, "purchase", None, None, "p1")] * 40
+    rows += [("hot", "e8001", at, "app_open", "c7", "w", None)] * 25
+    rows += [("hot", "e8002", None, "purchase", None, None, "p2")] * 9
+    return rows
+
+
+def _counted(rows):
+    return collections.Counter(map(tuple, rows))
+
+
+@pytest.mark.parametrize("rows", [*map(_random_events, (1, 2, 3)), *map(_with_resent_events, (4, 5))])
+def test_sessions_match_brute_force(spark, rows):
     df = spark.createDataFrame(rows, EXTRACTED).repartition(3)
-    tagged = sessions.tag_sessions(df, hot_user_rows=hot_user_rows, rows_per_chunk=rows_per_chunk)
-    expected_tagged = brute.assign(rows)
-    got = sorted(
-        (tuple(r) for r in tagged.select(*[c for c in df.columns], "sessionId").collect()), key=repr
-    )
-    assert got == sorted(expected_tagged, key=repr)
-    got_rows = sorted(map(tuple, sessions.session_purchase_rows(tagged).collect()), key=repr)
-    assert got_rows == sorted(brute.session_rows(expected_tagged), key=repr)
+    tagged = sessions.tag_sessions(df)
+    expected = brute.assign(rows)
+    assert _counted(tagged.select(*df.columns, "sessionId").collect()) == _counted(expected)
+    assert _counted(sessions.session_purchase_rows(tagged).collect()) == _counted(brute.session_rows(expected))
+
+
+def test_purchase_gaps_match_brute_force(spark):
+    rows = _with_resent_events(6)
+    expected, by_user = collections.Counter(), {}
+    for user, event, time, kind, *_ in rows:
+        if kind == "purchase" and time:
+            by_user.setdefault(user, []).append((time, event))
+    for user, purchases in by_user.items():
+        before = None
+        for time, event in sorted(purchases):
+            gap = None if before is None else int((time - before).total_seconds())
+            expected[(user, event, time, before, gap)] += 1
+            before = time
+    assert _counted(user_purchase_gaps(spark.createDataFrame(rows, EXTRACTED).repartition(3)).collect()) == expected
+
+
+def test_planning_sessions_starts_no_job(spark):
+    context = spark.sparkContext
+    events = spark.createDataFrame(_random_events(7), EXTRACTED)
+    context.setJobGroup("planning", "session plan")
+    sessions.session_purchase_rows(sessions.tag_sessions(events)).schema
+    assert not context.statusTracker().getJobIdsForGroup("planning")
+    context.setJobGroup("tests", "other tests")
 
 
 def test_summary_sorts_ids_and_keeps_repeats(spark):
