@@ -4,7 +4,7 @@
     python -m adpath REPORT DATA_DIR [OUTPUT] [--csv]
 
 Without OUTPUT the first rows are printed; with it the whole report is
-written as Parquet (or as one CSV file with ``--csv``), replacing OUTPUT.
+written as Parquet (or as CSV files with ``--csv``), replacing OUTPUT.
 """
 
 import inspect
@@ -45,7 +45,7 @@ def main(argv: list[str]) -> int:
     if len(args) == 2:
         result.show(20, truncate=False)
     elif as_csv:
-        write_csv(result, args[2])
+        write_csv(result, args[2], single_file=False)
     else:
         result.write.mode("overwrite").parquet(args[2])
     spark.stop()

@@ -10,7 +10,7 @@ a row-local projection.
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,10 @@ UNREFERENCED = "<none>"
 UNATTRIBUTED = "<unattributed>"
 
 
+# Width of the vector that cost bands, campaigns and channels are hashed into.
+HASHED_FEATURES = 4096
+
+
 def _category(value):
     return F.when(value.isNull(), F.lit(UNREFERENCED)).when(value == "", F.lit(UNATTRIBUTED)).otherwise(value)
 
@@ -66,19 +70,9 @@ def confirmation_pipeline() -> Pipeline:
     numeric = ["cost", "log_cost", "zero_cost", "no_cost", "hour", "no_time"]
     return Pipeline(
         stages=[
-            StringIndexer(
-                inputCols=categorical,
-                outputCols=[f"{c}_index" for c in categorical],
-                handleInvalid="keep",
-            ),
-            OneHotEncoder(
-                inputCols=[f"{c}_index" for c in categorical],
-                outputCols=[f"{c}_vector" for c in categorical],
-                handleInvalid="keep",
-            ),
-            VectorAssembler(
-                inputCols=numeric + [f"{c}_vector" for c in categorical], outputCol="features"
-            ),
+            # Hashed, so no list of all campaigns and channels passes the driver.
+            FeatureHasher(inputCols=categorical, outputCol="categories", numFeatures=HASHED_FEATURES),
+            VectorAssembler(inputCols=[*numeric, "categories"], outputCol="features"),
             LogisticRegression(maxIter=50, regParam=0.001, standardization=True),
         ]
     )

@@ -1,47 +1,27 @@
-"""Materializing intermediate results so a failure does not redo the whole chain.
-
-``materialize`` writes a DataFrame to the cluster's checkpoint folder (the
-session's ``spark.checkpoint.dir`` or the context's checkpoint directory) and
-returns a DataFrame reading it back, which cuts the lineage: a lost executor
-then costs a re-read, not a recomputation of the pipeline. When no checkpoint
-folder is configured it falls back to a disk-backed persist, which Spark
-recomputes from lineage if an executor holding it is lost.
+"""Storing intermediate results, so a failure does not redo the whole chain.
+
+Tables go to the folder that ``spark.checkpoint.dir`` names, else to the
+warehouse; driver and executors share both. Reading a stored table back cuts
+the lineage: a lost executor costs a re-read, not a recomputation.
 """
 
 from uuid import uuid4
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_folder(spark: SparkSession) -> str | None:
-    """The configured checkpoint folder, or None."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    return spark.sparkContext.getCheckpointDir()
-
-
 def new_table_path(spark: SparkSession, name: str) -> str:
-    """An unused path for a table, in the checkpoint folder or else the warehouse, which all executors share."""
-    base = checkpoint_folder(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    """An unused path for a table in the shared folder."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/{name}-{uuid4().hex}"
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new Parquet table and return a DataFrame over it."""
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a DataFrame over the stored result."""
-    spark = df.sparkSession
-    folder = checkpoint_folder(spark)
-    if folder:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
-    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stored.count()
-    return stored
+    return write_table(df, new_table_path(df.sparkSession, "stage"))

@@ -99,9 +99,10 @@ def process_batch(
     if not touched:
         return
     history = spark.read.parquet(state.events).where(F.col("_bucket").isin(touched)).drop("_batch", "_bucket")
-    tagged = pipeline.tagged_events(history).withColumn("_bucket", user_bucket(buckets))
-
-    _write_partitions(tagged.select(*SESSION_COLUMNS, "_bucket"), state.sessions, "_bucket")
+    assigned = pipeline.tagged_events(history).withColumn("_bucket", user_bucket(buckets))
+    _write_partitions(assigned, state.sessions, "_bucket")
+    # Everything below reads the stored sessions, so they are computed once per batch.
+    tagged = spark.read.schema(assigned.schema).parquet(state.sessions).where(F.col("_bucket").isin(touched))
 
     rows = session_purchase_rows(tagged, carry=["_bucket"])
     ledger_rows = match_ledger(rows, purchases, carry=["_bucket"])
