@@ -13,9 +13,14 @@ connect.
 3. Runs of rows that share the shortest allowed prefix are candidates. A run of
    up to ``leaf_rows`` is compared by signature alone. A longer one has all its
    rows compared with its most typical row and is then cut by the next prefix
-   value, so dense regions are searched at greater depth.
+   value, which finds most links of dense regions at little cost.
 4. Candidates that the signatures don't rule out are confirmed on the full sets
    of the texts. Only confirmed links count.
+5. Documents of longer runs, and of runs at the border of a stretch, may have
+   links that step 3 can't see, such as those between a few of many texts with
+   one template. They are joined on the rarest shingles of their sets: sets that
+   are similar enough share one of these. Pairs that are in one group already
+   are left out.
 """
 
 from __future__ import annotations
@@ -27,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpath.llm.components import connected_components, saved
+from adpath.llm.components import connected_components, saved, written
 from adpath.llm.words import find_words, hash_spans, mix, run_hashes, text_bytes, text_slices
 
 TREES = 16
@@ -35,6 +40,11 @@ PREFIX = 3
 DEPTH = 4
 SKETCH = 64
 PARTNERS_PER_TASK = 500
+#: Shingle counts are kept per bucket. Any order of the shingles gives the same links; a good one gives few candidates.
+COUNT_BUCKETS = 1 << 20
+#: Documents of one rare shingle that a task compares with all others of it.
+SHINGLE_ROWS = 50_000
+PAIRS_AT_ONCE = 1_000_000
 
 
 def shingle_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +107,7 @@ def _signatures(n: int):
 
 
 def _walk(floor: float, leaf_rows: int):
-    """Candidate pairs within a stretch of the sorted orders."""
+    """Candidate pairs within a stretch of the sorted orders, and pairs of a document with itself where its run isn't searched in full."""
 
     def agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return (a == b).mean(axis=-1)
@@ -109,6 +119,10 @@ def _walk(floor: float, leaf_rows: int):
         todo = [(lo, hi, 4 * PREFIX) for lo, hi in zip(starts, [*starts[1:], len(ids)]) if hi - lo > leaf_rows]
         order = np.arange(len(ids))
         run = np.cumsum(head)
+        length = np.diff(np.r_[starts, len(ids)])
+        length[[0, -1]] = leaf_rows + 1  # may go on beyond the border
+        partly = np.flatnonzero(np.repeat(length > leaf_rows, np.diff(np.r_[starts, len(ids)])))
+        yield partly, partly, np.ones(len(partly))
         while todo:
             lo, hi, depth = todo.pop()
             rows = order[lo:hi]
@@ -116,7 +130,8 @@ def _walk(floor: float, leaf_rows: int):
             typical = np.array([np.bincount(own[:, k], minlength=256).argmax() for k in range(own.shape[1])], np.uint8)
             hub = int(agree(own, typical).argmax())
             alike = agree(own, own[hub])
-            yield rows[alike >= floor], np.full(int((alike >= floor).sum()), rows[hub]), alike[alike >= floor]
+            near = (alike >= floor) & (rows != rows[hub])
+            yield rows[near], np.full(int(near.sum()), rows[hub]), alike[near]
             while depth < columns.shape[1] and (columns[rows, depth] == columns[rows[0], depth]).all():
                 depth += 1
             if depth == columns.shape[1]:
@@ -147,7 +162,7 @@ def _walk(floor: float, leaf_rows: int):
             keys = np.frombuffer(b"".join(rows.column("key").to_pylist()), np.uint8).reshape(len(ids), -1)
             sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
             for a, b, alike in pairs_of(ids, sketch, keys, tree):
-                keep = ids[a] != ids[b]
+                keep = (ids[a] != ids[b]) | (a == b)
                 if keep.any():
                     yield pa.record_batch([ids[a][keep], ids[b][keep], alike[keep]], names=["a", "b", "alike"])
 
@@ -199,6 +214,117 @@ def _confirm(n: int, percent: int):
     return confirm
 
 
+def _count_shingles(n: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNT_BUCKETS, np.int64)
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                hashes, _ = shingle_sets(part.column("text"), n)
+                counts += np.bincount((hashes & np.uint64(COUNT_BUCKETS - 1)).astype(np.int64), minlength=COUNT_BUCKETS)
+        found = np.flatnonzero(counts)
+        yield pa.record_batch([found, counts[found]], names=["bucket", "n"])
+
+    return count
+
+
+def _rarest(n: int, percent: int, counts: np.ndarray):
+    """The rarest shingles of each text, so many that every text similar enough shares one."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                hashes, first = shingle_sets(part.column("text"), n)
+                size = np.diff(first)
+                owner = np.repeat(np.arange(part.num_rows), size)
+                count = counts[(hashes & np.uint64(COUNT_BUCKETS - 1)).astype(np.int64)]
+                order = np.lexsort((hashes, count, owner))
+                before, own = np.arange(len(hashes)) - first[owner], size[owner]
+                keep = np.flatnonzero(before <= own + (-percent * own // 100))
+                # With the first common shingle here, no more than the rest can be common: that bounds the other set's size.
+                most = ((100 + percent) * (own - before) - percent * own) // percent
+                rows = part.select(["doc_id", "component", "sketch"]).take(pa.array(owner[keep]))
+                yield pa.record_batch(
+                    [*rows.columns, hashes[order][keep].view(np.int64), own[keep], most[keep], 1 + count[order][keep] // SHINGLE_ROWS],
+                    names=["doc_id", "component", "sketch", "shingle", "size", "most", "shares"],
+                )
+
+    return pick
+
+
+def _meet(floor: float, percent: int):
+    """Candidate pairs among documents sorted by shingle and size, without pairs of one component."""
+
+    def pairs_of(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, group, size, most, mine, shingle, share = (
+            rows.column(x).to_numpy() for x in ("doc_id", "component", "size", "most", "mine", "shingle", "share")
+        )
+        starts = np.flatnonzero(np.r_[True, (shingle[1:] != shingle[:-1]) | (share[1:] != share[:-1])])
+        ends = np.r_[starts[1:], len(ids)]
+        mixed = np.minimum.reduceat(group, starts) != np.maximum.reduceat(group, starts)
+        if not mixed.any():
+            return
+        sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
+        one, low, high = [], [], []
+        for lo, hi in zip(starts[mixed], ends[mixed]):
+            # Each pair of two components has a side outside the largest.
+            values, counts = np.unique(group[lo:hi], return_counts=True)
+            outside = lo + np.flatnonzero((group[lo:hi] != values[counts.argmax()]) & mine[lo:hi])
+            one.append(outside)
+            low.append(lo + np.searchsorted(size[lo:hi], -(-percent * size[outside] // 100)))
+            high.append(lo + np.searchsorted(size[lo:hi], most[outside], "right"))
+        one, low, high = np.concatenate(one), np.concatenate(low), np.concatenate(high)
+        some = high > low
+        one, low, high = one[some], low[some], high[some]
+        turn = np.cumsum(high - low) // PAIRS_AT_ONCE
+        for cut in np.split(np.arange(len(one)), np.flatnonzero(np.diff(turn)) + 1):
+            number = high[cut] - low[cut]
+            a = np.repeat(one[cut], number)
+            b = np.arange(number.sum()) + np.repeat(low[cut] - np.cumsum(number) + number, number)
+            good = (most[b] >= size[a]) & (group[a] != group[b])
+            a, b = a[good], b[good]
+            alike = np.concatenate([np.empty(0), *[(sketch[a[i : i + 100_000]] == sketch[b[i : i + 100_000]]).mean(axis=1) for i in range(0, len(a), 100_000)]])
+            a, b = ids[a[alike >= floor]], ids[b[alike >= floor]]
+            if len(a):
+                yield pa.record_batch([np.minimum(a, b), np.maximum(a, b)], names=["a", "b"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # Up to the batch's last shingle all rows are there.
+            new = np.flatnonzero(np.diff(batch.column("shingle").to_numpy()))
+            cut = int(new[-1]) + 1 if len(new) else 0
+            if cut:
+                yield from pairs_of(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+                held = []
+            held.append(batch.slice(cut))
+        if held:
+            yield from pairs_of(pa.Table.from_batches(held))
+
+    return meet
+
+
+def _pairs_by_rarest(texts: DataFrame, shingle_words: int, percent: int, floor: float) -> DataFrame:
+    """Pairs of different components whose sets may be similar enough; none that is gets lost but by its sketch."""
+    counted = texts.select("text").mapInArrow(_count_shingles(shingle_words), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(COUNT_BUCKETS, np.int64)
+    counts[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
+    rows = texts.mapInArrow(
+        _rarest(shingle_words, percent, counts),
+        "doc_id long, component long, sketch binary, shingle long, size long, most long, shares long",
+    )
+    return (
+        rows.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
+        .withColumn("mine", F.pmod(F.xxhash64("doc_id"), "shares") == F.col("share"))
+        .drop("shares")
+        .repartition("shingle", "share")
+        .sortWithinPartitions("shingle", "share", "size")
+        .mapInArrow(_meet(floor, percent), "a long, b long")
+        .distinct()
+    )
+
+
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = 5, percent: int = 80, leaf_rows: int = 24
 ) -> DataFrame:
@@ -232,8 +358,17 @@ def near_duplicate_groups(
         .mapInArrow(_walk(floor, leaf_rows), "a long, b long, alike double")
     )
     pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = _confirmed(pairs, found, shingle_words, percent)
-    groups = connected_components(links)
+    groups = connected_components(_confirmed(pairs.where("a <> b"), found, shingle_words, percent))
+    partly = pairs.where("a = b").select(F.col("a").alias("doc_id"))
+    texts = written(
+        partly.join(distinct.select(F.col("first_id").alias("doc_id"), "sketch"), "doc_id")
+        .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        .join(found, "doc_id")
+        .select("doc_id", F.coalesce("component", "doc_id").alias("component"), "sketch", "text")
+    )
+    more = saved(_confirmed(saved(_pairs_by_rarest(texts, shingle_words, percent, floor)), found, shingle_words, percent))
+    if not more.isEmpty():
+        groups = connected_components(more.union(groups.select("id", "component")))
     return (
         signed.select("doc_id", "n_shingles", "set_a", "set_b")
         .join(distinct.select("n_shingles", "set_a", "set_b", "first_id"), ["n_shingles", "set_a", "set_b"], "left")
