@@ -41,6 +41,10 @@ BOILERPLATE_NAMES = set(
     "footer masthead toolbar search copyright legal disclaimer tags complementary contentinfo".split()
 )
 CONTENT_NAMES = set("article post entry story articlebody maincontent".split())
+#: Words for the part of a page that an article is in, which may hold lists of links too.
+MAIN_PART_NAMES = {"content", "main"}
+#: Elements whose short texts say little by themselves.
+CELLS = {"li", "td", "th", "dt", "dd"}
 
 
 @dataclass
@@ -48,6 +52,7 @@ class Element:
     tag: str
     parent: Element | None
     verdict: int = 0
+    main_part: bool = False
     holds_article: bool = False
     skipped: bool = False
     depth: int = 0
@@ -68,6 +73,7 @@ def _opened(tag: str, attributes: str, parent: Element) -> Element:
         names = {n for m in _NAMES.finditer(attributes) for n in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
         if tag not in ("html", "body"):
             element.verdict = -1 if names & BOILERPLATE_NAMES else int(bool(names & CONTENT_NAMES))
+            element.main_part = element.verdict == 0 and bool(names & MAIN_PART_NAMES)
     if tag in BOILERPLATE:
         element.verdict = -1
     elif tag in CONTENT:
@@ -130,18 +136,21 @@ def page_blocks(page: str) -> list[Block]:
 
 def content_odds(block: Block) -> float:
     """Evidence for content (positive) or boilerplate (negative)."""
-    odds, inside = 0.0, False
+    odds, inside, main_part = 0.0, False, False
     above: Element | None = block.parent
     while above is not None:
         if above.verdict < 0 and not above.holds_article:
             return -12.0
         inside |= above.verdict > 0
+        main_part |= above.main_part
         if above.tag == "header" and not inside:
             odds -= 3 if _within_article(above) else 6
         above = above.parent
     words = block.text.count(" ") + 1
-    odds += 6 if inside else 0
-    odds += min(words, 40) / 10 - 0.7 + (0.5 if re.search(r"[.!?…]['\"”»)]?$", block.text) else -0.5)
+    odds += 6 if inside else 3 if main_part else 0
+    wording = min(words, 40) / 10 - 0.7 + (0.5 if re.search(r"[.!?…]['\"”»)]?$", block.text) else -0.5)
+    # A short item or cell goes with the text around it.
+    odds += max(0, wording) if block.parent.tag in CELLS else wording
     odds -= 4 * min(1, block.linked / max(1, len(block.text))) if words < 60 else 0
     if block.parent.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"):
         odds += 1
