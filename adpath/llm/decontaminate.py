@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpath.llm.components import saved
@@ -111,18 +111,23 @@ def _send_places(table: np.ndarray, size: int):
                     around = hashes[np.arange(offsets[-1]) + np.repeat(lo - offsets[:-1], hi - lo)]
                     yield pa.record_batch(
                         [
-                            part.column("doc_id").take(pa.array(text[at])),
+                            part.column("document").take(pa.array(text[at])),
                             pa.array(shingles),
                             pa.array(at - first),
                             pa.array((at - lo).astype(np.int32)),
                             pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(around)),
                         ],
-                        names=["doc_id", "shingle", "place", "left", "around"],
+                        names=["document", "shingle", "place", "left", "around"],
                     )
 
     return send
 
 
+def _document() -> Column:
+    """What tells documents apart: the id, or the text where there is none. Structs with nulls at the same places are equal."""
+    return F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.sha1(F.col("text").cast("binary"))).alias("text_sha1"))
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """Benchmark passages in each document.
 
@@ -132,14 +137,20 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     row per document row: its words, those inside any matched window, and the
     items (sorted as text) that windows came from. Null and empty texts have no
     words on either side and match nothing. Items with a null id count as hits
-    but aren't listed. Documents of one id share their hits.
+    but aren't listed. Documents of one id share their hits; those
+    with a null id only if their texts are equal.
     """
+    return _searched(documents, benchmark, window_words).drop("document")
+
+
+def _searched(documents: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """The result of ``find_contamination`` with the ``document`` that each row is about."""
     parts = benchmark.select("item_id", "text").mapInArrow(
         _windows(window_words),
         f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, words array<bigint>, shingle long, before int",
     )
     parts = saved(parts)
-    texts = documents.select("doc_id", "text")
+    texts = documents.select(_document().alias("document"), "text")
     id_type = documents.schema["doc_id"].dataType.simpleString()
     counts = texts.mapInArrow(_count_shingles(_buckets(parts)), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     rarest = (
@@ -152,12 +163,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     )
     rarest = saved(rarest)
     places = texts.mapInArrow(
-        _send_places(_buckets(rarest), window_words), f"doc_id {id_type}, shingle long, place long, left int, around array<bigint>"
+        _send_places(_buckets(rarest), window_words), f"document struct<doc_id:{id_type},text_sha1:string>, shingle long, place long, left int, around array<bigint>"
     )
     matched = saved(
         places.join(rarest, "shingle")
         .where("left >= before AND slice(around, left - before + 1, size(words)) = words")
-        .select("doc_id", (F.col("place") - F.col("before")).alias("start"), F.size("words").alias("length"), "words")
+        .select("document", (F.col("place") - F.col("before")).alias("start"), F.size("words").alias("length"), "words")
     )
     # Windows sorted by their start: each adds the words that those before it don't reach.
     covered = F.expr(
@@ -165,19 +176,20 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
              done.hit + greatest(0L, span.start + span.length - greatest(done.reach, span.start)) AS hit,
              greatest(done.reach, span.start + span.length) AS reach)).hit"""
     )
-    hits = matched.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("spans")).select("doc_id", covered.alias("n_hit"))
+    hits = matched.groupBy("document").agg(F.collect_set(F.struct("start", "length")).alias("spans")).select("document", covered.alias("n_hit"))
     items = (
-        matched.select("doc_id", "words").distinct()
+        matched.select("document", "words").distinct()
         .join(parts.select("words", "item_id").distinct(), "words")
-        .groupBy("doc_id")
+        .groupBy("document")
         .agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
     )
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
     return (
-        texts.select("doc_id", words.cast("long").alias("n_words"))
-        .join(hits.join(items, "doc_id"), "doc_id", "left")
+        texts.select("document", words.cast("long").alias("n_words"))
+        .join(hits.join(items, "document"), "document", "left")
         .select(
-            "doc_id",
+            "document",
+            "document.doc_id",
             "n_words",
             F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
             F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
@@ -188,5 +200,5 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """Documents without benchmark passages, with all their columns."""
-    found = find_contamination(documents, benchmark, window_words).where("contaminated").select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(documents.columns)
+    found = _searched(documents, benchmark, window_words).where("contaminated").select(F.col("document").alias("_document")).distinct()
+    return documents.withColumn("_document", _document()).join(found, "_document", "left_anti").select(documents.columns)
