@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from adpath.llm.components import shared_folder
 from adpath.llm.decontaminate import find_contamination
+from adpath.llm.hard_negatives import mine_hard_negatives
 from adpath.llm.html_text import extract_main_text
 from adpath.llm.line_dedup import drop_common_lines
 from adpath.llm.lm_scoring import score_texts
@@ -20,7 +21,9 @@ from adpath.llm.mixing import mix_sources
 from adpath.llm.near_dedup import near_duplicate_groups
 from adpath.llm.pii import KINDS, find_personal_data
 from adpath.llm.quality import score_quality
+from adpath.llm.quality_model import score_by_examples
 from adpath.llm.repeated_text import remove_repeated_text
+from adpath.llm.resampling import resample_documents
 from adpath.llm.warc import read_warc, write_warc
 
 
@@ -109,3 +112,26 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def learned_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is good, by a model that a fifth of the labels, chosen by a checksum of the id, is held out from."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    scored = score_by_examples(documents, labels.where(~held_out), label="quality")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector.
+
+    A seventh of the labels is moved on by one of ten, so vectors that are alike also carry different labels.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, data_dir, "embeddings").withColumn("label", moved)
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0, positives=5, negatives=5, min_percent=80, max_percent=100)
+
+
+def documents_like_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draws a quarter of the documents, those most like the benchmark texts first."""
+    return resample_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=25, min_words=20, most_words=2)
