@@ -11,14 +11,12 @@ Order within a user: ``eventTime`` ascending with NULL first, opens before
 other types at equal times, then ``eventId``. Identical repeated rows are
 peers in that order and always land in the same session.
 
-Scale. A window over a user's events would sort all of them in one task, and
-one user may hold a large share of all rows. The window therefore runs over the
-user's moments: one row per distinct time, with the latest open of that time.
-They combine before their shuffle, so re-sent events and events of the same
-second cost one row, and a user's moments are bounded by the clock (seconds in
-the period), not by the number of events. The events then look up their moment
-in a join on user and time, which spreads a user's rows over all tasks. The
-plan is the same for every size of input.
+Scale. One user may hold a large share of all rows, so no task sorts a user's
+whole history. Events are sorted per user and hour; what an hour inherits from the
+hours before it, the user's latest open, comes from a table of one row per user
+and hour that combines before its shuffle. A hot user thus spreads over as many
+tasks as the clock has hours, each event moves once, and the plan is the same for
+every size of input.
 """
 
 from collections.abc import Sequence
@@ -26,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpath.functions.time import time_key
+from adpath.functions.time import hour_key, time_key
 from adpath.operators.events import APP_OPEN, PURCHASE
 
 SESSION_PREFIX = "s"
@@ -62,13 +60,16 @@ def tag_sessions(events: DataFrame, *, open_type: str = APP_OPEN, prefix: str =
     and ``channelId``; other columns pass through. An open belongs to its own
     session, any other event to the latest open at or before its time.
     """
-    moments = events.groupBy("userId", time_key().alias("_time")).agg(F.max(_open_head(open_type)).alias("_open"))
-    so_far = Window.partitionBy("userId").orderBy("_time").rowsBetween(Window.unboundedPreceding, 0)
-    latest = moments.select("userId", "_time", F.max("_open").over(so_far).alias("_latest"))
+    timed = events.select("*", _open_head(open_type).alias("_open"), time_key().alias("_time"), hour_key().alias("_hour"))
+    before = Window.partitionBy("userId").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = timed.groupBy("userId", "_hour").agg(F.max("_open").alias("_open"))
+    inherited = hours.select("userId", "_hour", F.max("_open").over(before).alias("_inherited"))
+    # Rows of one time see each other, so an open counts for everything at its own time.
+    so_far = Window.partitionBy("userId", "_hour").orderBy("_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     tagged = (
-        events.withColumn("_time", time_key())
-        .join(latest, ["userId", "_time"], "left")
-        .withColumn("_session", F.coalesce(_open_head(open_type), F.col("_latest")))
+        timed.join(inherited, ["userId", "_hour"], "left")
+        .withColumn("_latest", F.max("_open").over(so_far))
+        .withColumn("_session", F.coalesce("_open", "_latest", "_inherited"))
     )
     return tagged.select(
         *events.columns,

@@ -51,14 +51,14 @@ def session_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: events, sessions, purchase events and attributed confirmed revenue."""
-    return insights.user_activity(
-        load_clickstream(spark, data_dir), _tagged(spark, data_dir), load_purchases(spark, data_dir)
-    )
+    clickstream = load_clickstream(spark, data_dir)
+    return insights.user_activity(clickstream, pipeline.tagged_purchases(clickstream), load_purchases(spark, data_dir))
 
 
 def first_touch_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed revenue credited to each user's first complete open's campaign."""
-    return insights.first_touch_revenue(_tagged(spark, data_dir), load_purchases(spark, data_dir))
+    tagged = pipeline.tagged_purchases(load_clickstream(spark, data_dir))
+    return insights.first_touch_revenue(tagged, load_purchases(spark, data_dir))
 
 
 def user_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

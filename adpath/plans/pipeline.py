@@ -4,14 +4,15 @@ clickstream -> keep app_open/app_close/purchase -> repair quotes -> parse
 attributes -> sessions per user -> one row per session purchase -> left join
 with the purchases ledger. Catalyst sees the whole chain: the event-type
 filter and column pruning reach the scan, the JSON payload is parsed once,
-and the wide steps are the session lookup (on user and time), the per-session
+and the wide steps are the session lookup (per user and hour), the per-session
 purchase count and the ledger join.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpath.operators.attribution import attribute_purchases, confirmed_purchases, confirmed_revenue_pairs
-from adpath.operators.events import extract_from_repaired, filter_event_types, normalize_quotes
+from adpath.operators.events import APP_OPEN, extract_from_repaired, filter_event_types, normalize_quotes
 from adpath.operators.reports import campaign_channel_summary, channel_sessions
 from adpath.operators.sessions import session_openings, session_purchase_rows, tag_sessions
 from adpath.sources.tables import load_clickstream, load_purchases
@@ -41,6 +42,21 @@ def clickstream_sessions(clickstream: DataFrame, *, distinct_events: bool = Fals
     return session_purchase_rows(tagged_events(clickstream), distinct_events=distinct_events)
 
 
+def tagged_purchases(clickstream: DataFrame) -> DataFrame:
+    """Like :func:`tagged_events`, with opens and events that name a purchase only.
+
+    Nothing else changes which session a purchase belongs to, so all other
+    events are dropped before sessions are looked up.
+    """
+    return tag_sessions(kept_events(clickstream).where((F.col("eventType") == APP_OPEN) | F.col("purchaseId").isNotNull()))
+
+
+def purchase_rows(clickstream: DataFrame, *, distinct_events: bool = False) -> DataFrame:
+    """The rows of :func:`clickstream_sessions` that name a purchase."""
+    rows = session_purchase_rows(tagged_purchases(clickstream), distinct_events=distinct_events)
+    return rows.where(F.col("purchaseId").isNotNull())
+
+
 def attribution(clickstream: DataFrame, purchases: DataFrame) -> DataFrame:
     """Session rows matched with the ledger (every session row kept)."""
     return attribute_purchases(clickstream_sessions(clickstream), purchases)
@@ -58,9 +74,7 @@ def revenue_pairs(
     clickstream: DataFrame, purchases: DataFrame, *, by=("campaignId", "channelId"), ledger_by=None
 ) -> DataFrame:
     """Confirmed revenue per (campaign, channel), or per other keys: the input of every revenue report."""
-    return confirmed_revenue_pairs(
-        clickstream_sessions(clickstream), purchases, by=by, ledger_by=ledger_by
-    )
+    return confirmed_revenue_pairs(purchase_rows(clickstream), purchases, by=by, ledger_by=ledger_by)
 
 
 def load_revenue_pairs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -75,5 +89,5 @@ def report_summary(
     Sessions are counted from the opening events, so only the revenue half
     needs the session rows.
     """
-    rows = clickstream_sessions(clickstream, distinct_events=distinct_events)
+    rows = purchase_rows(clickstream, distinct_events=distinct_events)
     return campaign_channel_summary(channel_sessions(opened_sessions(clickstream)), confirmed_revenue_pairs(rows, purchases))
