@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from adpath.operators import quality
 from adpath.operators import reports as report_ops
+from adpath.operators.ledger import merge_purchases
 from adpath.plans import pipeline
-from adpath.plans.storage import materialize, new_table_path
+from adpath.plans.storage import materialize, new_table_path, write_table
 from adpath.sources.feed import ingest_purchase_feed, quarantine_purchase_feed, type_purchase_feed
 from adpath.sources.tables import load_clickstream, load_purchase_feed, load_purchases
 
@@ -23,6 +24,13 @@ def purchase_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_purchase_feed(load_purchase_feed(spark, data_dir))
 
 
+def purchase_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ledger brought up to date with the typed feed, one current row per purchase; returns the table."""
+    delivery = type_purchase_feed(load_purchase_feed(spark, data_dir))
+    merged = merge_purchases(load_purchases(spark, data_dir), delivery)
+    return write_table(merged, new_table_path(spark, "merged-ledger"))
+
+
 def feed_inclusive_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases ledger plus the typed feed, without rows lacking an id."""
     return (

@@ -3,7 +3,7 @@
 import pytest
 
 from adpath.plans import reference_sql as sql
-from adpath.plans import insights, ledger, quality, reports, steps
+from adpath.plans import insights, journey_sql, journeys, ledger, quality, reports, steps
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 from tests.conftest import table_dir
 
@@ -60,6 +60,11 @@ CASES = [
     (ledger.purchase_feed_ingest, sql.PURCHASE_FEED_INGEST_SQL),
     (ledger.feed_inclusive_top_campaigns, sql.FEED_INCLUSIVE_TOP_CAMPAIGNS_SQL),
     (ledger.clean_report_job, sql.CLEAN_REPORT_JOB_SQL),
+    (ledger.purchase_ledger_merge, journey_sql.PURCHASE_LEDGER_MERGE_SQL),
+    (journeys.conversion_paths, journey_sql.CONVERSION_PATHS_SQL),
+    (journeys.campaign_retention, journey_sql.CAMPAIGN_RETENTION_SQL),
+    (journeys.abandoned_carts, journey_sql.ABANDONED_CARTS_SQL),
+    (journeys.hot_user_session_balance, journey_sql.HOT_USER_SESSION_BALANCE_SQL),
 ]
 RANKED = (reports.top_campaigns, ledger.feed_inclusive_top_campaigns)
 
