@@ -28,6 +28,15 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def set_aside(documents: DataFrame, *needed: str) -> tuple[DataFrame, dict[str, str]]:
+    """The rows with all columns but the needed ones renamed, so that they can't clash with what an operator adds.
+
+    The second value holds the new name of every column.
+    """
+    names = {name: name if name in needed else f"column {i}" for i, name in enumerate(documents.columns)}
+    return documents.withColumnsRenamed(names), names
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable id of every linked id.
 

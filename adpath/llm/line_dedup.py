@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from adpath.llm.components import set_aside
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -29,18 +31,24 @@ def _hash(key: Column) -> Column:
     return F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b"))
 
 
-@F.pandas_udf(StringType())
-def _without_lines(text: pd.Series, dropped: pd.Series) -> pd.Series:
+def _without_lines(min_left_percent: int):
     def keep(text: str, dropped) -> str:
         if dropped is None or not len(dropped):
             return text
         gone = set(dropped.tolist())
-        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+        left = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+        return left if 100 * len(left) >= min_left_percent * len(text) else text
+
+    @F.pandas_udf(StringType())
+    def cut(text: pd.Series, dropped: pd.Series) -> pd.Series:
+        return pd.Series([keep(t, d) for t, d in zip(text, dropped)], dtype=object)
 
-    return pd.Series([keep(t, d) for t, d in zip(text, dropped)], dtype=object)
+    return cut
 
 
-def drop_common_lines(documents: DataFrame, min_documents: int = 10, min_key_chars: int = 1) -> DataFrame:
+def drop_common_lines(
+    documents: DataFrame, min_documents: int = 10, min_key_chars: int = 1, min_left_percent: int = 0
+) -> DataFrame:
     """Drops every line whose key stands in ``min_documents`` documents or more.
 
     Needs ``doc_id`` and ``text``; all columns stay, ``text`` is shortened, and
@@ -49,7 +57,12 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 10, min_key_cha
     empty lines stay. A null or empty text counts as one empty line and becomes
     an empty text. Every row counts as a document of its own, also with a null
     or repeated ``doc_id``.
+
+    A document that would keep less than ``min_left_percent`` of its characters
+    stays whole. All lines of a text with many copies are common, so a search
+    for near duplicates that follows needs this to find the text at all.
     """
+    documents, own = set_aside(documents, "doc_id", "text")
     text = F.coalesce("text", F.lit(""))
     rows = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), F.split(text, "\n", -1).alias("lines"))
     common = (
@@ -68,14 +81,15 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 10, min_key_cha
         .agg(F.collect_set("position").alias("dropped"))
         .select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash"), "dropped")
     )
-    others = [c for c in documents.columns if c not in ("n_lines", "n_dropped", "dropped", "dropped_id", "dropped_hash")]
-    matched = documents.select(others).withColumn("text", text).join(
+    matched = documents.withColumn("text", text).join(
         places,
         F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (F.xxhash64("text") == F.col("dropped_hash")),
         "left",
     )
-    return matched.select(
-        *[_without_lines("text", "dropped").alias("text") if c == "text" else F.col(c) for c in others],
-        (F.char_length("text") - F.char_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).cast("long").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+    length = F.char_length("text")
+    cut = matched.withColumn("left", _without_lines(min_left_percent)("text", "dropped"))
+    return cut.select(
+        *[F.col("left" if name == "text" else own[name]).alias(name) for name in own if name not in ("n_lines", "n_dropped")],
+        (length - F.char_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).cast("long").alias("n_lines"),
+        F.when(F.char_length("left") < length, F.size("dropped")).otherwise(0).cast("long").alias("n_dropped"),
     )

@@ -27,6 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adpath.llm.components import set_aside
+
 #: Stretches of each source whose words are summed up side by side.
 STRETCHES = 4096
 MAX_BLOCKS = 1 << 20
@@ -93,11 +95,11 @@ def mix_sources(
 
     One row per source comes to the driver.
     """
-    added = ["size", "source_size", "target", "draws"]
+    documents, own = set_aside(documents, "doc_id", "source", "text")
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^ \t-\r]+")).cast("long")
     order = F.xxhash64(F.lit(seed), "doc_id")
     sized = documents.select(
-        *[c for c in documents.columns if c not in added], size.alias("size"),
+        *documents.columns, size.alias("size"),
         F.struct(order.alias("hash"), "doc_id").alias("_order"), F.pmod(F.shiftright(order, 40), F.lit(STRETCHES)).alias("_stretch"),
     )
     totals = {row["source"]: row["words"] for row in sized.groupBy("source").agg(F.sum("size").alias("words")).collect()}
@@ -141,7 +143,8 @@ def mix_sources(
         for copy in range(max_repeats)
     ]
     return placed.select(
-        *[c for c in documents.columns if c not in added], "size", "source_size", "target",
+        *[F.col(own[name]).alias(name) for name in own if name not in ("size", "source_size", "target", "draws")],
+        "size", "source_size", "target",
         F.filter(F.array(*draws), lambda draw: draw["words"] > 0).alias("draws"),
     )
 
@@ -152,8 +155,9 @@ def draw_mix(documents: DataFrame, **options) -> DataFrame:
     Sort each shard by ``place`` when writing it. A document that its source's
     target cuts short keeps its first words, one space apart.
     """
+    documents, own = set_aside(documents, "doc_id", "source", "text")
     drawn = mix_sources(documents, **options).select("*", F.explode("draws").alias("_draw"))
     cut = F.array_join(F.slice(F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), r"[ \t-\r]+"), 1, F.col("_draw.words").cast("int")), " ")
     text = F.when(F.col("_draw.words") < F.col("size"), cut).otherwise(F.col("text"))
-    columns = [c for c in documents.columns if c not in ("copy", "shard", "place")]
-    return drawn.select(*[text.alias(c) if c == "text" else F.col(c) for c in columns], "_draw.copy", "_draw.shard", "_draw.place")
+    columns = [name for name in own if name not in ("copy", "shard", "place")]
+    return drawn.select(*[(text if name == "text" else F.col(own[name])).alias(name) for name in columns], "_draw.copy", "_draw.shard", "_draw.place")

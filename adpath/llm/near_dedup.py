@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpath.llm.components import connected_components, saved, written
-from adpath.llm.words import find_words, hash_spans, mix, run_hashes, text_bytes, text_slices
+from adpath.llm.words import find_words, fixed_rows, hash_spans, mix, run_hashes, text_bytes, text_slices
 
 TREES = 16
 PREFIX = 3
@@ -45,6 +45,14 @@ COUNT_BUCKETS = 1 << 20
 #: Documents of one rare shingle that a task compares with all others of it.
 SHINGLE_ROWS = 50_000
 PAIRS_AT_ONCE = 1_000_000
+#: Rows of a sorted order that a task holds at once.
+WALKED_ROWS = 50_000
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in small pieces. Memory it leaves behind goes back to the system, as workers outlive their tasks."""
+    yield from text_slices(batch, "text")
+    pa.default_memory_pool().release_unused()
 
 
 def shingle_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +86,7 @@ def _signatures(n: int):
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in _slices(batch):
                 hashes, first = shingle_sets(part.column("text"), n)
                 sizes = np.diff(first)
                 full = np.flatnonzero(sizes)
@@ -159,8 +167,8 @@ def _walk(floor: float, leaf_rows: int):
             rows = pa.Table.from_batches(parts).combine_chunks()
             ids = rows.column("doc_id").to_numpy()
             tree = rows.column("tree").to_numpy()
-            keys = np.frombuffer(b"".join(rows.column("key").to_pylist()), np.uint8).reshape(len(ids), -1)
-            sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
+            keys = fixed_rows(rows.column("key"))
+            sketch = fixed_rows(rows.column("sketch"))
             for a, b, alike in pairs_of(ids, sketch, keys, tree):
                 keep = (ids[a] != ids[b]) | (a == b)
                 if keep.any():
@@ -170,7 +178,7 @@ def _walk(floor: float, leaf_rows: int):
             if not batch.num_rows:
                 continue
             held.append(batch)
-            if sum(x.num_rows for x in held) >= 200_000:
+            if sum(x.num_rows for x in held) >= WALKED_ROWS:
                 # Carry the last run of equal prefixes over, so that runs aren't cut between batches.
                 table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
                 last = (table.column("tree")[-1].as_py(), table.column("key")[-1].as_py()[: 4 * PREFIX])
@@ -193,7 +201,7 @@ def _confirm(n: int, percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub, hub_set = None, None
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in _slices(batch):
                 hashes, first = shingle_sets(part.column("text"), n)
                 ids, hubs = part.column("doc_id").to_numpy(), part.column("hub").to_numpy()
                 is_hub = part.column("is_partner").to_numpy() == 0
@@ -218,7 +226,7 @@ def _count_shingles(n: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNT_BUCKETS, np.int64)
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in _slices(batch):
                 hashes, _ = shingle_sets(part.column("text"), n)
                 counts += np.bincount((hashes & np.uint64(COUNT_BUCKETS - 1)).astype(np.int64), minlength=COUNT_BUCKETS)
         found = np.flatnonzero(counts)
@@ -232,7 +240,7 @@ def _rarest(n: int, percent: int, counts: np.ndarray):
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in _slices(batch):
                 hashes, first = shingle_sets(part.column("text"), n)
                 size = np.diff(first)
                 owner = np.repeat(np.arange(part.num_rows), size)
@@ -263,7 +271,7 @@ def _meet(floor: float, percent: int):
         mixed = np.minimum.reduceat(group, starts) != np.maximum.reduceat(group, starts)
         if not mixed.any():
             return
-        sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
+        sketch = fixed_rows(rows.column("sketch"))
         one, low, high = [], [], []
         for lo, hi in zip(starts[mixed], ends[mixed]):
             # Each pair of two components has a side outside the largest.

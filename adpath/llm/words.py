@@ -78,6 +78,17 @@ def text_slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) ->
         yield batch.slice(lo, hi - lo)
 
 
+def fixed_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Binary values of equal length as rows of bytes, without a Python object for each."""
+    chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
+    parts = []
+    for chunk in chunks:
+        if len(chunk):
+            offsets = np.frombuffer(chunk.buffers()[1], np.int32)[chunk.offset : chunk.offset + len(chunk) + 1]
+            parts.append(np.frombuffer(chunk.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].reshape(len(chunk), -1))
+    return np.concatenate(parts) if parts else np.empty((0, 0), np.uint8)
+
+
 @dataclass
 class Words:
     """All words of some texts, in order; ``first[i]:first[i+1]`` are those of text i."""
