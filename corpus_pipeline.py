@@ -25,7 +25,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return drop_common_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    """Texts that are mostly common lines stay whole: they are copies, of which the next stage keeps one."""
+    shortened = drop_common_lines(docs, min_left_percent=50)
+    return shortened.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
