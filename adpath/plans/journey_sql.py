@@ -64,3 +64,38 @@ SELECT userId, CAST(timezone('UTC', eventTime) AS DATE) AS day, count(*) AS even
   CAST(sum(count(*)) OVER (PARTITION BY userId) AS BIGINT) AS user_events
 FROM tagged GROUP BY userId, day
 """
+
+TIME_DECAY_ATTRIBUTION_SQL = ATTRIBUTION_CTES + """
+, sales AS (
+  SELECT row_number() OVER () AS id, p.userId, p.eventTime AS sold, l.billingCost AS cost
+  FROM parsed p JOIN purchases l ON l.purchaseId = p.purchaseId
+  WHERE p.eventType = 'purchase' AND p.eventTime IS NOT NULL AND l.isConfirmed AND l.billingCost IS NOT NULL
+), touches AS (
+  SELECT DISTINCT userId, eventId, eventTime AS opened, campaignId, channelId FROM parsed
+  WHERE eventType = 'app_open' AND campaignId IS NOT NULL AND channelId IS NOT NULL
+), pairs AS (
+  SELECT s.id, s.cost, coalesce(t.campaignId, '') AS campaignId, coalesce(t.channelId, '') AS channelId,
+    coalesce(pow(2::DOUBLE, (epoch_us(t.opened) - epoch_us(s.sold))::DOUBLE / 604800000000), 1) AS weight
+  FROM sales s LEFT JOIN touches t ON t.userId = s.userId AND t.opened <= s.sold AND t.opened >= s.sold - INTERVAL 720 HOURS
+), shares AS (
+  SELECT *, weight / sum(weight) OVER (PARTITION BY id) AS share FROM pairs
+)
+SELECT campaignId, channelId, sum(share) AS sales, sum(share * cost) AS revenue FROM shares GROUP BY ALL
+"""
+
+USER_PROFILES_SQL = ATTRIBUTION_CTES + """
+, lasts AS (
+  SELECT userId, 's' || eventId AS sessionId FROM parsed WHERE eventType = 'app_open'
+  QUALIFY row_number() OVER (PARTITION BY userId ORDER BY eventTime DESC NULLS LAST, eventId DESC) = 1
+), counts AS (
+  SELECT userId, count(DISTINCT eventId) FILTER (WHERE eventType = 'app_open') AS opens,
+    count(DISTINCT purchaseId) FILTER (WHERE eventType = 'purchase') AS purchases
+  FROM parsed GROUP BY userId
+), seen AS (
+  SELECT userId, max(eventTime) AS last_seen FROM app_events GROUP BY userId
+)
+SELECT s.userId, s.last_seen, l.sessionId, CASE WHEN l.sessionId IS NOT NULL THEN coalesce(h.t.c, '') END AS campaignId,
+  CASE WHEN l.sessionId IS NOT NULL THEN coalesce(h.t.h, '') END AS channelId,
+  coalesce(c.opens, 0) AS opens, coalesce(c.purchases, 0) AS purchases
+FROM seen s LEFT JOIN lasts l USING (userId) LEFT JOIN counts c USING (userId) LEFT JOIN heads h ON h.sessionId = l.sessionId
+"""

@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from adpath.operators import engagement, journeys
+from adpath.operators.decay import time_decay_attribution as share_by_decay
 from adpath.operators.propensity import purchase_propensity
 from adpath.plans import pipeline, steps
 from adpath.plans.storage import materialize
@@ -30,6 +31,11 @@ def channel_markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.channel_markov_attribution(materialize(_journeys(spark, data_dir)))
 
 
+def time_decay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and revenue shared among all opens of the 30 days before each purchase."""
+    return share_by_decay(steps.extract_attributes(spark, data_dir), load_purchases(spark, data_dir))
+
+
 def campaign_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users of each campaign who come back, per week after their first attributed open."""
     return engagement.campaign_retention(steps.extract_attributes(spark, data_dir))

@@ -81,3 +81,28 @@ def test_feed_stream_types_and_quarantines_every_row_once(spark, scratch_dir):
     bad = counts.read_quarantine(spark, quarantine)
     expected_bad = ledger.purchase_feed_quarantine(spark, data_dir)
     assert bad.exceptAll(expected_bad).count() == 0 and expected_bad.exceptAll(bad).count() == 0
+
+
+def test_profiles_follow_the_stream_and_a_batch_touches_its_users_only(spark, scratch_dir):
+    from adpath.plans.journey_sql import USER_PROFILES_SQL
+    from adpath.streaming import profiles
+    from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
+
+    data_dir = table_dir("odd")
+    landing, state = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "state")
+    events = load_clickstream(spark, data_dir)
+    _land_in_batches(spark, events, landing, 3)
+    query = profiles.start_profile_stream(clickstream_stream(spark, landing, 1), state, os.path.join(scratch_dir, "checkpoint"), buckets=4)
+    query.awaitTermination()
+    expected = duck_rows(duck(data_dir), USER_PROFILES_SQL)
+    assert_same_rows(spark_rows(profiles.read_profiles(spark, state)), expected)
+
+    # Events that arrive again change nothing, also when their batch is repeated.
+    user = events.first().userId
+    for _ in range(2):
+        profiles.update_profiles(events.where(F.col("userId") == user), 77, state, 4)
+    assert_same_rows(spark_rows(profiles.read_profiles(spark, state)), expected)
+    written = spark.read.parquet(os.path.join(state, "profiles")).where("_batch = 77").collect()
+    assert [row.userId for row in written] == [user]
+    profiles.update_profiles(events.limit(0), 78, state, 4)
+    assert_same_rows(spark_rows(profiles.read_profiles(spark, state)), expected)
