@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -20,7 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-_TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|([^<]+|<)", re.S)
+_OTHER_MARKUP, _TEXT = r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)", r"([^<]+|<)"
+_TOKENS = re.compile(_OTHER_MARKUP + r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|" + _TEXT, re.S)
+#: For what follows a quote that never ends: tags end at the next bracket, or with the page.
+_TOKENS_WITHOUT_QUOTES = re.compile(_OTHER_MARKUP + r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|" + _TEXT, re.S)
+_TAG_START = re.compile(r"</?[a-zA-Z]")
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)(?:hidden|aria-hidden\s*=\s*[\"']?true)(?:[\s=\"']|$)|display\s*:\s*none", re.I)
 
@@ -33,18 +37,26 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog", "fieldset"}
 CONTENT = {"article", "main"}
-#: Words in class, id and role that mark boilerplate, and those that mark an article.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Words in class, id and role that name boilerplate wherever they stand in a name, and those that mark an article.
 BOILERPLATE_NAMES = set(
-    "ad ads advert advertisement adverts banner promo promoted sponsor sponsored cookie cookies consent gdpr notice alert popup modal overlay "
-    "newsletter subscribe subscription signup login share sharing social related recommended recommendations teaser teasers sidebar widget "
-    "widgets breadcrumb breadcrumbs pagination pager menu nav navbar navigation comment comments reply replies respond disqus discussion "
-    "footer masthead toolbar search copyright legal disclaimer tags complementary contentinfo".split()
+    "ad ads advert advertisement adverts promo promoted sponsor sponsored cookie cookies consent gdpr popup modal newsletter subscribe "
+    "subscription signup login share sharing related recommended recommendations teaser teasers sidebar breadcrumb breadcrumbs pagination "
+    "pager menu nav navbar navigation comment comments reply replies respond disqus footer masthead toolbar complementary contentinfo".split()
 )
+#: Words that may as well be what an article is about. As a whole name, or the last word of one, they are evidence among other.
+DOUBTFUL_NAMES = set("banner notice alert overlay social widget widgets discussion search copyright legal disclaimer tags".split())
 CONTENT_NAMES = set("article post entry story articlebody maincontent".split())
 #: Words for the part of a page that an article is in, which may hold lists of links too.
 MAIN_PART_NAMES = {"content", "main"}
 #: Elements whose short texts say little by themselves.
 CELLS = {"li", "td", "th", "dt", "dd"}
+#: A heading over what readers wrote; what follows it in its part of the page isn't the article's.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader |your |leave a |post a )?(?:comments?|repl(?:y|ies)|responses?)|kommentare?|commentaires?|comentarios?)(?: ?\(?\d+\)?)?[:.]?", re.I
+)
+#: Beyond so many elements between two blocks, their distance no longer matters.
+FAR = 50
 
 
 @dataclass
@@ -52,10 +64,15 @@ class Element:
     tag: str
     parent: Element | None
     verdict: int = 0
+    doubtful: bool = False
     main_part: bool = False
     holds_article: bool = False
     skipped: bool = False
     depth: int = 0
+    #: What all elements around a block say together: evidence, and whether one of them is an article, or surely boilerplate.
+    evidence: float = 0.0
+    inside: bool = False
+    outside: bool = False
 
 
 @dataclass
@@ -64,15 +81,18 @@ class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
+    comment: bool = False
 
 
 def _opened(tag: str, attributes: str, parent: Element) -> Element:
     element = Element(tag, parent, depth=parent.depth + 1, skipped=parent.skipped or tag in SKIPPED)
     if attributes:
         element.skipped |= bool(_HIDDEN.search(attributes))
-        names = {n for m in _NAMES.finditer(attributes) for n in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+        named = [re.findall(r"[a-z]+", name) for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").lower().split()]
+        names = {word for name in named for word in name}
         if tag not in ("html", "body"):
             element.verdict = -1 if names & BOILERPLATE_NAMES else int(bool(names & CONTENT_NAMES))
+            element.doubtful = element.verdict == 0 and any(name and name[-1] in DOUBTFUL_NAMES for name in named)
             element.main_part = element.verdict == 0 and bool(names & MAIN_PART_NAMES)
     if tag in BOILERPLATE:
         element.verdict = -1
@@ -84,12 +104,16 @@ def _opened(tag: str, attributes: str, parent: Element) -> Element:
 def page_blocks(page: str) -> list[Block]:
     """Text blocks in page order, white space made single and character references decoded."""
     root = Element("", None)
+    elements, number = [root], Counter()
     open_, blocks, links = root, [], 0
     block: Block | None = None
-    at = 0
-    while token := _TOKENS.match(page, at):
-        at = token.end()
+    at, tokens = 0, _TOKENS
+    while token := tokens.match(page, at):
         closing, tag, attributes, text = token.groups()
+        if text == "<" and tokens is _TOKENS and _TAG_START.match(page, at):
+            tokens = _TOKENS_WITHOUT_QUOTES
+            continue
+        at = token.end()
         if text is not None:
             if not open_.skipped:
                 if block is None:
@@ -110,15 +134,19 @@ def page_blocks(page: str) -> list[Block]:
             continue
         block = None
         if closing:
-            above = open_
-            while above is not root and above.tag != tag:
-                above = above.parent
-            if above is not root:
-                open_, links = above.parent, 0
+            if number[tag]:
+                while open_.tag != tag:
+                    number[open_.tag] -= 1
+                    open_ = open_.parent
+                number[tag] -= 1
+                open_, links = open_.parent, 0
         elif tag not in VOID:
             if open_.tag == tag and tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") or open_.tag == "p":
+                number[open_.tag] -= 1
                 open_ = open_.parent
             open_ = _opened(tag, attributes, open_)
+            elements.append(open_)
+            number[tag] += 1
             if tag in CONTENT and open_.verdict > 0 or tag == "h1":
                 # What an article or its heading lies in isn't boilerplate, whatever its names say
                 # (such as "page-with-sidebar"). The heading's own parent may be a banner.
@@ -131,47 +159,60 @@ def page_blocks(page: str) -> list[Block]:
                 at = end.start() if end else len(page)
     for block in blocks:
         block.text = " ".join(html.unescape("".join(block.parts)).split())
-    return [block for block in blocks if block.text]
+    for element in elements[1:]:
+        _weigh(element)
+    blocks = [block for block in blocks if block.text]
+    _mark_comments(blocks)
+    return blocks
+
+
+def _weigh(element: Element) -> None:
+    """Adds what an element says to what those around it say; they come first."""
+    above = element.parent
+    element.inside = above.inside or element.verdict > 0
+    element.outside = above.outside or element.verdict < 0 and not element.holds_article
+    element.main_part |= above.main_part
+    element.evidence = above.evidence - (5 if element.doubtful and not element.holds_article else 0)
+    if element.tag == "header" and not element.verdict > 0:
+        element.evidence -= 3 if above.inside else 6
+
+
+def _mark_comments(blocks: list[Block]) -> None:
+    """What follows a heading such as "3 comments" within the same element is from readers."""
+    for i, block in enumerate(blocks):
+        if block.parent.tag in HEADINGS and not block.comment and _COMMENTS_HEADING.fullmatch(block.text):
+            part, block.comment = block.parent.parent, True
+            for later in blocks[i + 1 :]:
+                above, steps = later.parent, 0
+                while above.depth > part.depth and steps < FAR:
+                    above, steps = above.parent, steps + 1
+                if above is not part:
+                    break
+                later.comment = True
 
 
 def content_odds(block: Block) -> float:
     """Evidence for content (positive) or boilerplate (negative)."""
-    odds, inside, main_part = 0.0, False, False
-    above: Element | None = block.parent
-    while above is not None:
-        if above.verdict < 0 and not above.holds_article:
-            return -12.0
-        inside |= above.verdict > 0
-        main_part |= above.main_part
-        if above.tag == "header" and not inside:
-            odds -= 3 if _within_article(above) else 6
-        above = above.parent
+    around = block.parent
+    if around.outside or block.comment:
+        return -12.0
     words = block.text.count(" ") + 1
-    odds += 6 if inside else 3 if main_part else 0
+    odds = around.evidence + (6 if around.inside else 3 if around.main_part else 0)
     wording = min(words, 40) / 10 - 0.7 + (0.5 if re.search(r"[.!?…]['\"”»)]?$", block.text) else -0.5)
     # A short item or cell goes with the text around it.
     odds += max(0, wording) if block.parent.tag in CELLS else wording
     odds -= 4 * min(1, block.linked / max(1, len(block.text))) if words < 60 else 0
-    if block.parent.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"):
+    if block.parent.tag in HEADINGS | {"p", "blockquote", "pre"}:
         odds += 1
     if re.match(r"(?:©|\(c\) |copyright\b|all rights reserved)", block.text, re.I):
         odds -= 5
     return odds
 
 
-def _within_article(element: Element) -> bool:
-    above = element.parent
-    while above is not None:
-        if above.verdict > 0:
-            return True
-        above = above.parent
-    return False
-
-
 def _closeness(a: Block, b: Block) -> float:
     """Cost of labelling neighbours apart, less with every element that only one of them is in."""
     x, y, steps = a.parent, b.parent, 0
-    while x is not y:
+    while x is not y and steps < FAR:
         if x.depth >= y.depth:
             x, steps = x.parent, steps + 1
         else:
