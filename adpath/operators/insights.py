@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpath.functions.money import MONEY_DECIMAL, exact_sum
-from adpath.functions.payload import attribute_map
 from adpath.functions.time import seconds_between, time_key, utc_day, utc_hour
 from adpath.operators.events import APP_OPEN, PURCHASE
 
@@ -183,17 +182,20 @@ def _user_confirmed_revenue(tagged: DataFrame, purchases: DataFrame) -> DataFram
 def user_activity(events: DataFrame, tagged: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per user of the clickstream: rows, sessions, purchase events and attributed revenue.
 
-    Every open starts a session, so one grouping of the raw events gives all
-    counts; ``tagged`` needs the session of purchase events only.
+    ``tagged`` needs opens and purchase events only. Every open starts a session,
+    so sessions are counted without looking any up.
     """
-    purchase_id = F.when(F.col("eventType") == PURCHASE, attribute_map(F.col("attributes"))["purchase_id"])
-    counts = events.groupBy("userId").agg(
-        F.count(F.lit(1)).alias("events"),
+    rows = events.groupBy("userId").agg(F.count(F.lit(1)).alias("events"))
+    counts = tagged.groupBy("userId").agg(
         F.count_distinct(F.when(F.col("eventType") == APP_OPEN, F.col("eventId"))).alias("sessions"),
-        F.count(purchase_id).alias("purchase_events"),
+        F.count(F.when(F.col("eventType") == PURCHASE, F.col("purchaseId"))).alias("purchase_events"),
     )
     revenue = _user_confirmed_revenue(tagged, purchases).select("userId", F.col("_exact").cast("double").alias("revenue"))
-    return counts.join(revenue, "userId", "left").select("userId", "events", "sessions", "purchase_events", "revenue")
+    return (
+        rows.join(counts, "userId", "left")
+        .join(revenue, "userId", "left")
+        .select("userId", "events", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("sessions", "purchase_events")], "revenue")
+    )
 
 
 def first_touch_revenue(tagged: DataFrame, purchases: DataFrame) -> DataFrame:
