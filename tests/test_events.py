@@ -53,24 +53,27 @@ def test_filter_event_types_is_exact(spark):
     assert sorted(r.eventType for r in kept) == ["app_close", "app_open", "purchase"]
 
 
-def test_extract_attributes_lifts_three_keys(spark):
-    rows = [
-        ("u1", "1", "2000-01-01 10:10:10", "app_open", '{{“campaign_id”: “c1”, "channel_id": "ch1"}}'),
-        ("u2", "2", "2001-01-01 10:10:10", "purchase", '{{"purchase_id": "p1", "extra": 1}}'),
-        ("u2", "3", "2001-01-01 10:11:10", "app_close", None),
-        ("u3", "4", "2001-01-01 10:11:10", "app_open", '{"campaign_id": "c1", "channel_id": "ch1"}}'),
-        ("u3", "5", "2001-01-01 10:11:10", "app_open", '{{"purchase_id": 7}}'),
-    ]
-    out = {r.eventId: (r.campaignId, r.channelId, r.purchaseId)
-           for r in events.extract_attributes(clickstream(spark, rows)).collect()}
-    assert out == {
-        "1": ("c1", "ch1", None),
-        "2": (None, None, "p1"),
-        "3": (None, None, None),
+def test_extract_attributes_lifts_any_subset_of_the_three_keys(spark):
+    keys = ("campaign_id", "channel_id", "purchase_id")
+    rows, expected = [], {}
+    for chosen in range(8):
+        present = [key for i, key in enumerate(keys) if chosen >> i & 1]
+        for style, (left, right) in enumerate(('""', "“”", "””")):
+            event = f"{chosen}-{style}"
+            # The value names its key; a key that no column takes stands in between.
+            pairs = [f"{left}{key}{right}: {left}of {key}{right}" for key in [*present[:1], "shelf", *present[1:]]]
+            kind = ("app_open", "purchase", "view_item")[style]
+            rows.append(("someone", event, None, kind, "{{" + ", ".join(pairs) + "}}"))
+            expected[event] = tuple(f"of {key}" if key in present else None for key in keys)
+    rows += [
+        ("someone", "number", None, "app_close", '{{"purchase_id": 90210, "channel_id": null}}'),
         # One brace layer is removed, so a lopsided payload does not parse.
-        "4": (None, None, None),
-        "5": (None, None, "7"),
-    }
+        ("someone", "lopsided", None, "app_open", '{"campaign_id": "spring"}}'),
+        ("someone", "nothing", None, "app_open", None),
+    ]
+    expected |= {"number": (None, None, "90210"), "lopsided": (None,) * 3, "nothing": (None,) * 3}
+    found = events.extract_attributes(clickstream(spark, rows)).collect()
+    assert {r.eventId: (r.campaignId, r.channelId, r.purchaseId) for r in found} == expected
 
 
 def test_parse_failures_name_their_reason(spark):
