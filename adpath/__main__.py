@@ -12,10 +12,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from adpath.plans import insights, journeys, ledger, quality, reports, steps
+from adpath.plans import campaigns, insights, journeys, ledger, quality, reports, steps
 from adpath.sources.csv import write_csv
 
-_MODULES = (steps, reports, quality, insights, journeys, ledger)
+_MODULES = (steps, reports, quality, insights, journeys, ledger, campaigns)
 
 
 def available_reports() -> dict:

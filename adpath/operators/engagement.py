@@ -17,6 +17,16 @@ ITEM_KEY = "item_id"
 WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
 
 
+def first_attributed_opens(extracted: DataFrame) -> DataFrame:
+    """Each user's earliest open with a campaign and a channel, as ``_first``: eventTime, eventId, campaignId."""
+    opens = extracted.where((F.col("eventType") == APP_OPEN) & F.col("eventTime").isNotNull())
+    return (
+        opens.where(F.col("campaignId").isNotNull() & F.col("channelId").isNotNull())
+        .groupBy("userId")
+        .agg(F.min(F.struct("eventTime", "eventId", "campaignId")).alias("_first"))
+    )
+
+
 def campaign_retention(extracted: DataFrame) -> DataFrame:
     """Users of each campaign who open the app again, per week after their first attributed open.
 
@@ -25,17 +35,12 @@ def campaign_retention(extracted: DataFrame) -> DataFrame:
     most two such weeks, so its first and last open tell which ones it reaches.
     """
     opens = extracted.where((F.col("eventType") == APP_OPEN) & F.col("eventTime").isNotNull())
-    first = (
-        opens.where(F.col("campaignId").isNotNull() & F.col("channelId").isNotNull())
-        .groupBy("userId")
-        .agg(F.min(F.struct("eventTime", "eventId", "campaignId")).alias("_first"))
-    )
     days = opens.groupBy("userId", utc_day(F.col("eventTime")).alias("_day")).agg(
         F.min("eventTime").alias("_from"), F.max("eventTime").alias("_to")
     )
     since = F.unix_micros("_time") - F.unix_micros("_first.eventTime")
     weekly = (
-        days.join(first, "userId")
+        days.join(first_attributed_opens(opens), "userId")
         .select("userId", "_first", F.explode(F.array("_from", "_to")).alias("_time"))
         .where(since >= 0)
         .select("userId", F.col("_first.campaignId").alias("campaignId"), F.floor(since / WEEK_MICROS).cast("int").alias("week"))

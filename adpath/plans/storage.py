@@ -10,10 +10,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 
+def shared_path(spark: SparkSession, name: str) -> str:
+    """The path of this name in the shared folder, the same in every run."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/{name}"
+
+
 def new_table_path(spark: SparkSession, name: str) -> str:
     """An unused path for a table in the shared folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/{name}-{uuid4().hex}"
+    return shared_path(spark, f"{name}-{uuid4().hex}")
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from adpath.plans import reference_sql as sql
-from adpath.plans import insights, journey_sql, journeys, ledger, quality, reports, steps
+from adpath.plans import campaign_sql, campaigns, insights, journey_sql, journeys, ledger, quality, reports, steps
 from tests.compare import assert_same_rows, duck, duck_rows, spark_rows
 from tests.conftest import table_dir
 
@@ -65,6 +65,10 @@ CASES = [
     (journeys.campaign_retention, journey_sql.CAMPAIGN_RETENTION_SQL),
     (journeys.abandoned_carts, journey_sql.ABANDONED_CARTS_SQL),
     (journeys.hot_user_session_balance, journey_sql.HOT_USER_SESSION_BALANCE_SQL),
+    (campaigns.channel_conversion_export, campaign_sql.CHANNEL_CONVERSION_EXPORT_SQL),
+    (campaigns.customer_rfm_scores, campaign_sql.CUSTOMER_RFM_SCORES_SQL),
+    (campaigns.time_to_first_purchase, campaign_sql.TIME_TO_FIRST_PURCHASE_SQL),
+    (campaigns.campaign_traffic_alerts, campaign_sql.CAMPAIGN_TRAFFIC_ALERTS_SQL),
 ]
 RANKED = (reports.top_campaigns, ledger.feed_inclusive_top_campaigns)
 
