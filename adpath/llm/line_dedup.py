@@ -5,6 +5,10 @@ Each document's distinct keys are exploded and hashed to 128 bits, documents
 are counted per hash, and hashes over the threshold go back to the positions
 where they stand. Only hashes and positions are shuffled for that; each text
 moves once, to be reassembled from the lines that stay.
+
+A line that a third of all documents share would bring all its positions into
+one task. Positions of such lines are dealt to pieces, about as many as the
+line has ``PIECES``-ths of all occurrences, and the hash goes to each of them.
 """
 
 from __future__ import annotations
@@ -14,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from adpath.llm.components import set_aside
+from adpath.llm.components import saved, set_aside
 
 WHITE_SPACE = " \t\n\x0b\f\r"
+#: At most this many lines are dealt to more than one piece, whatever the corpus.
+PIECES = 1024
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -65,18 +71,23 @@ def drop_common_lines(
     documents, own = set_aside(documents, "doc_id", "text")
     text = F.coalesce("text", F.lit(""))
     rows = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), F.split(text, "\n", -1).alias("lines"))
-    common = (
+    common = saved(
         rows.select(F.explode(F.array_distinct(F.transform("lines", line_key))).alias("key"))
         .where(F.char_length("key") >= min_key_chars)
         .groupBy(_hash(F.col("key")).alias("hash"))
         .count()
         .where(F.col("count") >= min_documents)
-        .select("hash")
     )
+    total = common.agg(F.sum("count")).first()[0] or 1
+    common = common.select("hash", F.ceil(F.col("count") * PIECES / total).cast("int").alias("pieces"))
+    frequent = F.broadcast(common.where("pieces > 1"))
+    piece = F.pmod(F.xxhash64("doc_id", "text_hash", "position"), F.coalesce("pieces", F.lit(1))).cast("int")
     places = (
         rows.select("doc_id", "text_hash", F.posexplode("lines").alias("position", "line"))
         .select("doc_id", "text_hash", "position", _hash(line_key(F.col("line"))).alias("hash"))
-        .join(common, "hash")
+        .join(frequent, "hash", "left")
+        .withColumn("piece", piece)
+        .join(common.select("hash", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")), ["hash", "piece"])
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set("position").alias("dropped"))
         .select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash"), "dropped")
