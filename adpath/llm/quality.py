@@ -23,6 +23,8 @@ from adpath.llm.line_dedup import WHITE_SPACE
 
 _SPACES = r"[ \t-\r]"
 WINDOW = 8
+#: Words in which distinct ones are counted; texts repeat common words the more, the longer they are.
+BLOCK = 500
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -35,6 +37,12 @@ def _words(text: Column) -> Column:
     return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, f"{_SPACES}+"))
 
 
+def _distinct_words(hashes: Column) -> Column:
+    """Distinct words of each block of a text, summed up."""
+    blocks = F.sequence(F.lit(0), F.floor(F.size(hashes) / BLOCK).cast("int"))
+    return F.aggregate(blocks, F.lit(0), lambda total, i: total + F.size(F.array_distinct(F.slice(hashes, i * BLOCK + 1, BLOCK))))
+
+
 def _repeated_words(hashes: Column) -> Column:
     """Words inside windows of eight words that occur again in the text."""
 
@@ -75,7 +83,7 @@ def text_measures(text: Column) -> Column:
     def of_words(hashes: Column) -> Column:
         return F.struct(
             F.size(hashes).alias("n_words"),
-            F.size(F.array_distinct(hashes)).alias("n_distinct"),
+            _distinct_words(hashes).alias("n_distinct"),
             F.size(F.filter(hashes, lambda h, i: F.coalesce(F.get(hashes, i + 1) == h, F.lit(False)))).alias("n_stutters"),
             _repeated_words(hashes).alias("n_repeat_words"),
         )
@@ -106,7 +114,7 @@ RULES = {
     "letters": ("n_letters < 0.8 * word_chars", "n_letters >= 0.88 * word_chars"),
     "capitals": ("n_capitals > 0.3 * n_letters", "n_capitals <= 0.15 * n_letters"),
     "stutters": ("n_stutters > 0.1 * n_words", "n_stutters <= 0.05 * n_words"),
-    "variety": ("n_distinct < 0.25 * n_words AND n_words < 2000", "n_distinct >= 0.35 * n_words"),
+    "variety": ("n_distinct < 0.25 * n_words", "n_distinct >= 0.35 * n_words"),
     "repeats": ("n_repeat_words > 0.3 * n_words", "n_repeat_words <= 0.1 * n_words"),
     "lines": ("n_dup_lines > 0.3 * n_lines AND n_dup_lines > 2", "n_dup_lines <= 0.1 * n_lines"),
     "word_length": ("word_chars NOT BETWEEN 2.5 * n_words AND 12 * n_words", "word_chars BETWEEN 3 * n_words AND 10 * n_words"),
