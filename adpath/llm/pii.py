@@ -8,9 +8,10 @@ these by their format and context.
 The trees learn from spans whose truth is known. What the exact patterns confirm
 is rewritten in forms that they miss (right), and turned into what only looks alike,
 such as an order number, a date or a card number that fails its check (wrong). What merely
-isn't confirmed teaches nothing, as it may be just what is looked for. Each
-kind has a sample of its own, of which a part isn't learnt from but sets the
-kind's threshold, at which nearly all accepted spans must be right. Exact finds are never dropped.
+isn't confirmed teaches nothing, as it may be just what is looked for. All
+examples count: those that look the same to the trees are one row with their number as
+its weight, and each kind weighs the same in total. A quarter of the examples isn't learnt from but sets
+each kind's threshold, at which nearly all accepted spans must be right. Exact finds are never dropped.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import reduce
 from itertools import accumulate
 from zlib import crc32
 
@@ -171,6 +171,9 @@ def _proposals(text: str, exact: list[tuple[int, int, int]]) -> list[dict]:
     return out
 
 
+#: Steps in which thresholds are set.
+CHANCES = 10_000
+
 _SPANS = "array<struct<kind:int,start:int,end:int>>"
 _PROPOSALS = "array<struct<kind:int,start:int,end:int,label:double,features:array<double>>>"
 
@@ -188,42 +191,42 @@ def _search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def find_personal_data(documents: DataFrame, training_spans: int = 20_000, precision: float = 0.98) -> DataFrame:
+def find_personal_data(documents: DataFrame, precision: float = 0.98) -> DataFrame:
     """Spans of personal data in each text.
 
     Needs ``doc_id`` and ``text``. Returns ``doc_id, exact, added``: arrays of
     ``(kind, start, end)`` in code points, where ``kind`` numbers ``KINDS``. Added
-    spans don't overlap exact ones or each other. The trees learn from at most
-    ``training_spans`` examples, in equal parts by kind and chosen by hash; a kind gets added spans only if a
-    threshold reaches the asked ``precision`` on spans kept out of training. Null
-    and empty texts have no spans. Rows with null or repeated ids are searched
-    one by one.
+    spans don't overlap exact ones or each other. The trees learn from the examples
+    of all exact spans but a quarter; a kind gets added spans only if a threshold
+    reaches the asked ``precision`` on that quarter. Null and empty texts have no
+    spans. Rows with null or repeated ids are searched one by one.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
     searched = texts.mapInPandas(_search, f"doc_id {id_type}, exact {_SPANS}, proposed {_PROPOSALS}")
     searched = saved(searched.withColumn("row", F.monotonically_increasing_id()))
-    spans = searched.select("row", F.explode("proposed").alias("p")).select("row", "p.*")
-    spans = spans.withColumn("order", F.xxhash64("row", "start", "kind", "features"))
-    by_kind = [
-        spans.where((F.col("kind") == kind) & F.col("label").isNotNull()).orderBy("order").limit(training_spans // len(KINDS))
-        for kind in range(len(KINDS))
-    ]
-    sample = saved(reduce(DataFrame.union, by_kind).withColumn("vector", array_to_vector("features")))
-    learnt, kept_out = sample.where("pmod(order, 4) > 0"), sample.where("pmod(order, 4) = 0")
+    spans = searched.select("row", "doc_id", F.explode("proposed").alias("p")).select("row", "doc_id", "p.*")
+    # Drawn by document, as examples that look the same must fall into both parts.
+    kept_out = F.pmod(F.xxhash64("doc_id", "kind", "features"), F.lit(4)) == 0
+    examples = spans.where("label IS NOT NULL").groupBy("kind", "label", "features", kept_out.alias("kept_out")).agg(F.count("*").alias("n"))
+    examples = saved(examples.withColumn("vector", array_to_vector("features")))
+    learnt = examples.where("NOT kept_out")
+    totals = {row.kind: row.n for row in learnt.groupBy("kind").agg(F.sum("n").alias("n")).collect()}
     if learnt.select("label").distinct().count() < 2:
         return searched.select("doc_id", "exact", F.array().cast(_SPANS).alias("added"))
-    trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=12, maxDepth=4, seed=7, checkpointInterval=-1).fit(learnt)
-    chance = vector_to_array("probability")[1]
-    judged = trees.transform(kept_out).select("kind", "label", chance.alias("chance")).toPandas()
+    share = F.coalesce(*[F.when(F.col("kind") == kind, F.lit(sum(totals.values()) / len(totals) / n)) for kind, n in totals.items()])
+    trees = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxIter=12, maxDepth=4, seed=7, checkpointInterval=-1)
+    trees = trees.fit(learnt.withColumn("weight", F.col("n") * share))
+    chance = F.floor(vector_to_array("probability")[1] * CHANCES)
+    judged = trees.transform(examples.where("kept_out")).groupBy("kind", chance.alias("chance"))
+    judged = judged.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("right")).toPandas()
     least = {}
     for kind, own in judged.groupby("kind"):
         own = own.sort_values("chance", ascending=False)
-        right = own["label"].cumsum() / range(1, len(own) + 1)
-        good = own["chance"][(right >= precision) & (own["chance"] != own["chance"].shift(-1))]
+        good = own["chance"][own["right"].cumsum() / own["n"].cumsum() >= precision]
         if len(good):
-            least[int(kind)] = max(0.5, float(good.iloc[-1]))
-    accepted = F.coalesce(*[F.when(F.col("kind") == kind, F.lit(value)) for kind, value in least.items()], F.lit(2.0))
+            least[int(kind)] = max(CHANCES // 2, int(good.iloc[-1]))
+    accepted = F.coalesce(*[F.when(F.col("kind") == kind, F.lit(value)) for kind, value in least.items()], F.lit(2 * CHANCES))
     open_ = spans.where("start >= 0").withColumn("vector", array_to_vector("features"))
     found = trees.transform(open_).select("row", "kind", "start", "end", chance.alias("chance")).where(F.col("chance") >= accepted)
 

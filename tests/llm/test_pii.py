@@ -51,3 +51,21 @@ def test_tables_without_finds(spark):
     docs = spark.createDataFrame([(1, "nothing here", "", "", ""), (None, None, "", "", "")], SCHEMA)
     assert all(not r.exact and not r.added for r in find_personal_data(docs).collect())
     assert find_personal_data(docs.limit(0)).collect() == []
+
+
+def test_every_exact_find_is_learnt_from(spark, monkeypatch):
+    from adpath.llm import pii
+
+    learnt = []
+
+    class Trees(pii.GBTClassifier):
+        def fit(self, rows):
+            learnt.append(rows.agg({"n": "sum"}).first()[0])
+            return super().fit(rows)
+
+    monkeypatch.setattr(pii, "GBTClassifier", Trees)
+    # One address of a reserved range and one made-up mail address in each text.
+    rows = spark.range(12_000).selectExpr("id AS doc_id", "concat('from 192.0.2.', id % 250, ' by user', id, '@host.example') AS text")
+    assert pii.find_personal_data(rows).count() == 12_000
+    # Two examples of each find, of which a quarter is kept out to set the thresholds.
+    assert abs(learnt[0] - 0.75 * 48_000) < 1_500
