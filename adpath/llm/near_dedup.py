@@ -114,8 +114,14 @@ def _signatures(n: int):
     return sign
 
 
-def _walk(floor: float, leaf_rows: int):
-    """Candidate pairs within a stretch of the sorted orders, and pairs of a document with itself where its run isn't searched in full."""
+def _walk(floor: float, sure: float, leaf_rows: int):
+    """Candidate pairs within a stretch of the sorted orders; ``partly`` marks documents whose run isn't searched in full.
+
+    Such a document is marked in its pair with the run's typical row, or in one with itself.
+    Rows that are surely like one typical row aren't compared with each other again, so a
+    large group of near copies gives about one pair a row. Should such a link fail on the full sets,
+    the join on rare shingles still finds the others.
+    """
 
     def agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return (a == b).mean(axis=-1)
@@ -124,22 +130,34 @@ def _walk(floor: float, leaf_rows: int):
         columns = np.hstack([keys, sketch])
         head = np.r_[True, (tree[1:] != tree[:-1]) | (keys[1:, : 4 * PREFIX] != keys[:-1, : 4 * PREFIX]).any(axis=1)]
         starts = np.flatnonzero(head)
-        todo = [(lo, hi, 4 * PREFIX) for lo, hi in zip(starts, [*starts[1:], len(ids)]) if hi - lo > leaf_rows]
+        ends = np.r_[starts[1:], len(ids)]
+        todo = [(lo, hi, 4 * PREFIX, True) for lo, hi in zip(starts, ends) if hi - lo > leaf_rows]
         order = np.arange(len(ids))
         run = np.cumsum(head)
-        length = np.diff(np.r_[starts, len(ids)])
-        length[[0, -1]] = leaf_rows + 1  # may go on beyond the border
-        partly = np.flatnonzero(np.repeat(length > leaf_rows, np.diff(np.r_[starts, len(ids)])))
-        yield partly, partly, np.ones(len(partly))
+        for k in {0, len(starts) - 1}:
+            if ends[k] - starts[k] <= leaf_rows:  # may go on beyond the border
+                yield order[starts[k] : ends[k]].copy(), order[starts[k] : ends[k]].copy(), True
+        group = np.full(len(ids), -1)
+
+        def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            return (group[a] >= 0) & (group[a] == group[b])
+
         while todo:
-            lo, hi, depth = todo.pop()
+            lo, hi, depth, whole = todo.pop()
             rows = order[lo:hi]
             own = sketch[rows]
             typical = np.array([np.bincount(own[:, k], minlength=256).argmax() for k in range(own.shape[1])], np.uint8)
             hub = int(agree(own, typical).argmax())
             alike = agree(own, own[hub])
-            near = (alike >= floor) & (rows != rows[hub])
-            yield rows[near], np.full(int(near.sum()), rows[hub]), alike[near]
+            near, center = alike >= floor, np.full(len(rows), rows[hub])
+            if whole:
+                yield rows, np.where(near, center, rows), True
+            else:
+                near &= (rows != center) & ~joined(rows, center)
+                yield rows[near], center[near], False
+            if group[rows[hub]] < 0:
+                group[rows[hub]] = rows[hub]
+            group[rows[(alike >= sure) & (group[rows] < 0)]] = group[rows[hub]]
             while depth < columns.shape[1] and (columns[rows, depth] == columns[rows[0], depth]).all():
                 depth += 1
             if depth == columns.shape[1]:
@@ -151,14 +169,16 @@ def _walk(floor: float, leaf_rows: int):
             for a, b in zip(cut, [*cut[1:], hi]):
                 run[a:b] = len(ids) + 1 + a + depth * (len(ids) + 1)
                 if b - a > leaf_rows:
-                    todo.append((a, b, depth + 1))
+                    todo.append((a, b, depth + 1, False))
         for step in range(1, leaf_rows):
             near = np.flatnonzero(run[step:] == run[:-step])
             if not len(near):
                 break
             a, b = order[near], order[near + step]
-            alike = agree(sketch[a], sketch[b])
-            yield a[alike >= floor], b[alike >= floor], alike[alike >= floor]
+            new = ~joined(a, b)
+            a, b = a[new], b[new]
+            near = agree(sketch[a], sketch[b]) >= floor
+            yield a[near], b[near], False
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -169,10 +189,10 @@ def _walk(floor: float, leaf_rows: int):
             tree = rows.column("tree").to_numpy()
             keys = fixed_rows(rows.column("key"))
             sketch = fixed_rows(rows.column("sketch"))
-            for a, b, alike in pairs_of(ids, sketch, keys, tree):
+            for a, b, partly in pairs_of(ids, sketch, keys, tree):
                 keep = (ids[a] != ids[b]) | (a == b)
                 if keep.any():
-                    yield pa.record_batch([ids[a][keep], ids[b][keep], alike[keep]], names=["a", "b", "alike"])
+                    yield pa.record_batch([ids[a][keep], ids[b][keep], np.full(int(keep.sum()), partly)], names=["a", "b", "partly"])
 
         for batch in batches:
             if not batch.num_rows:
@@ -359,15 +379,16 @@ def near_duplicate_groups(
     orders = distinct.select(
         F.col("first_id").alias("doc_id"), "sketch", "keys", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     ).select("doc_id", "tree", F.expr(f"substring(keys, tree * {4 * DEPTH} + 1, {4 * DEPTH})").alias("key"), "sketch")
-    floor = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / SKETCH) ** 0.5
+    error = (percent / 100 * (1 - percent / 100) / SKETCH) ** 0.5
+    floor, sure = percent / 100 - 4 * error, percent / 100 + 2 * error
     pairs = (
         orders.repartitionByRange("tree", "key", "doc_id")
         .sortWithinPartitions("tree", "key", "doc_id")
-        .mapInArrow(_walk(floor, leaf_rows), "a long, b long, alike double")
+        .mapInArrow(_walk(floor, sure, leaf_rows), "a long, b long, partly boolean")
     )
-    pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    groups = connected_components(_confirmed(pairs.where("a <> b"), found, shingle_words, percent))
-    partly = pairs.where("a = b").select(F.col("a").alias("doc_id"))
+    pairs = saved(pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("partly").alias("partly")))
+    groups = connected_components(_confirmed(pairs.where("a <> b").select("a", "b"), found, shingle_words, percent))
+    partly = pairs.where("partly").select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = written(
         partly.join(distinct.select(F.col("first_id").alias("doc_id"), "sketch"), "doc_id")
         .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")

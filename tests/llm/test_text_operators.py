@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from adpath.llm.decontaminate import drop_contaminated, find_contamination
@@ -10,7 +11,7 @@ from adpath.llm.html_text import main_text
 from adpath.llm.line_dedup import drop_common_lines
 from adpath.llm.lm_scoring import score_texts
 from adpath.llm.mixing import mix_sources
-from adpath.llm.near_dedup import near_duplicate_groups
+from adpath.llm.near_dedup import _walk, near_duplicate_groups
 from adpath.llm.pii import exact_spans
 from adpath.llm.quality import score_quality
 from adpath.llm.repeated_text import remove_repeated_text
@@ -51,6 +52,19 @@ def test_near_duplicates_among_many_texts_of_one_template(spark):
     assert {(r.component_id, r.doc_id) for r in found} == set(zip(a.tolist(), b.tolist()))
 
 
+def test_a_large_group_of_near_copies_gives_few_candidates():
+    # Made-up sketches: copies of one, with some values changed.
+    draw, n = np.random.default_rng(3), 3000
+    sketch = np.tile(draw.integers(0, 256, 64, dtype=np.uint8), (n, 1))
+    changed = draw.random((n, 64)) < 0.06
+    sketch[changed] = draw.integers(0, 256, changed.sum())
+    rows = [pa.array(range(n)), pa.array([0] * n, pa.int32()), pa.array([bytes(16)] * n), pa.array([row.tobytes() for row in sketch])]
+    batch = pa.record_batch(rows, names=["doc_id", "tree", "key", "sketch"])
+    pairs = pa.Table.from_batches(_walk(0.6, 0.9, 24)([batch]))
+    assert set(pairs.column("a").to_pylist()) | set(pairs.column("b").to_pylist()) == set(range(n))
+    assert pairs.num_rows < 3 * n
+
+
 def test_common_lines(spark):
     texts = [f"line {i}\n Menu\t\n\nend {i}" for i in range(3)] + [None, "menu"]
     found = {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in drop_common_lines(documents(spark, texts), 4).collect()}
