@@ -31,9 +31,10 @@ from adpath.llm.hash_counts import part_of
 from adpath.llm.words import mix, text_bytes, text_slices
 
 GRAM = 0.75
-BLOCK = 1 << 18
+#: Text bytes that a task hashes at once. Each takes some 150 bytes of memory, in every worker of an executor.
+BLOCK = 1 << 16
 #: Runs or strings that a task holds before it sends them on.
-HELD = 300_000
+HELD = 100_000
 TABLE_BITS = 1 << 28
 #: Text bytes whose samples one bucket should hold.
 BUCKET_BYTES = 4_000_000

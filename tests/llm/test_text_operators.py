@@ -1,5 +1,6 @@
 """The text operators on small rows made up for the tests, odd ones included."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ from adpath.llm.mixing import mix_sources
 from adpath.llm.near_dedup import _walk, near_duplicate_groups
 from adpath.llm.pii import exact_spans
 from adpath.llm.quality import score_quality
-from adpath.llm.repeated_text import remove_repeated_text
+from adpath.llm.repeated_text import Runs, remove_repeated_text
 from adpath.llm.warc import read_warc, write_warc
 
 WORDS = [f"word{i}" for i in range(120)]
@@ -151,3 +152,13 @@ def test_main_text_and_personal_data():
     # Made-up address and the usual test card number.
     assert exact_spans("me@host.example 4111 1111 1111 1111 1.2.3.999") == [(0, 0, 15)]
     assert exact_spans("card 4111-1111-1111-1111.") == [(2, 5, 24)]
+
+
+def test_hashing_long_texts_takes_little_memory():
+    data = np.random.default_rng(1).integers(97, 123, 2_000_000, dtype=np.uint8)
+    tracemalloc.start()
+    for _ in Runs(200).blocks(data, np.arange(0, len(data) + 1, 2000)):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10_000_000
