@@ -76,7 +76,7 @@ def update_profiles(batch: DataFrame, batch_id: int, state_dir: str, buckets: in
     facts_dir, profiles_dir = os.path.join(state_dir, "facts"), os.path.join(state_dir, "profiles")
     new = user_facts(batch).withColumn("_bucket", user_bucket(buckets))
     # Rows of one bucket come together, so a batch adds one file per bucket.
-    new.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(f"{facts_dir}/_batch={batch_id}")
+    new.repartition("_bucket").write.mode("overwrite").option("compression", "zstd").partitionBy("_bucket").parquet(f"{facts_dir}/_batch={batch_id}")
     # A batch without rows leaves no file to take the columns from.
     columns = StructType([*new.drop("_bucket").schema.fields, StructField("_batch", LongType()), StructField("_bucket", IntegerType())])
     facts = spark.read.schema(columns).parquet(facts_dir)
@@ -85,7 +85,7 @@ def update_profiles(batch: DataFrame, batch_id: int, state_dir: str, buckets: in
     touched = [row._bucket for row in current.select("_bucket").distinct().collect()]
     users = current.select("userId").distinct()
     known = facts.where(F.col("_bucket").isin(touched)).join(users, "userId", "left_semi")
-    profiles_of(known).write.mode("overwrite").parquet(f"{profiles_dir}/_batch={batch_id}")
+    profiles_of(known).write.mode("overwrite").option("compression", "zstd").parquet(f"{profiles_dir}/_batch={batch_id}")
 
 
 def start_profile_stream(events: DataFrame, state_dir: str, checkpoint_dir: str, *, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
