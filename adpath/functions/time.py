@@ -32,6 +32,11 @@ def time_key(time_col: str = "eventTime") -> Column:
     return F.coalesce(F.unix_micros(F.col(time_col)), F.lit(NO_TIME))
 
 
+def week_key(time_col: str = "eventTime") -> Column:
+    """Number of the week since the epoch, with NULL times in a week before all others."""
+    return F.floor(F.coalesce(F.unix_seconds(F.col(time_col)) / (7 * 86400), F.lit(NO_TIME)))
+
+
 def hour_key(time_col: str = "eventTime") -> Column:
     """Number of the UTC hour, with NULL times in an hour before all others."""
     return F.floor(F.coalesce(F.unix_seconds(F.col(time_col)) / 3600, F.lit(NO_TIME)))

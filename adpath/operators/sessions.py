@@ -12,11 +12,12 @@ other types at equal times, then ``eventId``. Identical repeated rows are
 peers in that order and always land in the same session.
 
 Scale. One user may hold a large share of all rows, so no task sorts a user's
-whole history. Events are sorted per user and hour; what an hour inherits from the
-hours before it, the user's latest open, comes from a table of one row per user
-and hour that combines before its shuffle. A hot user thus spreads over as many
-tasks as the clock has hours, each event moves once, and the plan is the same for
-every size of input.
+whole history. Events are sorted per user and week; what a week inherits from the
+weeks before it, the user's latest open, comes from a table of one row per user
+and week that combines before its shuffle. A hot user thus spreads over as many
+tasks as the history has weeks, each event moves once, and the plan is the same for
+every size of input. With shorter spans most users would have a row in that table for
+nearly every event, and it would outweigh the events themselves.
 """
 
 from collections.abc import Sequence
@@ -24,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpath.functions.time import hour_key, time_key
+from adpath.functions.time import time_key, week_key
 from adpath.operators.events import APP_OPEN, PURCHASE
 
 SESSION_PREFIX = "s"
@@ -60,14 +61,16 @@ def tag_sessions(events: DataFrame, *, open_type: str = APP_OPEN, prefix: str =
     and ``channelId``; other columns pass through. An open belongs to its own
     session, any other event to the latest open at or before its time.
     """
-    timed = events.select("*", _open_head(open_type).alias("_open"), time_key().alias("_time"), hour_key().alias("_hour"))
-    before = Window.partitionBy("userId").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = timed.groupBy("userId", "_hour").agg(F.max("_open").alias("_open"))
-    inherited = hours.select("userId", "_hour", F.max("_open").over(before).alias("_inherited"))
+    timed = events.withColumn("_week", week_key())
+    before = Window.partitionBy("userId").orderBy("_week").rowsBetween(Window.unboundedPreceding, -1)
+    weeks = timed.groupBy("userId", "_week").agg(F.max(_open_head(open_type)).alias("_open"))
+    inherited = weeks.select("userId", "_week", F.max("_open").over(before).alias("_inherited")).where("_inherited IS NOT NULL")
     # Rows of one time see each other, so an open counts for everything at its own time.
-    so_far = Window.partitionBy("userId", "_hour").orderBy("_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy("userId", "_week").orderBy("_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     tagged = (
-        timed.join(inherited, ["userId", "_hour"], "left")
+        timed.join(inherited, ["userId", "_week"], "left")
+        # Added after the join's shuffle, which would carry the ids twice.
+        .withColumns({"_open": _open_head(open_type), "_time": time_key()})
         .withColumn("_latest", F.max("_open").over(so_far))
         .withColumn("_session", F.coalesce("_open", "_latest", "_inherited"))
     )

@@ -5,11 +5,11 @@ events of its user into a new session, so no watermark can close a session
 for good and no event may be dropped as late. The job therefore keeps the
 events themselves and recomputes what a micro-batch can change:
 
-* every batch is appended to an event store partitioned by ``(_batch,
-  _bucket)``, where ``_bucket`` is a hash bucket of the user;
+* every batch's events of the kept types are appended to an event store
+  partitioned by ``(_batch, _bucket)``, where ``_bucket`` is a hash bucket of the user;
 * the buckets the batch touches are re-read (partition pruning) and pushed
-  through the batch pipeline: sessions, session rows, ledger join and the
-  campaign-by-channel summary;
+  through the batch pipeline: sessions, session rows and ledger join;
+* the campaign-by-channel summary is taken from the stored attribution rows;
 * results are written per bucket with dynamic partition overwrite.
 
 Each write replaces exactly the partitions its batch owns, so replaying a
@@ -17,7 +17,7 @@ batch after a failure or restart rewrites the same files: the checkpointed
 offsets plus idempotent writes give exactly-once results. The state folder
 holds:
 
-``events/``       the raw events, by batch and bucket;
+``events/``       the raw events of the kept types, by batch and bucket;
 ``sessions/``     kept events with their session ids, by bucket;
 ``attribution/``  attribution rows, by bucket (events before any open are
                   kept per bucket; the one global row for an empty
@@ -39,7 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adpath.functions.money import exact_sum
 from adpath.operators.attribution import match_ledger
-from adpath.operators.events import PURCHASE
+from adpath.operators.events import PURCHASE, filter_event_types
 from adpath.operators.sessions import session_purchase_rows
 from adpath.plans import pipeline
 from adpath.sources.schemas import ATTRIBUTION_COLUMNS
@@ -66,6 +66,7 @@ def _write_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")  # most of the state is ids, which only an entropy coder shrinks
         .partitionBy(*partition_cols)
         .parquet(path)
     )
@@ -92,7 +93,7 @@ def process_batch(
 ) -> None:
     """Store one micro-batch and recompute the user buckets it touches."""
     spark = batch.sparkSession
-    landed = batch.withColumn("_bucket", user_bucket(buckets)).withColumn("_batch", F.lit(batch_id))
+    landed = filter_event_types(batch).withColumn("_bucket", user_bucket(buckets)).withColumn("_batch", F.lit(batch_id))
     _write_partitions(landed, state.events, "_batch", "_bucket")
     # At most ``buckets`` values: the only thing collected to the driver.
     touched = [row._bucket for row in landed.select("_bucket").distinct().collect()]
@@ -107,19 +108,8 @@ def process_batch(
     rows = session_purchase_rows(tagged, carry=["_bucket"])
     ledger_rows = match_ledger(rows, purchases, carry=["_bucket"])
     per_bucket_orphan = F.col("sessionId").isNull() & F.col("purchaseRef").isNull()
-    _write_partitions(
-        ledger_rows.where(~per_bucket_orphan).select(*ATTRIBUTION_COLUMNS, "_bucket"),
-        state.attribution,
-        "_bucket",
-    )
-    summary = ledger_rows.groupBy("_bucket", "campaignId", "channelId").agg(
-        exact_sum(
-            F.when(F.coalesce(F.col("isConfirmed"), F.lit(False)), F.col("billingCost"))
-        ).alias("_exact"),
-        F.count(F.when(F.coalesce(F.col("isConfirmed"), F.lit(False)), F.lit(1))).alias("_confirmed"),
-        F.count_distinct("sessionId").alias("sessions"),
-    )
-    _write_partitions(summary, state.summary, "_bucket")
+    attributed = ledger_rows.where(~per_bucket_orphan).select(*ATTRIBUTION_COLUMNS, "_bucket")
+    _write_partitions(attributed, state.attribution, "_bucket")
     orphans = (
         tagged.where(F.col("sessionId").isNull())
         .groupBy("_bucket")
@@ -132,6 +122,23 @@ def process_batch(
     orphan_stats = empty.join(orphans, "_bucket", "left_anti").unionByName(orphans)
     _write_partitions(orphan_stats, state.orphans, "_bucket")
 
+    # Events without a session count as one group without campaign, also where they name no purchase.
+    unattributed = spark.read.schema(orphan_stats.schema).parquet(state.orphans).where(F.col("rows") > 0)
+    unattributed = unattributed.select(F.lit("").alias("campaignId"), F.lit("").alias("channelId"), "_bucket")
+    stored = spark.read.schema(attributed.schema).parquet(state.attribution)
+    confirmed = F.coalesce(F.col("isConfirmed"), F.lit(False))
+    summary = (
+        stored.unionByName(unattributed, allowMissingColumns=True)
+        .where(F.col("_bucket").isin(touched))
+        .groupBy("_bucket", "campaignId", "channelId")
+        .agg(
+            exact_sum(F.when(confirmed, F.col("billingCost"))).alias("_exact"),
+            F.count(F.when(confirmed, F.lit(1))).alias("_confirmed"),
+            F.count_distinct("sessionId").alias("sessions"),
+        )
+    )
+    _write_partitions(summary, state.summary, "_bucket")
+
 
 def start_attribution_stream(
     events: DataFrame,

@@ -35,6 +35,10 @@ def test_stream_equals_batch_and_survives_a_replayed_batch(spark, scratch_dir):
     replay = spark.read.parquet(copy)
     stream.process_batch(replay.select(*CLICKSTREAM_SCHEMA.fieldNames()), last, purchases, stream.AttributionState(state), 4)
 
+    # Events of other types can't change a session, so they aren't kept.
+    kept = {row.eventType for row in spark.read.parquet(os.path.join(state, "events")).select("eventType").distinct().collect()}
+    assert kept == {"app_open", "app_close", "purchase"}
+
     expected = pipeline.attribution(events, purchases)
     got = stream.read_attribution(spark, state)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
