@@ -4,7 +4,7 @@ clickstream -> keep app_open/app_close/purchase -> repair quotes -> parse
 attributes -> sessions per user -> one row per session purchase -> left join
 with the purchases ledger. Catalyst sees the whole chain: the event-type
 filter and column pruning reach the scan, the JSON payload is parsed once,
-and the wide steps are the session lookup (per user and hour), the per-session
+and the wide steps are the session lookup (per user and week), the per-session
 purchase count and the ledger join.
 """
 
@@ -15,6 +15,7 @@ from adpath.operators.attribution import attribute_purchases, confirmed_purchase
 from adpath.operators.events import APP_OPEN, extract_from_repaired, filter_event_types, normalize_quotes
 from adpath.operators.reports import campaign_channel_summary, channel_sessions
 from adpath.operators.sessions import session_openings, session_purchase_rows, tag_sessions
+from adpath.plans.storage import materialize
 from adpath.sources.tables import load_clickstream, load_purchases
 
 
@@ -42,19 +43,26 @@ def clickstream_sessions(clickstream: DataFrame, *, distinct_events: bool = Fals
     return session_purchase_rows(tagged_events(clickstream), distinct_events=distinct_events)
 
 
+def _purchase_sessions(events: DataFrame) -> DataFrame:
+    return tag_sessions(events.where((F.col("eventType") == APP_OPEN) | F.col("purchaseId").isNotNull()))
+
+
 def tagged_purchases(clickstream: DataFrame) -> DataFrame:
     """Like :func:`tagged_events`, with opens and events that name a purchase only.
 
     Nothing else changes which session a purchase belongs to, so all other
     events are dropped before sessions are looked up.
     """
-    return tag_sessions(kept_events(clickstream).where((F.col("eventType") == APP_OPEN) | F.col("purchaseId").isNotNull()))
+    return _purchase_sessions(kept_events(clickstream))
+
+
+def _purchase_rows_of(tagged: DataFrame, distinct_events: bool) -> DataFrame:
+    return session_purchase_rows(tagged, distinct_events=distinct_events).where(F.col("purchaseId").isNotNull())
 
 
 def purchase_rows(clickstream: DataFrame, *, distinct_events: bool = False) -> DataFrame:
     """The rows of :func:`clickstream_sessions` that name a purchase."""
-    rows = session_purchase_rows(tagged_purchases(clickstream), distinct_events=distinct_events)
-    return rows.where(F.col("purchaseId").isNotNull())
+    return _purchase_rows_of(tagged_purchases(clickstream), distinct_events)
 
 
 def attribution(clickstream: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -87,7 +95,9 @@ def report_summary(
     """Sessions and confirmed revenue per (campaign, channel): what both project reports read.
 
     Sessions are counted from the opening events, so only the revenue half
-    needs the session rows.
+    needs the session rows. The parsed events are stored first: both halves read
+    them several times, and reading and parsing the clickstream costs most.
     """
-    rows = purchase_rows(clickstream, distinct_events=distinct_events)
-    return campaign_channel_summary(channel_sessions(opened_sessions(clickstream)), confirmed_revenue_pairs(rows, purchases))
+    events = materialize(kept_events(clickstream))
+    rows = _purchase_rows_of(_purchase_sessions(events), distinct_events)
+    return campaign_channel_summary(channel_sessions(session_openings(events)), confirmed_revenue_pairs(rows, purchases))

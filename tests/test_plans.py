@@ -1,6 +1,7 @@
 """The physical plans stay on the JVM and read only what they need."""
 
-from adpath.plans import insights, reports, steps
+from adpath.plans import insights, pipeline, reports, steps
+from adpath.sources.tables import load_clickstream, load_purchases
 from tests.conftest import table_dir
 
 
@@ -22,3 +23,9 @@ def test_event_type_filter_and_pruning_reach_the_scan(spark):
     assert "PushedFilters: [In(eventType" in plan
     purchases_scan = [line for line in plan.splitlines() if "purchases.parquet" in line]
     assert purchases_scan
+
+
+def test_the_report_summary_reads_the_clickstream_once(spark):
+    data_dir = table_dir("sf0.001")
+    summary = pipeline.report_summary(load_clickstream(spark, data_dir), load_purchases(spark, data_dir))
+    assert not [path for path in summary.inputFiles() if "app_events" in path]
