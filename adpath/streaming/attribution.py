@@ -84,6 +84,22 @@ class AttributionState:
         self.orphans = os.path.join(state_dir, "orphans")
 
 
+def summarize_attribution(rows: DataFrame) -> DataFrame:
+    """Exact revenue, confirmed rows and distinct sessions per bucket, campaign and channel.
+
+    ``_names_purchase`` tells the rows of sessions with purchases from those without. The latter
+    have one row per session and are counted as they are; only the former's ids are shuffled to tell them apart.
+    """
+    confirmed = F.coalesce(F.col("isConfirmed"), F.lit(False))
+    with_purchase = F.count_distinct(F.when(F.col("_names_purchase"), F.col("sessionId")))
+    without_purchase = F.count(F.when(~F.col("_names_purchase"), F.col("sessionId")))
+    return rows.groupBy("_bucket", "campaignId", "channelId").agg(
+        exact_sum(F.when(confirmed, F.col("billingCost"))).alias("_exact"),
+        F.count(F.when(confirmed, F.lit(1))).alias("_confirmed"),
+        (with_purchase + without_purchase).alias("sessions"),
+    )
+
+
 def process_batch(
     batch: DataFrame,
     batch_id: int,
@@ -108,7 +124,8 @@ def process_batch(
     rows = session_purchase_rows(tagged, carry=["_bucket"])
     ledger_rows = match_ledger(rows, purchases, carry=["_bucket"])
     per_bucket_orphan = F.col("sessionId").isNull() & F.col("purchaseRef").isNull()
-    attributed = ledger_rows.where(~per_bucket_orphan).select(*ATTRIBUTION_COLUMNS, "_bucket")
+    names_purchase = F.col("purchaseRef").isNotNull().alias("_names_purchase")
+    attributed = ledger_rows.where(~per_bucket_orphan).select(*ATTRIBUTION_COLUMNS, names_purchase, "_bucket")
     _write_partitions(attributed, state.attribution, "_bucket")
     orphans = (
         tagged.where(F.col("sessionId").isNull())
@@ -126,18 +143,8 @@ def process_batch(
     unattributed = spark.read.schema(orphan_stats.schema).parquet(state.orphans).where(F.col("rows") > 0)
     unattributed = unattributed.select(F.lit("").alias("campaignId"), F.lit("").alias("channelId"), "_bucket")
     stored = spark.read.schema(attributed.schema).parquet(state.attribution)
-    confirmed = F.coalesce(F.col("isConfirmed"), F.lit(False))
-    summary = (
-        stored.unionByName(unattributed, allowMissingColumns=True)
-        .where(F.col("_bucket").isin(touched))
-        .groupBy("_bucket", "campaignId", "channelId")
-        .agg(
-            exact_sum(F.when(confirmed, F.col("billingCost"))).alias("_exact"),
-            F.count(F.when(confirmed, F.lit(1))).alias("_confirmed"),
-            F.count_distinct("sessionId").alias("sessions"),
-        )
-    )
-    _write_partitions(summary, state.summary, "_bucket")
+    rows_by_bucket = stored.unionByName(unattributed, allowMissingColumns=True).where(F.col("_bucket").isin(touched))
+    _write_partitions(summarize_attribution(rows_by_bucket), state.summary, "_bucket")
 
 
 def start_attribution_stream(

@@ -47,6 +47,34 @@ def test_stream_equals_batch_and_survives_a_replayed_batch(spark, scratch_dir):
     assert revenue.exceptAll(batch_revenue).count() == 0 and batch_revenue.exceptAll(revenue).count() == 0
 
 
+def _shuffled_rows(node):
+    own = node.metrics().get("shuffleRecordsWritten").get().value() if node.nodeName() == "Exchange" else 0
+    return own + sum(_shuffled_rows(node.children().apply(i)) for i in range(node.children().size()))
+
+
+def test_summary_shuffles_no_ids_of_sessions_without_purchases(spark):
+    # Made-up rows: 1,000 sessions without purchases, and two with purchases, one of them with two rows.
+    rows = spark.range(1003).selectExpr(
+        "0 AS _bucket",
+        "'c' AS campaignId",
+        "'h' AS channelId",
+        "concat('s', if(id = 1002, 1001, id)) AS sessionId",
+        "id >= 1000 AS _names_purchase",
+        "id = 1001 AS isConfirmed",
+        "if(id >= 1001, 2.5D, NULL) AS billingCost",
+    )
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        summary = stream.summarize_attribution(rows)
+        got = [(float(r._exact), r._confirmed, r.sessions) for r in summary.collect()]
+        shuffled = _shuffled_rows(summary._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert got == [(2.5, 1, 1002)]
+    assert 0 < shuffled < 50
+
+
 def test_hourly_opens_stream_counts_late_rows(spark, scratch_dir):
     from adpath.plans import insights
     from adpath.streaming import counts
